@@ -243,3 +243,371 @@ ORDERS_NUMBERED_SQL = with_models("select * from orders_numbered")
 CUSTOMER_ROLLUP_SQL = with_models("select * from customer_rollup")
 ORDERS_MART_SQL = with_models("select * from orders")
 CUSTOMERS_MART_SQL = with_models("select * from customers")
+
+
+def _pct1(part: str, whole: str) -> str:
+    """part * 100 / whole rounded half up to 1 place, exactly, for non-negative counts."""
+    return (f"case when ({whole}) = 0 then null else "
+            f"cast((2000 * cast({part} as hugeint) + ({whole})) // (2 * cast({whole} as hugeint)) as double) / 10 end")
+
+
+def _ratio(part: str, whole: str) -> str:
+    return f"case when ({whole}) = 0 then null else cast({part} as double) / cast({whole} as double) end"
+
+
+_DONE_USD = "case when order_is_completed then order_amount_usd end"
+
+ORDER_METRICS_BY_MONTH_SQL = with_models(f"""
+select date_trunc('month', order_created_at) as order_month,
+  count(*) as total_orders, count(distinct user_id) as unique_customers,
+  count(*) filter (where order_is_completed) as completed_orders,
+  count(*) filter (where order_is_refunded) as refunded_orders,
+  count(*) filter (where order_is_failed) as failed_orders,
+  count(*) filter (where is_first_purchase) as first_purchases,
+  count(*) filter (where order_is_completed) + count(*) filter (where order_is_refunded)
+    - count(*) filter (where is_first_purchase) as repeat_purchases,
+  {_ratio("count(*) filter (where order_is_completed)", "count(*)")} as completion_rate,
+  {_ratio("count(*) filter (where order_is_refunded)", "count(*)")} as refund_rate,
+  {_ratio("count(*) filter (where order_is_failed)", "count(*)")} as failure_rate,
+  {_ratio("count(*) filter (where is_first_purchase)",
+          "count(*) filter (where order_is_completed) + count(*) filter (where order_is_refunded)")}
+    as new_customer_rate
+from orders group by 1""")
+
+REVENUE_METRICS_BY_DESTINATION_SQL = with_models(f"""
+select order_destination_country, order_destination_country_name,
+  count(distinct user_id) as unique_customers,
+  sum({_DONE_USD}) as total_revenue_usd,
+  avg(cast({_DONE_USD} as double)) as average_order_value_usd,
+  sum(case when order_is_completed and is_first_purchase then order_amount_usd end) as new_customer_revenue_usd,
+  sum(case when order_is_completed and not is_first_purchase then order_amount_usd end) as repeat_customer_revenue_usd,
+  {_ratio(f"sum({_DONE_USD})", "count(distinct user_id)")} as revenue_per_customer
+from orders group by 1, 2""")
+
+PURCHASE_METRICS_BY_CHANNEL_SQL = with_models("""
+select user_signup_acquisition_channel,
+  avg(customer_purchase_number) as avg_customer_purchase_number,
+  avg(case when order_created_at >= timestamp '2026-07-01' - interval 90 day then customer_purchase_number end)
+    as avg_purchase_number_last_90d,
+  avg(case when order_created_at >= timestamp '2026-07-01' - interval 365 day then customer_purchase_number end)
+    as avg_purchase_number_last_365d,
+  avg(days_since_previous_purchase) as avg_days_between_purchases,
+  avg(order_package_data_gigabytes) as avg_package_data_gigabytes,
+  avg(order_package_validity_days) as avg_package_validity_days
+from orders group by 1""")
+
+ORDERS_METRICS_BY_PAYMENT_METHOD_SQL = with_models(f"""
+select order_payment_method, count(*) as total_orders,
+  count(*) filter (where order_is_completed) as completed_orders,
+  count(*) filter (where order_is_failed) as failed_orders,
+  {_ratio("count(*) filter (where order_is_completed)", "count(*)")} as completion_rate,
+  {_ratio("count(*) filter (where order_is_failed)", "count(*)")} as failure_rate,
+  sum({_DONE_USD}) as total_revenue_usd
+from orders group by 1""")
+
+CUSTOMERS_METRICS_OVERALL_SQL = with_models(f"""
+select count(*) as total_customers, cast(sum(total_orders) as bigint) as sum_total_orders,
+  avg(total_orders) as avg_orders_per_customer, avg(total_purchases) as avg_purchases_per_customer,
+  sum(total_revenue_usd) as sum_revenue_usd, avg(customer_lifetime_days) as avg_customer_lifetime_days,
+  count(*) filter (where is_repeat_purchaser) as repeat_purchasers,
+  avg(days_to_second_purchase) as avg_days_to_second_purchase,
+  count(*) filter (where has_repeat_within_90d) as repeat_within_90d,
+  count(*) filter (where has_repeat_within_365d) as repeat_within_365d,
+  {_ratio("count(*) filter (where is_repeat_purchaser)", "count(*)")} as repeat_purchaser_rate,
+  {_ratio("sum(total_revenue_usd)", "count(*)")} as avg_revenue_per_customer,
+  {_ratio("count(*) filter (where has_repeat_within_90d)", "count(*)")} as repeat_rate_90d,
+  {_ratio("count(*) filter (where has_repeat_within_365d)", "count(*)")} as repeat_rate_365d
+from customers""")
+
+CUSTOMERS_METRICS_BY_COHORT_SQL = with_models(f"""
+select acquisition_cohort_month, count(*) as total_customers,
+  avg(total_purchases) as avg_purchases_per_customer, sum(total_revenue_usd) as sum_revenue_usd,
+  count(*) filter (where is_repeat_purchaser) as repeat_purchasers,
+  {_ratio("count(*) filter (where is_repeat_purchaser)", "count(*)")} as repeat_purchaser_rate,
+  avg(days_to_second_purchase) as avg_days_to_second_purchase,
+  {_ratio("count(*) filter (where has_repeat_within_90d)", "count(*)")} as repeat_rate_90d
+from customers group by 1""")
+
+CUSTOMERS_METRICS_BY_CHANNEL_PLATFORM_SQL = with_models(f"""
+select acquisition_channel, platform, count(*) as total_customers,
+  avg(total_orders) as avg_orders_per_customer, avg(customer_lifetime_days) as avg_customer_lifetime_days,
+  sum(total_revenue_usd) as sum_revenue_usd,
+  {_ratio("sum(total_revenue_usd)", "count(*)")} as avg_revenue_per_customer,
+  {_ratio("count(*) filter (where has_repeat_within_365d)", "count(*)")} as repeat_rate_365d
+from customers group by 1, 2""")
+
+CUSTOMERS_METRICS_BY_IP_COUNTRY_SQL = with_models(f"""
+select ip_country, ip_country_name, count(*) as total_customers,
+  count(*) filter (where is_repeat_purchaser) as repeat_purchasers,
+  count(*) filter (where has_repeat_within_90d) as repeat_within_90d,
+  {_ratio("count(*) filter (where has_repeat_within_90d)", "count(*)")} as repeat_rate_90d
+from customers group by 1, 2""")
+
+METRIC_DRILLDOWN_REVENUE_SQL = with_models("""
+select order_id, order_amount_usd, order_status, order_created_at, order_destination_country_name
+from orders where order_is_completed and order_destination_country = 'OV'
+  and order_created_at >= timestamp '2026-03-01' and order_created_at < timestamp '2026-04-01'""")
+
+METRIC_DRILLDOWN_ORDERS_SQL = with_models("""
+select order_id, order_status, order_amount_usd, order_created_at, order_destination_country_name
+from orders where order_destination_country = 'ZD'
+  and order_created_at >= timestamp '2026-02-01' and order_created_at < timestamp '2026-03-01'""")
+
+METRIC_DRILLDOWN_CUSTOMERS_SQL = with_models("""
+select distinct user_id, user_signup_platform, user_signup_acquisition_channel, user_signup_ip_country_name
+from orders where order_destination_country = 'OV' and user_id is not null""")
+
+_ALL_DONE = "sum(case when order_is_completed then order_amount_usd else 0 end)"
+_NEW = "sum(case when order_is_completed and is_first_purchase then order_amount_usd else 0 end)"
+_REP = "sum(case when order_is_completed and not is_first_purchase then order_amount_usd else 0 end)"
+
+REPORT_REVENUE_SPLIT_SQL = with_models(f"""
+select count(*) filter (where is_first_purchase) as first_purchases,
+  count(*) filter (where not is_first_purchase) as repeat_purchases,
+  {_pct1("count(*) filter (where is_first_purchase)", "count(customer_purchase_number)")} as new_customer_rate_pct,
+  cast(round({_NEW}, 2) as decimal(38,2)) as new_customer_revenue_usd,
+  cast(round({_REP}, 2) as decimal(38,2)) as repeat_customer_revenue_usd,
+  case when {_ALL_DONE} = 0 then null
+       else round(100.0 * cast({_REP} as double) / cast({_ALL_DONE} as double), 1) end
+    as repeat_revenue_share_pct
+from orders""")
+
+_CHANNELS = f"""
+channels as (
+  select user_signup_acquisition_channel as channel, count(distinct user_id) as customers,
+    count(*) filter (where is_first_purchase) as first_purchases,
+    count(*) filter (where not is_first_purchase) as repeat_purchases,
+    cast(round({_ALL_DONE}, 2) as decimal(38,2)) as total_revenue_usd
+  from orders where user_signup_acquisition_channel is not null group by 1
+)"""
+
+REPORT_CHANNEL_BREAKDOWN_SQL = with_models(f"""
+, {_CHANNELS}
+select channel, customers, first_purchases, repeat_purchases,
+  {_pct1("repeat_purchases", "first_purchases + repeat_purchases")} as repeat_purchase_pct,
+  total_revenue_usd
+from channels""").replace("\n\n, ", ",\n", 1)
+
+REPORT_CHANNEL_VS_OVERALL_SQL = with_models(f"""
+, {_CHANNELS}
+select channel, {_pct1("repeat_purchases", "first_purchases + repeat_purchases")} as repeat_purchase_pct,
+  100.0 * sum(repeat_purchases) over () / (sum(first_purchases) over () + sum(repeat_purchases) over ())
+    as overall_repeat_pct,
+  {_pct1("repeat_purchases", "first_purchases + repeat_purchases")}
+    >= 100.0 * sum(repeat_purchases) over () / (sum(first_purchases) over () + sum(repeat_purchases) over ())
+    as at_or_above_overall
+from channels""").replace("\n\n, ", ",\n", 1)
+
+_BUCKET = """case when total_purchases = 1 then '1 (one-time)' when total_purchases = 2 then '2'
+  when total_purchases = 3 then '3' when total_purchases between 4 and 5 then '4-5'
+  when total_purchases between 6 and 10 then '6-10' else '11+' end"""
+
+PURCHASE_BUCKETS_SQL = with_models(f"""
+select user_id, total_purchases, {_BUCKET} as purchase_bucket from customers where total_purchases >= 1""")
+
+_FREQ = f"""
+freq as (
+  select {_BUCKET} as purchase_bucket, count(*) as customers, min(total_purchases) as sort_key
+  from customers where total_purchases >= 1 group by 1
+)"""
+
+REPORT_PURCHASE_FREQUENCY_SQL = with_models(f"""
+, {_FREQ}
+select purchase_bucket, customers, {_pct1("customers", "sum(customers) over ()")} as pct_of_total, sort_key
+from freq""").replace("\n\n, ", ",\n", 1)
+
+REPORT_BUYER_SEGMENTS_SQL = with_models(f"""
+, {_FREQ}
+select cast(sum(customers) as bigint) as buyers,
+  cast(sum(customers) filter (where sort_key > 1) as bigint) as repeat_buyers,
+  100.0 * sum(customers) filter (where sort_key > 1) / sum(customers) as repeat_buyer_pct,
+  cast(sum(customers) filter (where sort_key >= 6) as bigint) as power_buyers
+from freq""").replace("\n\n, ", ",\n", 1)
+
+REPORT_SECOND_PURCHASE_DAYS_SQL = with_models(
+    "select days_to_second_purchase as days from customers where days_to_second_purchase is not null")
+
+REPORT_SECOND_PURCHASE_HISTOGRAM_SQL = with_models("""
+, vals as (select days_to_second_purchase as v from customers where days_to_second_purchase is not null),
+k as (select greatest(1, cast(ceil(max(v) / 7.0) as bigint)) as k, median(v) as m from vals having count(*) > 0),
+bins as (select unnest(generate_series(0, k - 1)) as b, m from k)
+select cast(b * 7 as bigint) as bin_start, cast(b * 7 + 7 as bigint) as bin_end,
+  cast((select count(*) from vals, k where least(floor(v / 7), k.k - 1) = bins.b) as bigint) as customers,
+  cast(m as double) as median_days
+from bins""").replace("\n\n, ", ",\n", 1)
+
+COHORT_RETENTION_MATRIX_SQL = with_models(f"""
+, p as (
+  select user_id, date_trunc('month', customer_first_purchase_at) as cohort_month,
+    date_trunc('month', order_created_at) as m
+  from orders where customer_purchase_number is not null and user_id is not null
+), c as (select cohort_month, count(distinct user_id) as cohort_customers from p group by 1)
+select p.cohort_month,
+  cast((year(m) - year(p.cohort_month)) * 12 + month(m) - month(p.cohort_month) as bigint) as months_since,
+  count(distinct user_id) as active_customers, any_value(c.cohort_customers) as cohort_customers,
+  {_ratio("count(distinct user_id)", "any_value(c.cohort_customers)")} as retention
+from p join c on p.cohort_month = c.cohort_month group by 1, 2""").replace("\n\n, ", ",\n", 1)
+
+NEW_VS_REPEAT_REVENUE_BY_MONTH_SQL = with_models(f"""
+select date_trunc('month', order_created_at) as order_month,
+  count(*) filter (where is_first_purchase) as first_purchases,
+  count(*) filter (where not is_first_purchase) as repeat_purchases,
+  coalesce({_NEW}, 0) as new_customer_revenue_usd, coalesce({_REP}, 0) as repeat_customer_revenue_usd,
+  {_ratio(_REP, _ALL_DONE)} as repeat_revenue_share
+from orders group by 1""")
+
+REPURCHASE_GAP_BY_CHANNEL_SQL = with_models("""
+select user_signup_acquisition_channel as channel, count(*) as gaps,
+  avg(days_since_previous_purchase) as avg_days,
+  cast(quantile_disc(days_since_previous_purchase, 0.5) as bigint) as median_days
+from orders where days_since_previous_purchase is not null group by 1""")
+
+REPEAT_RATE_BY_FIRST_PACKAGE_SQL = with_models(f"""
+select o.order_esim_package as first_package, count(*) as customers,
+  count(*) filter (where c.is_repeat_purchaser) as repeat_purchasers,
+  {_ratio("count(*) filter (where c.is_repeat_purchaser)", "count(*)")} as repeat_share,
+  avg(c.total_purchases) as avg_total_purchases
+from orders o join customers c on o.user_id = c.user_id where o.is_first_purchase group by 1""")
+
+DESTINATION_REVENUE_BY_MONTH_SQL = with_models("""
+, d as (
+  select date_trunc('month', order_created_at) as order_month, order_destination_country,
+    order_destination_country_name, count(*) as completed_orders, sum(order_amount_usd) as revenue_usd
+  from orders where order_is_completed group by 1, 2, 3
+)
+select *, cast(rank() over (partition by order_month order by revenue_usd desc nulls last) as bigint)
+  as revenue_rank from d""").replace("\n\n, ", ",\n", 1)
+
+SIGNUP_TO_FIRST_PURCHASE_BY_CHANNEL_SQL = with_models(f"""
+, s as (
+  select acquisition_channel,
+    date_diff('day', cast(signup_at as date), cast(first_purchase_at as date)) as d
+  from customers where first_purchase_at is not null
+)
+select acquisition_channel, count(*) as buyers, avg(d) as avg_days_to_first_purchase,
+  count(*) filter (where d between 0 and 7) as first_purchase_within_7d,
+  {_ratio("count(*) filter (where d between 0 and 7)", "count(*)")} as share_within_7d
+from s group by 1""").replace("\n\n, ", ",\n", 1)
+
+ORPHAN_ORDER_USERS_SQL = with_models("""
+select order_id, user_id, status, created_at from latest_status l
+where user_id is not null and not exists (select 1 from stage_users u where u.user_id = l.user_id)""")
+
+DUPLICATE_STATUS_KEYS_SQL = with_models("""
+select order_status_key, min(order_id) as order_id, min(updated_at) as updated_at, count(*) as occurrences
+from stage_orders group by 1 having count(*) > 1""")
+
+UNKNOWN_STATUS_VALUES_SQL = with_models("""
+select status, count(*) as rows, count(distinct order_id) as orders from stage_orders
+where status is not null and status not in ('completed', 'refunded', 'failed') group by 1""")
+
+CONFLICTING_STATUS_TIES_SQL = with_models("""
+, top as (select order_id, max(updated_at) as updated_at from stage_orders group by 1),
+t as (
+  select s.order_id, s.updated_at, list_sort(list(distinct s.status) filter (where s.status is not null)) as statuses
+  from stage_orders s join top on s.order_id = top.order_id and s.updated_at = top.updated_at group by 1, 2
+)
+select t.order_id, t.updated_at, t.statuses, l.status as kept_status
+from t join latest_status l on t.order_id = l.order_id where len(t.statuses) >= 2""").replace("\n\n, ", ",\n", 1)
+
+LATE_ARRIVALS_SQL = f"""
+with r as (select distinct * from order_status_log),
+x as (select order_id, loaded_at, {_ts('updated_at')} as u from r)
+select cast(u as date) as update_day, count(*) as status_rows,
+  count(*) filter (where loaded_at >= cast(cast(u as date) + 1 as timestamptz)) as late_rows,
+  count(distinct order_id) filter (where loaded_at >= cast(cast(u as date) + 1 as timestamptz)) as late_orders,
+  max(epoch_us(loaded_at) - epoch_us(cast(u as timestamptz))) / 3600000000.0 as max_delay_hours
+from x group by 1"""
+
+UNPARSED_PACKAGE_LABELS_SQL = with_models("""
+select esim_package, package_data_gigabytes, package_validity_days, count(*) as orders from latest_status
+where esim_package is not null and not is_unlimited_package
+  and (package_data_gigabytes is null or package_validity_days is null) group by 1, 2, 3""")
+
+PACKAGE_CATALOG_SQL = with_models("""
+select esim_package, package_data_gigabytes, package_validity_days, is_unlimited_package, count(*) as orders
+from latest_status group by 1, 2, 3, 4""")
+
+UNCONVERTED_ORDERS_SQL = with_models("""
+, x as (
+  select l.currency as order_currency,
+    case when l.amount is null then 'no_amount' when l.currency is null then 'no_currency'
+         when r.currency is null then 'no_rate' when r.usd_rate = 0 then 'zero_rate' end as reason
+  from latest_status l left join fx_rates r on l.currency = r.currency
+)
+select order_currency, reason, count(*) as orders from x where reason is not null group by 1, 2""").replace("\n\n, ", ",\n", 1)
+
+CHECK_SOURCE_FRESHNESS_SQL = f"""
+with s as (
+  select 'order_status_log' as source, max({_ts('created_at')}) as max_loaded_at from order_status_log
+  union all
+  select 'app_users', max({_ts('created_at')}) from app_users
+)
+select source, max_loaded_at,
+  (epoch_us(timestamp '2026-07-03') - epoch_us(max_loaded_at)) / 3600000000.0 as age_hours,
+  case when (epoch_us(timestamp '2026-07-03') - epoch_us(max_loaded_at)) / 3600000000.0 > 72 then 'error'
+       when (epoch_us(timestamp '2026-07-03') - epoch_us(max_loaded_at)) / 3600000000.0 > 36 then 'warn'
+       else 'pass' end as status
+from s"""
+
+CHANGED_USERS_IN_WINDOW_SQL = with_models("""
+, l as (
+  select * from (
+    select *, row_number() over (partition by order_id order by updated_at desc nulls last, status desc nulls last,
+      user_id desc nulls last, currency desc nulls last, card_country desc nulls last,
+      destination_country desc nulls last, payment_method desc nulls last, esim_package desc nulls last,
+      package_data_gigabytes desc nulls last, package_validity_days desc nulls last,
+      is_unlimited_package desc nulls last, is_completed desc nulls last, is_refunded desc nulls last,
+      is_failed desc nulls last, amount desc nulls last, created_at desc nulls last) as rn
+    from stage_orders where updated_at < timestamp '2026-03-11'
+  ) where rn = 1
+)
+select distinct user_id from l where updated_at >= timestamp '2026-03-10'""").replace("\n\n, ", ",\n", 1)
+
+ORACLES = {
+    "stage_orders": STAGE_ORDERS_SQL,
+    "stage_users": STAGE_USERS_SQL,
+    "stage_exchange_rates": STAGE_EXCHANGE_RATES_SQL,
+    "latest_status": LATEST_STATUS_SQL,
+    "orders_enriched": ORDERS_ENRICHED_SQL,
+    "orders_numbered": ORDERS_NUMBERED_SQL,
+    "customer_rollup": CUSTOMER_ROLLUP_SQL,
+    "build_orders_mart": ORDERS_MART_SQL,
+    "build_customers_mart": CUSTOMERS_MART_SQL,
+    "stream_status_upsert": LATEST_STATUS_SQL,
+    "order_metrics_by_month": ORDER_METRICS_BY_MONTH_SQL,
+    "revenue_metrics_by_destination": REVENUE_METRICS_BY_DESTINATION_SQL,
+    "purchase_metrics_by_channel": PURCHASE_METRICS_BY_CHANNEL_SQL,
+    "orders_metrics_by_payment_method": ORDERS_METRICS_BY_PAYMENT_METHOD_SQL,
+    "customers_metrics_overall": CUSTOMERS_METRICS_OVERALL_SQL,
+    "customers_metrics_by_cohort": CUSTOMERS_METRICS_BY_COHORT_SQL,
+    "customers_metrics_by_channel_platform": CUSTOMERS_METRICS_BY_CHANNEL_PLATFORM_SQL,
+    "customers_metrics_by_ip_country": CUSTOMERS_METRICS_BY_IP_COUNTRY_SQL,
+    "metric_drilldown_revenue": METRIC_DRILLDOWN_REVENUE_SQL,
+    "metric_drilldown_orders": METRIC_DRILLDOWN_ORDERS_SQL,
+    "metric_drilldown_customers": METRIC_DRILLDOWN_CUSTOMERS_SQL,
+    "report_revenue_split": REPORT_REVENUE_SPLIT_SQL,
+    "report_channel_breakdown": REPORT_CHANNEL_BREAKDOWN_SQL,
+    "report_channel_vs_overall": REPORT_CHANNEL_VS_OVERALL_SQL,
+    "purchase_buckets": PURCHASE_BUCKETS_SQL,
+    "report_purchase_frequency": REPORT_PURCHASE_FREQUENCY_SQL,
+    "report_buyer_segments": REPORT_BUYER_SEGMENTS_SQL,
+    "report_second_purchase_days": REPORT_SECOND_PURCHASE_DAYS_SQL,
+    "report_second_purchase_histogram": REPORT_SECOND_PURCHASE_HISTOGRAM_SQL,
+    "cohort_retention_matrix": COHORT_RETENTION_MATRIX_SQL,
+    "new_vs_repeat_revenue_by_month": NEW_VS_REPEAT_REVENUE_BY_MONTH_SQL,
+    "repurchase_gap_by_channel": REPURCHASE_GAP_BY_CHANNEL_SQL,
+    "repeat_rate_by_first_package": REPEAT_RATE_BY_FIRST_PACKAGE_SQL,
+    "destination_revenue_by_month": DESTINATION_REVENUE_BY_MONTH_SQL,
+    "signup_to_first_purchase_by_channel": SIGNUP_TO_FIRST_PURCHASE_BY_CHANNEL_SQL,
+    "orphan_order_users": ORPHAN_ORDER_USERS_SQL,
+    "duplicate_status_keys": DUPLICATE_STATUS_KEYS_SQL,
+    "unknown_status_values": UNKNOWN_STATUS_VALUES_SQL,
+    "conflicting_status_ties": CONFLICTING_STATUS_TIES_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "unparsed_package_labels": UNPARSED_PACKAGE_LABELS_SQL,
+    "package_catalog": PACKAGE_CATALOG_SQL,
+    "unconverted_orders": UNCONVERTED_ORDERS_SQL,
+    "check_source_freshness": CHECK_SOURCE_FRESHNESS_SQL,
+    "changed_users_in_window": CHANGED_USERS_IN_WINDOW_SQL,
+}

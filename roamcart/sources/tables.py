@@ -1,10 +1,7 @@
 """Stored tables: full-refresh writes, day-partitioned and clustered layout, views.
 
-A stored table is a folder of versions, `<table>/v000001`, `<table>/v000002`,
-... Each write goes to a new version folder, because Spark cannot overwrite a
-Parquet folder that the same plan is reading (an upsert reads its target). A
-version counts once Spark's output committer has written its `_SUCCESS` marker,
-so a job that dies half-way leaves the previous version current.
+Keyed tables (`StoredTable`) are Parquet folders partitioned by a value that is
+fixed per key, so an upsert rewrites only the partitions its batch touches.
 
 Files are reached through Hadoop's FileSystem API, so the same code works on a
 local disk, HDFS or an object store.
@@ -12,6 +9,8 @@ local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +39,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library created itself (staging copies)."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small marker file."""
     fs, p = _fs(spark, path)
@@ -128,53 +133,92 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-# --------------------------------------------------------------------------- versions
+# --------------------------------------------------------------------------- keyed tables
+
+def by_day(ts: str, grain: str = "day") -> Column:
+    """Partition value: the UTC day (or month/year start) of timestamp column `ts`."""
+    return partition_value(ts, grain)
 
-class StoredTable:
-    """A table kept as numbered version folders under one root.
 
-    `write` stores a new version and returns it read back, so the caller's next
-    step reads committed files rather than re-running the lineage.
+def by_key_bucket(key: str, buckets: int) -> Column:
+    """Partition value for tables without a natural time: a stable hash bucket of `key`."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+class StoredTable:
+    """A keyed table stored as Parquet, partitioned by a value that never changes for a key.
+
+    `replace` rebuilds it from all history. `upsert` rewrites only the partitions
+    that a batch touches: the stored rows of those partitions are merged with
+    the batch (see `roamcart.operators.merge.merge_upsert`), written to a
+    staging folder first (a plan cannot overwrite the files it reads), and then
+    swapped in with dynamic partition overwrite, so untouched partitions are
+    never read or rewritten. Re-running an upsert is idempotent.
+
+    The partition value of a key must not change (an order's creation day, a
+    user's signup day, a hash of the key); otherwise a replaced row would be
+    left behind in its old partition.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_ts: str | None = None,
-                 grain: str = "day", cluster_by: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, root: str, partition: Column | None = None,
+                 cluster_by: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.partition_ts = partition_ts
-        self.grain = grain
+        self.partition = partition
         self.cluster_by = tuple(cluster_by)
 
-    def versions(self) -> list[int]:
-        out = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith("v") and name[1:].isdigit():
-                if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                    out.append(int(name[1:]))
-        return sorted(out)
-
-    def current_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
-
     def exists(self) -> bool:
-        return self.current_version() is not None
-
-    def read(self, version: int | None = None) -> DataFrame:
-        version = self.current_version() if version is None else version
-        if version is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return read_table(self.spark, self.version_path(version))
-
-    def write(self, df: DataFrame) -> DataFrame:
-        # Numbering starts after every folder present, committed or not, so a
-        # retry never writes into a folder a failed attempt left behind.
-        taken = [int(n[1:]) for n in list_children(self.spark, self.root)
-                 if n.startswith("v") and n[1:].isdigit()]
-        version = (max(taken) if taken else 0) + 1
-        path = self.version_path(version)
-        write_table(df, path, self.partition_ts, self.grain, self.cluster_by)
-        return read_table(self.spark, path)
+        return path_exists(self.spark, f"{self.root}/_SUCCESS")
+
+    def read(self, merge_schema: bool = False) -> DataFrame:
+        reader = self.spark.read
+        if merge_schema:
+            reader = reader.option("mergeSchema", "true")
+        df = reader.parquet(self.root)
+        return df.drop(PARTITION_COLUMN) if PARTITION_COLUMN in df.columns else df
+
+    def _layout(self, df: DataFrame) -> DataFrame:
+        order = [*([PARTITION_COLUMN] if self.partition is not None else []), *self.cluster_by]
+        if self.partition is not None:
+            df = df.withColumn(PARTITION_COLUMN, self.partition)
+        if order:
+            df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        return df
+
+    def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
+        writer = df.write.mode("overwrite")
+        if self.partition is not None:
+            writer = writer.partitionBy(PARTITION_COLUMN)
+            if dynamic:
+                writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Rebuild the table from `df`; return it read back from storage."""
+        self._write(self._layout(df), self.root, dynamic=False)
+        return self.read()
+
+    def upsert(self, batch: DataFrame, key: str, version=None, allow_new_columns: bool = False,
+               merge_schema: bool = False) -> DataFrame:
+        """Merge `batch` into the table by `key` (see `merge_upsert`); return the table read back."""
+        from roamcart.operators.merge import merge_upsert
+
+        if not self.exists():
+            self._write(self._layout(batch), self.root, dynamic=False)
+            return self.read(merge_schema)
+        target = self.read(merge_schema)
+        if self.partition is not None:
+            # The touched partition values: at most one per calendar day (or
+            # bucket), so this list is small whatever the data volume.
+            touched = [r[0] for r in batch.select(self.partition.alias("_p")).distinct().collect()]
+            if not touched:
+                return target
+            stored = self.spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(self.root)
+            target = stored.where(F.col(PARTITION_COLUMN).isin(touched)).drop(PARTITION_COLUMN)
+        merged = merge_upsert(target, batch, key, version=version, allow_new_columns=allow_new_columns)
+        staging = f"{self.root}/_staging_{uuid.uuid4().hex[:12]}"
+        self._write(self._layout(merged), staging, dynamic=False)
+        staged = self.spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(staging)
+        self._write(staged, self.root, dynamic=self.partition is not None)
+        delete_path(self.spark, staging)
+        return self.read(merge_schema)
