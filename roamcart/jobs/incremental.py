@@ -188,12 +188,14 @@ def _utc_days(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
     return out
 
 
-def backfill(spark: SparkSession, source_dir: str, root: str) -> WarehouseTables:
+def backfill(spark: SparkSession, source_dir: str, root: str,
+             max_windows: int | None = None) -> WarehouseTables:
     """Run the daily incremental jobs for every UTC day in order, from empty tables.
 
     A window is committed by a marker file once all its tables are written; a
     restarted backfill skips committed windows and resumes at the first
-    uncommitted one. Days without status rows are skipped.
+    uncommitted one. Days without status rows are skipped. `max_windows` stops
+    after that many windows, so a long backfill can run in scheduled chunks.
     """
     m = Models(spark, source_dir)
     tables = WarehouseTables(spark, f"{root}/tables")
@@ -208,9 +210,13 @@ def backfill(spark: SparkSession, source_dir: str, root: str) -> WarehouseTables
         marker = f"{root}/_windows/{day:%Y-%m-%d}"
         if path_exists(spark, marker) or day.date() not in days_with_rows:
             continue
+        if max_windows is not None and max_windows <= 0:
+            break
         run_window(spark, source_dir, tables, day, day + dt.timedelta(days=1),
                    f"{root}/scratch/{day:%Y-%m-%d}")
         write_marker(spark, marker, "committed")
+        if max_windows is not None:
+            max_windows -= 1
     return tables
 
 
