@@ -14,10 +14,6 @@ from roamcart.functions.numeric import ratio
 from roamcart.functions.time import calendar_day_diff, month_start
 from roamcart.jobs.common import Models
 
-_DONE = F.col("order_is_completed")
-_USD = F.col("order_amount_usd")
-_FIRST = F.col("is_first_purchase")
-
 
 def _count_percent(part: str | Column, whole: str | Column, places: int | None = 1) -> Column:
     """`part * 100 / whole` for counts, exact until the final rounding; NULL on 0."""
@@ -44,12 +40,12 @@ def report_revenue_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row: first versus repeat purchases, and new versus returning-customer revenue."""
     orders = Models(spark, source_dir).orders
     agg = orders.agg(
-        F.count_if(_FIRST).cast("bigint").alias("first_purchases"),
-        F.count_if(~_FIRST).cast("bigint").alias("repeat_purchases"),
+        F.count_if(F.col("is_first_purchase")).cast("bigint").alias("first_purchases"),
+        F.count_if(~F.col("is_first_purchase")).cast("bigint").alias("repeat_purchases"),
         F.count("customer_purchase_number").alias("_purchases"),
-        F.sum(F.when(_DONE & _FIRST, _USD).otherwise(F.lit(0))).alias("_new"),
-        F.sum(F.when(_DONE & ~_FIRST, _USD).otherwise(F.lit(0))).alias("_repeat"),
-        F.sum(F.when(_DONE, _USD).otherwise(F.lit(0))).alias("_all"),
+        F.sum(F.when(F.col("order_is_completed") & F.col("is_first_purchase"), F.col("order_amount_usd")).otherwise(F.lit(0))).alias("_new"),
+        F.sum(F.when(F.col("order_is_completed") & ~F.col("is_first_purchase"), F.col("order_amount_usd")).otherwise(F.lit(0))).alias("_repeat"),
+        F.sum(F.when(F.col("order_is_completed"), F.col("order_amount_usd")).otherwise(F.lit(0))).alias("_all"),
     )
     return agg.select(
         "first_purchases", "repeat_purchases",
@@ -64,9 +60,9 @@ def _channel_breakdown(orders: DataFrame) -> DataFrame:
     grouped = (orders.where(F.col("user_signup_acquisition_channel").isNotNull())
                .groupBy(F.col("user_signup_acquisition_channel").alias("channel"))
                .agg(F.count_distinct("user_id").cast("bigint").alias("customers"),
-                    F.count_if(_FIRST).cast("bigint").alias("first_purchases"),
-                    F.count_if(~_FIRST).cast("bigint").alias("repeat_purchases"),
-                    F.sum(F.when(_DONE, _USD).otherwise(F.lit(0))).alias("_revenue")))
+                    F.count_if(F.col("is_first_purchase")).cast("bigint").alias("first_purchases"),
+                    F.count_if(~F.col("is_first_purchase")).cast("bigint").alias("repeat_purchases"),
+                    F.sum(F.when(F.col("order_is_completed"), F.col("order_amount_usd")).otherwise(F.lit(0))).alias("_revenue")))
     return grouped.select(
         "channel", "customers", "first_purchases", "repeat_purchases",
         _count_percent("repeat_purchases", F.col("first_purchases") + F.col("repeat_purchases"))
@@ -254,13 +250,13 @@ def new_vs_repeat_revenue_by_month(spark: SparkSession, source_dir: str) -> Data
     orders = Models(spark, source_dir).orders
     zero = F.lit(0).cast("decimal(38,9)")
     agg = orders.groupBy(month_start("order_created_at").alias("order_month")).agg(
-        F.count_if(_FIRST).cast("bigint").alias("first_purchases"),
-        F.count_if(~_FIRST).cast("bigint").alias("repeat_purchases"),
-        F.coalesce(F.sum(F.when(_DONE & _FIRST, _USD).otherwise(F.lit(0))), zero)
+        F.count_if(F.col("is_first_purchase")).cast("bigint").alias("first_purchases"),
+        F.count_if(~F.col("is_first_purchase")).cast("bigint").alias("repeat_purchases"),
+        F.coalesce(F.sum(F.when(F.col("order_is_completed") & F.col("is_first_purchase"), F.col("order_amount_usd")).otherwise(F.lit(0))), zero)
         .cast("decimal(38,9)").alias("new_customer_revenue_usd"),
-        F.coalesce(F.sum(F.when(_DONE & ~_FIRST, _USD).otherwise(F.lit(0))), zero)
+        F.coalesce(F.sum(F.when(F.col("order_is_completed") & ~F.col("is_first_purchase"), F.col("order_amount_usd")).otherwise(F.lit(0))), zero)
         .cast("decimal(38,9)").alias("repeat_customer_revenue_usd"),
-        F.coalesce(F.sum(F.when(_DONE, _USD).otherwise(F.lit(0))), zero).alias("_all"),
+        F.coalesce(F.sum(F.when(F.col("order_is_completed"), F.col("order_amount_usd")).otherwise(F.lit(0))), zero).alias("_all"),
     )
     return agg.select("order_month", "first_purchases", "repeat_purchases",
                       "new_customer_revenue_usd", "repeat_customer_revenue_usd",
@@ -324,11 +320,11 @@ def destination_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFr
     (one per destination and month), so no partition grows with the orders.
     """
     orders = Models(spark, source_dir).orders
-    agg = (orders.where(_DONE)
+    agg = (orders.where(F.col("order_is_completed"))
            .groupBy(month_start("order_created_at").alias("order_month"),
                     "order_destination_country", "order_destination_country_name")
            .agg(F.count(F.lit(1)).cast("bigint").alias("completed_orders"),
-                F.sum(_USD).cast("decimal(38,9)").alias("revenue_usd")))
+                F.sum(F.col("order_amount_usd")).cast("decimal(38,9)").alias("revenue_usd")))
     w = Window.partitionBy("order_month").orderBy(F.col("revenue_usd").desc_nulls_last())
     return agg.withColumn("revenue_rank", F.rank().over(w).cast("bigint"))
 

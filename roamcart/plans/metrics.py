@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from roamcart.functions.numeric import ratio
 from roamcart.functions.time import trailing_window_value
 
-_DONE = F.col("order_is_completed")
-_USD = F.col("order_amount_usd")
-_FIRST = F.col("is_first_purchase")
-
 
 def _order_aggregates(as_of=None) -> dict[str, Callable[[], Column]]:
     def trailing(days: int) -> Column:
@@ -31,20 +27,20 @@ def _order_aggregates(as_of=None) -> dict[str, Callable[[], Column]]:
         # order_id is the mart's key, so counting it counts distinct orders.
         "total_orders": lambda: F.count("order_id").cast("bigint"),
         "unique_customers": lambda: F.count_distinct("user_id").cast("bigint"),
-        "completed_orders": lambda: F.count_if(_DONE).cast("bigint"),
+        "completed_orders": lambda: F.count_if(F.col("order_is_completed")).cast("bigint"),
         "refunded_orders": lambda: F.count_if(F.col("order_is_refunded")).cast("bigint"),
         "failed_orders": lambda: F.count_if(F.col("order_is_failed")).cast("bigint"),
-        "first_purchases": lambda: F.count_if(_FIRST).cast("bigint"),
+        "first_purchases": lambda: F.count_if(F.col("is_first_purchase")).cast("bigint"),
         "avg_package_data_gigabytes": lambda: F.avg("order_package_data_gigabytes"),
         "avg_package_validity_days": lambda: F.avg("order_package_validity_days"),
         "avg_customer_purchase_number": lambda: F.avg("customer_purchase_number"),
         "avg_purchase_number_last_90d": lambda: trailing(90),
         "avg_purchase_number_last_365d": lambda: trailing(365),
         "avg_days_between_purchases": lambda: F.avg("days_since_previous_purchase"),
-        "total_revenue_usd": lambda: F.sum(F.when(_DONE, _USD)).cast("decimal(38,9)"),
-        "average_order_value_usd": lambda: F.avg(F.when(_DONE, _USD)).cast("double"),
-        "new_customer_revenue_usd": lambda: F.sum(F.when(_DONE & _FIRST, _USD)).cast("decimal(38,9)"),
-        "repeat_customer_revenue_usd": lambda: F.sum(F.when(_DONE & ~_FIRST, _USD)).cast("decimal(38,9)"),
+        "total_revenue_usd": lambda: F.sum(F.when(F.col("order_is_completed"), F.col("order_amount_usd"))).cast("decimal(38,9)"),
+        "average_order_value_usd": lambda: F.avg(F.when(F.col("order_is_completed"), F.col("order_amount_usd"))).cast("double"),
+        "new_customer_revenue_usd": lambda: F.sum(F.when(F.col("order_is_completed") & F.col("is_first_purchase"), F.col("order_amount_usd"))).cast("decimal(38,9)"),
+        "repeat_customer_revenue_usd": lambda: F.sum(F.when(F.col("order_is_completed") & ~F.col("is_first_purchase"), F.col("order_amount_usd"))).cast("decimal(38,9)"),
     }
 
 

@@ -20,7 +20,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, Decimal):
         return float(f"{float(v):.12g}") if v != v.to_integral_value() or abs(v) > 10**15 else int(v)
     if isinstance(v, dt.datetime):
@@ -33,7 +33,23 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+    return tuple((x is None, str(type(x).__name__),
+                  f"{x:.4g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) or isinstance(y, float):
+            if x is None or y is None:
+                if x is not y:
+                    return False
+            elif not math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-12):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def duck_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
@@ -56,6 +72,9 @@ def assert_same_rows(df, sql: str, source_dir: str, check_columns: bool = True)
     if check_columns:
         assert s_cols == d_cols, f"columns differ:\n spark {s_cols}\n duck  {d_cols}"
     sc, dc = Counter(s_rows), Counter(d_rows)
+    if sc != dc and len(s_rows) == len(d_rows):
+        if all(_close(a, b) for a, b in zip(sorted(s_rows, key=_key), sorted(d_rows, key=_key))):
+            return
     if sc != dc:
         only_s = sorted((sc - dc).elements(), key=_key)[:5]
         only_d = sorted((dc - sc).elements(), key=_key)[:5]
