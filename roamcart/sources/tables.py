@@ -200,25 +200,62 @@ class StoredTable:
 
     def upsert(self, batch: DataFrame, key: str, version=None, allow_new_columns: bool = False,
                merge_schema: bool = False) -> DataFrame:
-        """Merge `batch` into the table by `key` (see `merge_upsert`); return the table read back."""
+        """Merge `batch` into the table by `key` (see `merge_upsert`); return the table read back.
+
+        The partitions rewritten are those of the batch rows and those where the
+        batch keys are stored now, so a row whose partition value changed moves
+        instead of leaving a stale copy behind. If that move would leave a
+        partition empty, the whole table is rewritten instead (dynamic overwrite
+        never removes a partition).
+        """
         from roamcart.operators.merge import merge_upsert
 
         if not self.exists():
             self._write(self._layout(batch), self.root, dynamic=False)
             return self.read(merge_schema)
-        target = self.read(merge_schema)
-        if self.partition is not None:
-            # The touched partition values: at most one per calendar day (or
-            # bucket), so this list is small whatever the data volume.
-            touched = [r[0] for r in batch.select(self.partition.alias("_p")).distinct().collect()]
-            if not touched:
-                return target
-            stored = self.spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(self.root)
-            target = stored.where(F.col(PARTITION_COLUMN).isin(touched)).drop(PARTITION_COLUMN)
+        stored = self.spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(self.root)
+        if self.partition is None:
+            merged = merge_upsert(stored, batch, key, version=version,
+                                  allow_new_columns=allow_new_columns)
+            return self._overwrite_from(self._stage(merged), dynamic=False, merge_schema=merge_schema)
+        # Touched partition values: at most one per calendar day (or bucket), so
+        # these lists stay small whatever the data volume.
+        incoming = {r[0] for r in batch.select(self.partition.alias("_p")).distinct().collect()}
+        if not incoming:
+            return self.read(merge_schema)
+        keys = batch.select(F.col(key).alias("_k")).distinct()
+        current = {r[0] for r in stored.select(key, PARTITION_COLUMN)
+                   .join(keys, F.col(key).eqNullSafe(F.col("_k")), "left_semi")
+                   .select(PARTITION_COLUMN).distinct().collect()}
+        touched = sorted(incoming | current)
+        target = stored.where(F.col(PARTITION_COLUMN).isin(touched)).drop(PARTITION_COLUMN)
         merged = merge_upsert(target, batch, key, version=version, allow_new_columns=allow_new_columns)
-        staging = f"{self.root}/_staging_{uuid.uuid4().hex[:12]}"
-        self._write(self._layout(merged), staging, dynamic=False)
+        staging = self._stage(merged)
+        written = {n.split("=", 1)[1] for n in list_children(self.spark, staging) if "=" in n}
+        if all(str(t) in written for t in touched):
+            return self._overwrite_from(staging, dynamic=True, merge_schema=merge_schema)
+        # A moved row left its old partition empty, and dynamic overwrite never
+        # removes a partition: rebuild the table from the untouched partitions
+        # plus the merged ones.
+        rest = stored.where(~F.col(PARTITION_COLUMN).isin(touched)).drop(PARTITION_COLUMN)
+        staged = self.spark.read.option("mergeSchema", "true").parquet(staging).drop(PARTITION_COLUMN)
+        full = self._stage(rest.unionByName(staged, allowMissingColumns=True))
+        delete_path(self.spark, staging)
+        return self._overwrite_from(full, dynamic=False, merge_schema=merge_schema)
+
+    def _stage(self, df: DataFrame) -> str:
+        """Write `df` in the table's layout to a new sibling folder and return its path.
+
+        A sibling, not a child: a full overwrite of the table must not delete
+        the files it is reading.
+        """
+        staging = f"{self.root}.staging-{uuid.uuid4().hex[:12]}"
+        self._write(self._layout(df), staging, dynamic=False)
+        return staging
+
+    def _overwrite_from(self, staging: str, dynamic: bool, merge_schema: bool) -> DataFrame:
+        """Overwrite the table (or only the partitions present) from a staging folder, then drop it."""
         staged = self.spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(staging)
-        self._write(staged, self.root, dynamic=self.partition is not None)
+        self._write(staged, self.root, dynamic=dynamic and self.partition is not None)
         delete_path(self.spark, staging)
         return self.read(merge_schema)

@@ -85,3 +85,20 @@ def test_backfill_resumes_and_equals_full_refresh(spark):
     assert _same(got, with_orders.select(*got.columns))
     assert incremental.reconcile(got, full.select(*got.columns)).collect() == [
         ("4", "missing_in_incremental")]
+
+
+def test_upsert_moves_a_row_whose_partition_changed(spark):
+    import tempfile as _t
+
+    from roamcart.sources.tables import StoredTable, by_day
+
+    root = _t.mkdtemp(prefix="roamcart-move-") + "/t"
+    table = StoredTable(spark, root, by_day("ts"), cluster_by=("k",))
+    d = dt.datetime
+    table.replace(spark.createDataFrame([("a", d(2025, 1, 1), 1), ("b", d(2025, 1, 1), 1),
+                                         ("c", d(2025, 1, 2), 1)], "k string, ts timestamp, v int"))
+    # "b" moves within existing days; then "c" moves and leaves its day empty.
+    table.upsert(spark.createDataFrame([("b", d(2025, 1, 2), 2)], "k string, ts timestamp, v int"), "k")
+    out = table.upsert(spark.createDataFrame([("c", d(2025, 1, 3), 3)], "k string, ts timestamp, v int"), "k")
+    assert sorted(tuple(r) for r in out.collect()) == [
+        ("a", d(2025, 1, 1), 1), ("b", d(2025, 1, 2), 2), ("c", d(2025, 1, 3), 3)]
