@@ -564,6 +564,60 @@ CHANGED_USERS_IN_WINDOW_SQL = with_models("""
 )
 select distinct user_id from l where updated_at >= timestamp '2026-03-10'""").replace("\n\n, ", ",\n", 1)
 
+
+_RATE_HISTORY = """
+rate_history as (
+  select currency, usd_rate, valid_from, lead(valid_from) over (partition by currency order by valid_from) as valid_to
+  from (
+    select currency, cast(usd_rate as decimal(38,9)) as usd_rate, pulled_at as valid_from,
+      lag(usd_rate) over (partition by currency order by pulled_at) as prev
+    from (select distinct currency, usd_rate, pulled_at from fx_rate_pulls)
+  ) where prev is null or prev <> usd_rate
+)"""
+
+SNAPSHOT_EXCHANGE_RATES_SQL = f"with {_RATE_HISTORY}\nselect * from rate_history"
+
+RATE_PULL_COVERAGE_SQL = """
+with p as (select distinct currency, usd_rate, pulled_at from fx_rate_pulls),
+c as (select *, lag(usd_rate) over (partition by currency order by pulled_at) as prev from p)
+select currency, count(distinct pulled_at) as pulls, min(pulled_at) as first_pulled_at,
+  max(pulled_at) as last_pulled_at,
+  cast(date_diff('day', cast(min(pulled_at) as date), cast(max(pulled_at) as date)) + 1
+       - count(distinct cast(pulled_at as date)) as bigint) as days_without_pull,
+  count(*) filter (where prev is not null and prev <> usd_rate) as rate_changes
+from c group by 1"""
+
+_ASOF = f"""
+asof_conv as (
+  select l.order_id, l.currency as order_currency, l.created_at as order_created_at,
+    l.amount as order_amount_local, h.usd_rate as asof_usd_rate,
+    {_usd('l.amount', 'h.usd_rate')} as order_amount_usd_asof
+  from latest_status l left join rate_history h on l.currency = h.currency
+    and h.valid_from <= cast(l.created_at as timestamptz)
+    and (h.valid_to is null or cast(l.created_at as timestamptz) < h.valid_to)
+)"""
+
+CONVERT_ASOF_RATE_SQL = with_models(f"\n, {_RATE_HISTORY}, {_ASOF}\nselect * from asof_conv").replace("\n\n, ", ",\n", 1)
+
+CONVERT_OPEN_SNAPSHOT_RATE_SQL = with_models(f"""
+, {_RATE_HISTORY}
+select l.order_id, l.currency as order_currency, l.amount as order_amount_local,
+  h.usd_rate as open_usd_rate, {_usd('l.amount', 'h.usd_rate')} as order_amount_usd_open
+from latest_status l left join (select * from rate_history where valid_to is null) h on l.currency = h.currency""").replace("\n\n, ", ",\n", 1)
+
+REVENUE_ASOF_VS_CURRENT_BY_MONTH_SQL = with_models(f"""
+, {_RATE_HISTORY}, {_ASOF}
+select date_trunc('month', e.order_created_at) as order_month, count(*) as completed_orders,
+  count(e.order_amount_usd) as converted_current, count(a.order_amount_usd_asof) as converted_asof,
+  sum(e.order_amount_usd) as revenue_current_usd, sum(a.order_amount_usd_asof) as revenue_asof_usd
+from orders_enriched e join asof_conv a on e.order_id = a.order_id
+where e.order_is_completed group by 1""").replace("\n\n, ", ",\n", 1)
+
+_BEFORE_END = "stage_orders where updated_at < timestamp '2026-03-11'"
+
+REPLAY_OLD_WINDOW_SQL = with_models(
+    "select * from latest_status").replace("from stage_orders\n  ) where rn = 1", f"from {_BEFORE_END}\n  ) where rn = 1")
+
 ORACLES = {
     "stage_orders": STAGE_ORDERS_SQL,
     "stage_users": STAGE_USERS_SQL,
@@ -610,4 +664,10 @@ ORACLES = {
     "unconverted_orders": UNCONVERTED_ORDERS_SQL,
     "check_source_freshness": CHECK_SOURCE_FRESHNESS_SQL,
     "changed_users_in_window": CHANGED_USERS_IN_WINDOW_SQL,
+    "snapshot_exchange_rates": SNAPSHOT_EXCHANGE_RATES_SQL,
+    "rate_pull_coverage": RATE_PULL_COVERAGE_SQL,
+    "convert_asof_rate": CONVERT_ASOF_RATE_SQL,
+    "convert_open_snapshot_rate": CONVERT_OPEN_SNAPSHOT_RATE_SQL,
+    "revenue_asof_vs_current_by_month": REVENUE_ASOF_VS_CURRENT_BY_MONTH_SQL,
+    "replay_old_window": REPLAY_OLD_WINDOW_SQL,
 }

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from roamcart.jobs import diagnostics, equivalent_sql, incremental, metrics, modeling, reports
+from roamcart.jobs import diagnostics, equivalent_sql, incremental, metrics, modeling, rates, reports
 from rowcompare import assert_same_rows
 
-_JOB_MODULES = (modeling, metrics, reports, diagnostics, incremental)
+_JOB_MODULES = (modeling, metrics, reports, diagnostics, incremental, rates)
 _STORED = {"build_orders_mart", "build_customers_mart", "stream_status_upsert"}
 
 
