@@ -5,8 +5,9 @@ partitioned by the UTC day the order was created and clustered by order and
 user; the customers table by signup day; the rollup by a hash bucket of the
 user id. A daily run reads only the window's status rows, upserts them into
 the latest-status table with a version guard, re-enriches the orders whose
-stored row changed, and recomputes the full history of the affected customers,
-rewriting only the partitions it touches.
+stored row changed, and renumbers each affected customer from the earliest changed
+order onward (earlier orders only contribute running offsets), rewriting only the
+partitions it touches.
 """
 
 from __future__ import annotations
@@ -95,9 +96,30 @@ def run_window(spark: SparkSession, source_dir: str, tables: WarehouseTables, st
     affected = spark.read.parquet(affected_path)
 
     enriched_batch = models.orders_enriched(changed, m.users, m.rates, m.countries)
+    # Positions (user, time, id) of the changed orders before and after this run,
+    # stored before the upsert replaces the files they are read from.
+    position = ["user_id", "order_created_at", "order_id"]
+    moved_path = f"{scratch}/changed_positions"
+    if tables.enriched.exists():
+        before = tables.enriched.read().join(changed.select("order_id"), "order_id", "left_semi")
+        positions = before.select(*position).unionByName(enriched_batch.select(*position))
+    else:
+        positions = enriched_batch.select(*position)
+    positions.write.mode("overwrite").parquet(moved_path)
     enriched_now = tables.enriched.upsert(enriched_batch, "order_id")
+
+    # Renumber each affected user from the earliest changed position onward;
+    # the orders before it keep their stored numbers and only feed offsets.
+    first_change = (history_of_changed_keys(spark.read.parquet(moved_path), affected, "user_id")
+                    .groupBy("user_id")
+                    .agg(F.min(F.struct("order_created_at", "order_id")).alias("_from")))
+    fc = first_change.withColumnRenamed("user_id", "_fc_user")
     history = history_of_changed_keys(enriched_now, affected, "user_id")
-    numbered_now = tables.numbered.upsert(models.orders_numbered(history), "order_id")
+    located = history.join(fc, history["user_id"].eqNullSafe(fc["_fc_user"]), "inner")
+    in_tail = F.struct("order_created_at", "order_id") >= F.col("_from")
+    tail = located.where(in_tail).drop("_fc_user", "_from")
+    offsets = models.prefix_offsets(located.where(~in_tail).drop("_fc_user", "_from"))
+    numbered_now = tables.numbered.upsert(models.orders_numbered(tail, offsets=offsets), "order_id")
     rollup_batch = models.customer_rollup(history_of_changed_keys(numbered_now, affected, "user_id"))
     rollup_now = tables.rollup.upsert(rollup_batch, "user_id")
     users_affected = history_of_changed_keys(m.users, affected, "user_id")

@@ -102,3 +102,18 @@ def test_upsert_moves_a_row_whose_partition_changed(spark):
     out = table.upsert(spark.createDataFrame([("c", d(2025, 1, 3), 3)], "k string, ts timestamp, v int"), "k")
     assert sorted(tuple(r) for r in out.collect()) == [
         ("a", d(2025, 1, 1), 1), ("b", d(2025, 1, 2), 2), ("c", d(2025, 1, 3), 3)]
+
+
+def test_daily_incremental_marts_on_sample_tables(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    start, end = incremental.DEFAULT_WINDOW_START, incremental.DEFAULT_WINDOW_END
+    changed = incremental.changed_users_in_window(spark, source).collect()
+    ids = [r[0] for r in changed if r[0] is not None]
+    is_affected = F.col("user_id").isin(ids)
+    if any(r[0] is None for r in changed):
+        is_affected = is_affected | F.col("user_id").isNull()
+    got = incremental.daily_incremental_orders(spark, source)
+    expected = (models.orders_mart(Models(spark, source, before=end).numbered).where(is_affected)
+                .unionByName(models.orders_mart(Models(spark, source, before=start).numbered)
+                             .where(~F.coalesce(is_affected, F.lit(False)))))
+    assert _same(got, expected)
