@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roamcart.functions.numeric import convert_to_usd
-from roamcart.functions.time import instant_literal, parse_utc_timestamp
+from roamcart.functions.time import calendar_day_diff, instant_literal, parse_utc_timestamp
 from roamcart.jobs.common import Models
 from roamcart.plans.staging import stage_exchange_rates
 from roamcart.sources import raw
@@ -129,3 +129,26 @@ def check_source_freshness(spark: SparkSession, source_dir: str, as_of="2026-07-
         "source", "max_loaded_at", age.alias("age_hours"),
         F.when(age > error_after_hours, "error").when(age > warn_after_hours, "warn")
         .otherwise("pass").alias("status"))
+
+
+def refund_lag_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many calendar days after the order its first refund row is updated.
+
+    One row per lag in days: refunded orders with that lag, their share of all
+    refunded orders, and the cumulative share up to that lag. The tail says how
+    far back in creation days a daily run must reach to pick up refunds, which
+    is how many old partitions each run rewrites.
+    """
+    staged = Models(spark, source_dir).staged_orders
+    refunds = (staged.where(F.col("status") == "refunded")
+               .groupBy("order_id")
+               .agg(F.min("created_at").alias("_created"), F.min("updated_at").alias("_refunded")))
+    per_lag = (refunds.groupBy(calendar_day_diff("_refunded", "_created").alias("lag_days"))
+               .agg(F.count(F.lit(1)).cast("bigint").alias("refunded_orders")))
+    everything = Window.partitionBy()
+    upto = Window.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("refunded_orders").over(everything)
+    return per_lag.select(
+        "lag_days", "refunded_orders",
+        (F.col("refunded_orders") / total).alias("share"),
+        (F.sum("refunded_orders").over(upto) / total).alias("cumulative_share"))

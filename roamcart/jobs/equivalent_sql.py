@@ -618,6 +618,17 @@ _BEFORE_END = "stage_orders where updated_at < timestamp '2026-03-11'"
 REPLAY_OLD_WINDOW_SQL = with_models(
     "select * from latest_status").replace("from stage_orders\n  ) where rn = 1", f"from {_BEFORE_END}\n  ) where rn = 1")
 
+REFUND_LAG_DAYS_SQL = with_models("""
+, r as (
+  select order_id, min(created_at) as c, min(updated_at) as u from stage_orders
+  where status = 'refunded' group by 1
+), l as (select cast(date_diff('day', cast(c as date), cast(u as date)) as bigint) as lag_days, count(*) as refunded_orders
+  from r group by 1)
+select lag_days, refunded_orders, refunded_orders / sum(refunded_orders) over () as share,
+  sum(refunded_orders) over (order by lag_days rows between unbounded preceding and current row)
+    / sum(refunded_orders) over () as cumulative_share
+from l""").replace("\n\n, ", ",\n", 1)
+
 ORACLES = {
     "stage_orders": STAGE_ORDERS_SQL,
     "stage_users": STAGE_USERS_SQL,
@@ -670,4 +681,5 @@ ORACLES = {
     "convert_open_snapshot_rate": CONVERT_OPEN_SNAPSHOT_RATE_SQL,
     "revenue_asof_vs_current_by_month": REVENUE_ASOF_VS_CURRENT_BY_MONTH_SQL,
     "replay_old_window": REPLAY_OLD_WINDOW_SQL,
+    "refund_lag_days": REFUND_LAG_DAYS_SQL,
 }
