@@ -18,6 +18,7 @@ from roamcart.jobs.common import Models
 from roamcart.jobs.incremental import WarehouseTables, full_refresh
 from roamcart.jobs.quality import MART_CHECKS, MODEL_CHECKS, STAGING_CHECKS
 from roamcart.operators.quality import run_checks
+from roamcart.plans import models
 from roamcart.session import new_workspace
 
 
@@ -42,13 +43,15 @@ def build_all(spark: SparkSession, source_dir: str, root: str | None = None,
     tables = full_refresh(spark, source_dir, f"{root}/tables")
     m = Models(spark, source_dir)
     users = m.users
+    w = tables.written
     reports = [
         _check_layer({"stage_exchange_rates": m.rates, "stage_users": users,
-                      "stage_orders": tables.staged.read()}, STAGING_CHECKS, block_on_error),
-        _check_layer({"latest_status": tables.latest.read(), "orders_enriched": tables.enriched.read(),
-                      "orders_numbered": tables.numbered.read(), "customer_rollup": tables.rollup.read(),
+                      "stage_orders": w["stage_orders"]}, STAGING_CHECKS, block_on_error),
+        _check_layer({"latest_status": w["latest_status"], "orders_enriched": w["orders_enriched"],
+                      "orders_numbered": w["orders_numbered"], "customer_rollup": w["customer_rollup"],
                       "stage_users": users}, MODEL_CHECKS, block_on_error),
-        _check_layer({"orders": tables.orders_mart(), "customers": tables.customers_mart(),
+        _check_layer({"orders": models.orders_mart(w["orders_numbered"]),
+                      "customers": w["customers"].select(*models.CUSTOMERS_MART_COLUMNS),
                       "stage_users": users}, MART_CHECKS, block_on_error),
     ]
     reduce(DataFrame.unionByName, reports).write.mode("overwrite").parquet(f"{root}/check_results")

@@ -40,6 +40,8 @@ class WarehouseTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Frames read back by the last full refresh, keyed by model name.
+        self.written: dict[str, DataFrame] = {}
         order_layout = dict(cluster_by=("order_id", "user_id"))
         self.staged = StoredTable(spark, f"{self.root}/stage_orders", by_day("created_at"), **order_layout)
         self.latest = StoredTable(spark, f"{self.root}/latest_status", by_day("created_at"), **order_layout)
@@ -72,7 +74,9 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str, before=None) -
     enriched = t.enriched.replace(models.orders_enriched(latest, m.users, m.rates, m.countries))
     numbered = t.numbered.replace(models.orders_numbered(enriched))
     rollup = t.rollup.replace(models.customer_rollup(numbered))
-    t.customers.replace(models.customers_mart(m.users, rollup, m.countries))
+    customers = t.customers.replace(models.customers_mart(m.users, rollup, m.countries))
+    t.written = {"stage_orders": staged, "latest_status": latest, "orders_enriched": enriched,
+                 "orders_numbered": numbered, "customer_rollup": rollup, "customers": customers}
     return t
 
 

@@ -89,21 +89,20 @@ def write_table(df: DataFrame, path: str, partition_ts: str | None = None,
 
     With `partition_ts`, rows are laid out in one folder per UTC `grain` of that
     timestamp, so readers filtering on the partition column skip whole folders.
-    Rows are range-partitioned on (partition, cluster keys) and sorted the same
-    way: a large day spreads over several tasks and files instead of one, each
-    file covers a narrow key range, and Parquet min/max statistics on the
-    cluster keys stay tight for lookups by key.
+    Rows are rebalanced by partition value (adaptive execution splits a day too
+    large for one task) and sorted by (partition, cluster keys), so Parquet
+    min/max statistics on the cluster keys stay tight for lookups by key.
     """
     cluster = list(cluster_by)
     writer_df = df
     if partition_ts is not None:
         writer_df = df.withColumn(PARTITION_COLUMN, partition_value(partition_ts, grain))
         order = [PARTITION_COLUMN, *cluster]
-        writer_df = writer_df.repartitionByRange(*order).sortWithinPartitions(*order)
+        writer_df = writer_df.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(*order)
         writer_df.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
     else:
         if cluster:
-            writer_df = writer_df.repartitionByRange(*cluster).sortWithinPartitions(*cluster)
+            writer_df = writer_df.hint("rebalance", *cluster).sortWithinPartitions(*cluster)
         writer_df.write.mode("overwrite").parquet(path)
     return path
 
@@ -178,11 +177,20 @@ class StoredTable:
         return df.drop(PARTITION_COLUMN) if PARTITION_COLUMN in df.columns else df
 
     def _layout(self, df: DataFrame) -> DataFrame:
+        """Rows grouped by partition value and sorted by (partition, cluster keys).
+
+        The `rebalance` hint hash-partitions by the partition value without a
+        sampling pass; adaptive execution then splits a partition value that is
+        too large for one task (a very busy day) and merges small ones, so files
+        stay near the advisory size and no task holds a whole hot day.
+        """
         order = [*([PARTITION_COLUMN] if self.partition is not None else []), *self.cluster_by]
         if self.partition is not None:
-            df = df.withColumn(PARTITION_COLUMN, self.partition)
+            df = df.withColumn(PARTITION_COLUMN, self.partition).hint("rebalance", PARTITION_COLUMN)
+        elif self.cluster_by:
+            df = df.hint("rebalance", *self.cluster_by)
         if order:
-            df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+            df = df.sortWithinPartitions(*order)
         return df
 
     def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
