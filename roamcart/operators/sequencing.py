@@ -62,6 +62,7 @@ def sequence_per_entity(
     first_col: str = "first_qualifying_at",
     hot_threshold: int = HOT_THRESHOLD,
     max_hot_entities: int = MAX_HOT_ENTITIES,
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """Add sequence columns per `entity`, ordered by (`ts`, `tiebreak`).
 
@@ -74,21 +75,25 @@ def sequence_per_entity(
 
     `qualifies` must never be NULL; NULL entities form one entity; `ts` must
     not be NULL and (`ts`, `tiebreak`) must be unique within an entity.
+
+    `candidates` (columns `entity`, `_n`, `_lo`, `_hi`: a row count and the
+    min/max of `ts` in microseconds) may come from a cheaper input than `df`,
+    such as the raw rows `df` was derived from; `_n` only has to bound the
+    entity's rows from above. Without it the counts come from `df`.
     """
     ok = F.coalesce(qualifies, F.lit(False))
     base = df.withColumn("_ok", ok)
     okc = F.col("_ok")
 
-    stats = base.groupBy(entity).agg(
+    stats = candidates if candidates is not None else base.groupBy(entity).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(F.unix_micros(F.col(ts))).alias("_lo"),
         F.max(F.unix_micros(F.col(ts))).alias("_hi"),
-        F.min(F.when(okc, F.col(ts))).alias("_first_ok"),
     )
     hot = (stats.where(F.col("_n") > F.lit(hot_threshold))
            .orderBy(F.col("_n").desc())
            .limit(max_hot_entities)
-           .select(F.col(entity).alias("_hot_entity"), "_lo", "_first_ok",
+           .select(F.col(entity).alias("_hot_entity"), "_lo",
                    F.greatest(F.lit(1).cast("bigint"),
                               F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(hot_threshold)
                                      / F.col("_n")).cast("bigint")).alias("_width"),
@@ -99,7 +104,7 @@ def sequence_per_entity(
     out_names = [attempt_col, number_col, previous_col, first_col, *prior_flags.keys()]
 
     # Regular entities: one window over the whole entity.
-    cold = tagged.where(F.col("_is_hot").isNull()).drop("_hot_entity", "_lo", "_first_ok", "_width", "_is_hot")
+    cold = tagged.where(F.col("_is_hot").isNull()).drop("_hot_entity", "_lo", "_width", "_is_hot")
     w = Window.partitionBy(entity).orderBy(F.col(ts), F.col(tiebreak))
     cold = cold.select("*", *_running_columns(w, ts, okc, prior_flags, "_s_"))
     cold = cold.select(
@@ -122,6 +127,7 @@ def sequence_per_entity(
         F.count(F.lit(1)).alias("_b_rows"),
         F.count_if(okc).alias("_b_ok"),
         F.max(F.when(okc, F.col(ts))).alias("_b_last_ok"),
+        F.min(F.when(okc, F.col(ts))).alias("_b_first_ok"),
         *[F.count_if(F.col(flag)).alias(f"_b_{o}") for o, flag in prior_flags.items()],
     )
     wb = Window.partitionBy(entity).orderBy("_bucket").rowsBetween(_UNBOUNDED, -1)
@@ -130,6 +136,7 @@ def sequence_per_entity(
         F.coalesce(F.sum("_b_rows").over(wb), F.lit(0)).cast("bigint").alias("_o_rows"),
         F.coalesce(F.sum("_b_ok").over(wb), F.lit(0)).cast("bigint").alias("_o_ok"),
         F.max("_b_last_ok").over(wb).alias("_o_last_ok"),
+        F.min("_b_first_ok").over(Window.partitionBy(entity)).alias("_first_ok"),
         *[F.coalesce(F.sum(f"_b_{o}").over(wb), F.lit(0)).cast("bigint").alias(f"_o_{o}")
           for o in prior_flags],
     )

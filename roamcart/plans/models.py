@@ -180,9 +180,23 @@ def _continue_from(seq: DataFrame, offsets: DataFrame) -> DataFrame:
     )
 
 
+def order_count_bounds(staged: DataFrame) -> DataFrame:
+    """Per user: status rows (an upper bound on orders) and min/max creation time.
+
+    One partial aggregate of two staged columns; it picks very active customers
+    for bucketed sequencing without recomputing the enriched orders.
+    """
+    return staged.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(F.unix_micros("created_at")).alias("_lo"),
+        F.max(F.unix_micros("created_at")).alias("_hi"),
+    )
+
+
 def orders_numbered(enriched: DataFrame, hot_threshold: int = HOT_THRESHOLD,
                     max_hot_entities: int = MAX_HOT_ENTITIES,
-                    offsets: DataFrame | None = None) -> DataFrame:
+                    offsets: DataFrame | None = None,
+                    candidates: DataFrame | None = None) -> DataFrame:
     """Sequence every customer's orders and purchases.
 
     Orders are ordered by creation time, then `order_id` text; NULL user ids
@@ -192,6 +206,8 @@ def orders_numbered(enriched: DataFrame, hot_threshold: int = HOT_THRESHOLD,
     With `offsets` (see `prefix_offsets`), the orders given are the tail of each
     user's history and numbering continues after the prefix those offsets
     summarise, so an incremental run renumbers only what follows a change.
+    `candidates` (see `order_count_bounds`) picks very active customers from a
+    cheaper input than `enriched`.
     """
     base = enriched.select(*[c for c in ENRICHED_COLUMNS if c != "usd_rate"])
     seq = sequence_per_entity(
@@ -204,7 +220,7 @@ def orders_numbered(enriched: DataFrame, hot_threshold: int = HOT_THRESHOLD,
         },
         attempt_col="customer_attempt_number", number_col="customer_purchase_number",
         previous_col="previous_purchase_at", first_col="customer_first_purchase_at",
-        hot_threshold=hot_threshold, max_hot_entities=max_hot_entities,
+        hot_threshold=hot_threshold, max_hot_entities=max_hot_entities, candidates=candidates,
     )
     if offsets is not None:
         seq = _continue_from(seq, offsets)

@@ -117,3 +117,17 @@ def test_hot_customer_path_matches_single_window(spark):
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
     assert split.count() == 64
     assert split.where(F.col("order_id") == "h059").collect()[0]["customer_attempt_number"] == 60
+
+
+def test_hot_path_with_candidates_from_staged_rows(spark):
+    rows = [(f"h{i:03d}", "42", f"2025-02-{1 + i // 4:02d} {i % 24:02d}:00:00",
+             f"2025-02-{1 + i // 4:02d} {i % 24:02d}:10:00", 10, "USD",
+             "failed" if i % 5 == 2 else "completed") for i in range(40)]
+    rows += [("h000", "42", "2025-02-01 00:00:00", "2025-02-20 00:00:00", 10, "USD", "refunded")]
+    log = status_rows(spark, rows)
+    staged = staging.stage_orders(log)
+    _, enriched = _models(spark, log, users(spark, [(42, "2024-12-01 00:00:00")]))
+    plain = models.orders_numbered(enriched)
+    split = models.orders_numbered(enriched, hot_threshold=6, max_hot_entities=2,
+                                   candidates=models.order_count_bounds(staged))
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
