@@ -629,6 +629,42 @@ select lag_days, refunded_orders, refunded_orders / sum(refunded_orders) over ()
     / sum(refunded_orders) over () as cumulative_share
 from l""").replace("\n\n, ", ",\n", 1)
 
+
+
+def _latest_cte(name: str, condition: str) -> str:
+    """A CTE `name`: the latest-status rows over staged rows matching `condition`."""
+    return f"""
+{name} as (
+  select {_LATEST_COLS} from (
+    select *, row_number() over (partition by order_id order by {_LATEST_ORDER}) as rn
+    from stage_orders where {condition}
+  ) where rn = 1
+)"""
+
+
+_WINDOW = "updated_at >= timestamp '2026-03-10' and updated_at < timestamp '2026-03-11'"
+
+HISTORY_OF_CHANGED_USERS_SQL = with_models("""
+select * from orders_enriched e where exists (
+  select 1 from latest_status l
+  where l.updated_at >= timestamp '2026-03-10' and l.user_id is not distinct from e.user_id)
+""").replace("from stage_orders\n  ) where rn = 1",
+             "from stage_orders where updated_at < timestamp '2026-03-11'\n  ) where rn = 1")
+
+MERGE_APPEND_NEW_COLUMNS_SQL = with_models(f"""
+, {_latest_cte("target_rows", "updated_at < timestamp '2026-03-10'")},
+{_latest_cte("batch_rows", _WINDOW)},
+counts as (
+  select order_id, count(*) as window_status_rows
+  from (select distinct * from stage_orders where {_WINDOW}) group by 1
+)
+select t.*, cast(null as bigint) as window_status_rows from target_rows t
+where not exists (select 1 from batch_rows b where b.order_id = t.order_id and b.updated_at >= t.updated_at)
+union all
+select b.*, c.window_status_rows from batch_rows b left join counts c on b.order_id = c.order_id
+where not exists (select 1 from target_rows t where t.order_id = b.order_id and t.updated_at > b.updated_at)
+""").replace("\n\n, ", ",\n", 1)
+
 ORACLES = {
     "stage_orders": STAGE_ORDERS_SQL,
     "stage_users": STAGE_USERS_SQL,
@@ -682,4 +718,6 @@ ORACLES = {
     "revenue_asof_vs_current_by_month": REVENUE_ASOF_VS_CURRENT_BY_MONTH_SQL,
     "replay_old_window": REPLAY_OLD_WINDOW_SQL,
     "refund_lag_days": REFUND_LAG_DAYS_SQL,
+    "history_of_changed_users": HISTORY_OF_CHANGED_USERS_SQL,
+    "merge_append_new_columns": MERGE_APPEND_NEW_COLUMNS_SQL,
 }
