@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roamcart.jobs.common import Models
 from roamcart.operators.quality import Check, run_checks
+from roamcart.plans import models
+from roamcart.session import checkpoint_root
 from roamcart.sources import raw
 
 STATUSES = ("completed", "refunded", "failed")
@@ -102,18 +104,31 @@ def quality_checks_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_checks(tables, STAGING_CHECKS)
 
 
-def model_tables(m: Models) -> dict[str, DataFrame]:
-    return {"latest_status": m.latest, "orders_enriched": m.enriched,
-            "orders_numbered": m.numbered, "customer_rollup": m.rollup, "stage_users": m.users}
+def _checked_models(m: Models) -> dict[str, DataFrame]:
+    """The intermediate models, each computed once and checkpointed for the checks.
+
+    Every check reads a different projection of a model, so without the
+    checkpoints each check would recompute the model's whole lineage. The
+    checkpoints go to the shared checkpoint folder and survive a lost executor.
+    """
+    checkpoint_root(m.spark)
+    latest = m.latest.checkpoint(eager=True)
+    enriched = models.orders_enriched(latest, m.users, m.rates, m.countries).checkpoint(eager=True)
+    numbered = models.orders_numbered(
+        enriched, candidates=models.order_count_bounds(m.staged_orders)).checkpoint(eager=True)
+    return {"latest_status": latest, "orders_enriched": enriched, "orders_numbered": numbered,
+            "customer_rollup": models.customer_rollup(numbered), "stage_users": m.users}
 
 
 def quality_checks_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared checks on the intermediate order and customer tables."""
-    return run_checks(model_tables(Models(spark, source_dir)), MODEL_CHECKS)
+    return run_checks(_checked_models(Models(spark, source_dir)), MODEL_CHECKS)
 
 
 def quality_checks_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared checks on the orders and customers marts."""
     m = Models(spark, source_dir)
-    return run_checks({"orders": m.orders, "customers": m.customers, "stage_users": m.users},
-                      MART_CHECKS)
+    checked = _checked_models(m)
+    customers = models.customers_mart(m.users, checked["customer_rollup"], m.countries)
+    return run_checks({"orders": models.orders_mart(checked["orders_numbered"]),
+                       "customers": customers, "stage_users": m.users}, MART_CHECKS)
