@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamcart.jobs.common import Models
+from roamcart.operators.aggregates import changed_keys
 from roamcart.operators.joins import history_of_changed_keys
 from roamcart.plans import models
 from roamcart.plans.models import LATEST_ORDER
@@ -188,7 +189,7 @@ def merge_append_new_columns(spark: SparkSession, source_dir: str, start=DEFAULT
 def changed_users(m: Models, start, end) -> DataFrame:
     """Users with a latest-status row (as of `end`) updated in `[start, end)`; NULL is one value."""
     latest = models.latest_status(staged_updated_between(m.staged_orders, None, end))
-    return staged_updated_between(latest, start, end).select("user_id").distinct()
+    return changed_keys(latest, "user_id", "updated_at", start, end)
 
 
 def changed_users_in_window(spark: SparkSession, source_dir: str, start=DEFAULT_WINDOW_START,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roamcart.functions.numeric import ratio
 from roamcart.functions.time import calendar_day_diff, month_start
 from roamcart.jobs.common import Models
+from roamcart.operators.aggregates import share_of_total
 
 
 def _count_percent(part: str | Column, whole: str | Column, places: int | None = 1) -> Column:
@@ -112,11 +113,8 @@ def _purchase_frequency(customers: DataFrame) -> DataFrame:
                .groupBy(purchase_bucket("total_purchases").alias("purchase_bucket"))
                .agg(F.count(F.lit(1)).cast("bigint").alias("customers"),
                     F.min("total_purchases").cast("bigint").alias("sort_key")))
-    everything = Window.partitionBy()
-    return grouped.select(
-        "purchase_bucket", "customers",
-        _count_percent(F.col("customers"), F.sum("customers").over(everything)).alias("pct_of_total"),
-        "sort_key")
+    return share_of_total(grouped, "customers", "pct_of_total", places=1).select(
+        "purchase_bucket", "customers", "pct_of_total", "sort_key")
 
 
 def report_purchase_frequency(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamcart.functions.time import calendar_day_diff, month_start
+from roamcart.operators.aggregates import repeat_flags
 from roamcart.operators.dedup import latest_by_version
 from roamcart.operators.joins import (
     convert_current_rate,
@@ -285,15 +286,15 @@ def customers_mart(users: DataFrame, rollup: DataFrame, countries: DataFrame) ->
         rollup.drop("last_order_updated_at"), "user_id",
         zero_columns=ROLLUP_COUNT_COLUMNS + ROLLUP_SUM_COLUMNS)
     named = lookup_country_names(spine, countries, {"ip_country": "ip_country_name"})
-    days2 = F.col("days_to_second_purchase")
+    is_repeat, within_90d, within_365d = repeat_flags(named)
     return named.select(
         "user_id", "platform", "acquisition_channel", "ip_country", "ip_country_name", "signup_at",
         *ROLLUP_COUNT_COLUMNS, *ROLLUP_SUM_COLUMNS,
         "first_order_at", "last_order_at", "first_purchase_at", "last_purchase_at",
         calendar_day_diff("last_order_at", "first_order_at").alias("customer_lifetime_days"),
-        (F.col("total_purchases") > 1).alias("is_repeat_purchaser"),
+        is_repeat,
         month_start("first_purchase_at").alias("acquisition_cohort_month"),
         "days_to_second_purchase",
-        F.coalesce(days2 <= 90, F.lit(False)).alias("has_repeat_within_90d"),
-        F.coalesce(days2 <= 365, F.lit(False)).alias("has_repeat_within_365d"),
+        within_90d,
+        within_365d,
     )

@@ -17,11 +17,11 @@ from roamcart.functions.text import (
     utrim,
 )
 from roamcart.functions.time import (
-    instant_literal,
     parse_utc_timestamp,
     text_date_ceiling,
     text_date_floor,
 )
+from roamcart.operators.aggregates import batch_window_filter
 
 STAGED_ORDER_COLUMNS = [
     "order_status_key", "order_id", "user_id", "currency", "card_country", "destination_country",
@@ -81,12 +81,7 @@ def raw_rows_updated_between(raw: DataFrame, start=None, end=None) -> DataFrame:
 
 def staged_updated_between(staged: DataFrame, start=None, end=None) -> DataFrame:
     """Staged rows with `start <= updated_at < end` (half-open; either bound optional)."""
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col("updated_at") >= instant_literal(start))
-    if end is not None:
-        cond = cond & (F.col("updated_at") < instant_literal(end))
-    return staged.where(cond)
+    return batch_window_filter(staged, "updated_at", start, end)
 
 
 def stage_orders_between(raw: DataFrame, start=None, end=None) -> DataFrame:
