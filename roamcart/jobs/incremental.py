@@ -51,9 +51,11 @@ class WarehouseTables:
         self.numbered = StoredTable(spark, f"{self.root}/orders_numbered", by_day("order_created_at"),
                                     **order_layout)
         self.rollup = StoredTable(spark, f"{self.root}/customer_rollup",
-                                  by_key_bucket("user_id", ROLLUP_BUCKETS), cluster_by=("user_id",))
+                                  by_key_bucket("user_id", ROLLUP_BUCKETS), cluster_by=("user_id",),
+                                  partition_fixed_per_key=True)
+        # A user's signup time comes from the registered-users table, one row per id.
         self.customers = StoredTable(spark, f"{self.root}/customers", by_day("signup_at"),
-                                     cluster_by=("user_id",))
+                                     cluster_by=("user_id",), partition_fixed_per_key=True)
 
     def orders_mart(self) -> DataFrame:
         return publish_view(models.orders_mart(self.numbered.read()), "orders")

@@ -73,8 +73,8 @@ def read_countries(spark: SparkSession, source_dir: str) -> DataFrame:
 def seed_csv_load(spark: SparkSession, path: str, schema: str = COUNTRIES_SCHEMA) -> DataFrame:
     """Load a lookup CSV: header row, CRLF or LF line ends, quoted commas, UTF-8.
 
-    No text is treated as NULL, so the country code `NA` stays a code; an
-    empty field is the only missing value.
+    Only an empty field is read as NULL (Spark's default), so the country code
+    `NA` stays a code. Malformed rows fail the load.
     """
     return (
         spark.read.schema(schema)
@@ -84,7 +84,5 @@ def seed_csv_load(spark: SparkSession, path: str, schema: str = COUNTRIES_SCHEMA
         .option("escape", '"')
         .option("multiLine", False)
         .option("mode", "FAILFAST")
-        .option("nullValue", None)
-        .option("emptyValue", None)
         .csv(path)
     )

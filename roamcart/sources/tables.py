@@ -160,11 +160,14 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, partition: Column | None = None,
-                 cluster_by: tuple[str, ...] = ()):
+                 cluster_by: tuple[str, ...] = (), partition_fixed_per_key: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition = partition
         self.cluster_by = tuple(cluster_by)
+        # True when a key's partition value can never change (a hash of the key,
+        # a signup day): upserts then skip looking up where the keys are stored.
+        self.partition_fixed_per_key = partition_fixed_per_key
 
     def exists(self) -> bool:
         return path_exists(self.spark, f"{self.root}/_SUCCESS")
@@ -231,10 +234,13 @@ class StoredTable:
         incoming = {r[0] for r in batch.select(self.partition.alias("_p")).distinct().collect()}
         if not incoming:
             return self.read(merge_schema)
-        keys = batch.select(F.col(key).alias("_k")).distinct()
-        current = {r[0] for r in stored.select(key, PARTITION_COLUMN)
-                   .join(keys, F.col(key).eqNullSafe(F.col("_k")), "left_semi")
-                   .select(PARTITION_COLUMN).distinct().collect()}
+        if self.partition_fixed_per_key:
+            current = set()
+        else:
+            keys = batch.select(F.col(key).alias("_k")).distinct()
+            current = {r[0] for r in stored.select(key, PARTITION_COLUMN)
+                       .join(keys, F.col(key).eqNullSafe(F.col("_k")), "left_semi")
+                       .select(PARTITION_COLUMN).distinct().collect()}
         touched = sorted(incoming | current)
         target = stored.where(F.col(PARTITION_COLUMN).isin(touched)).drop(PARTITION_COLUMN)
         merged = merge_upsert(target, batch, key, version=version, allow_new_columns=allow_new_columns)
