@@ -81,3 +81,15 @@ class Models:
     @cached_property
     def customers(self) -> DataFrame:
         return models.customers_mart(self.users, self.rollup, self.countries)
+
+
+def orders_mart_of(spark: SparkSession, source_dir: str, orders: DataFrame | None = None,
+                   m: Models | None = None) -> DataFrame:
+    """The orders mart to report on: `orders` if given (a stored mart), else built lazily."""
+    return orders if orders is not None else (m or Models(spark, source_dir)).orders
+
+
+def customers_mart_of(spark: SparkSession, source_dir: str, customers: DataFrame | None = None,
+                      m: Models | None = None) -> DataFrame:
+    """The customers mart to report on: `customers` if given (a stored mart), else built lazily."""
+    return customers if customers is not None else (m or Models(spark, source_dir)).customers

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roamcart.functions.numeric import ratio
 from roamcart.functions.time import calendar_day_diff, month_start
-from roamcart.jobs.common import Models
+from roamcart.jobs.common import Models, customers_mart_of, orders_mart_of
 from roamcart.operators.aggregates import share_of_total
 
 
@@ -37,9 +37,10 @@ def _money(c: Column) -> Column:
 
 # --------------------------------------------------------------------------- reports
 
-def report_revenue_split(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_revenue_split(spark: SparkSession, source_dir: str,
+                         orders: DataFrame | None = None) -> DataFrame:
     """One row: first versus repeat purchases, and new versus returning-customer revenue."""
-    orders = Models(spark, source_dir).orders
+    orders = orders_mart_of(spark, source_dir, orders)
     agg = orders.agg(
         F.count_if(F.col("is_first_purchase")).cast("bigint").alias("first_purchases"),
         F.count_if(~F.col("is_first_purchase")).cast("bigint").alias("repeat_purchases"),
@@ -72,19 +73,21 @@ def _channel_breakdown(orders: DataFrame) -> DataFrame:
     )
 
 
-def report_channel_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_channel_breakdown(spark: SparkSession, source_dir: str,
+                             orders: DataFrame | None = None) -> DataFrame:
     """Per acquisition channel: customers, first and repeat purchases, repeat %, revenue."""
-    return _channel_breakdown(Models(spark, source_dir).orders).orderBy(
+    return _channel_breakdown(orders_mart_of(spark, source_dir, orders)).orderBy(
         F.col("total_revenue_usd").desc_nulls_last(), "channel")
 
 
-def report_channel_vs_overall(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_channel_vs_overall(spark: SparkSession, source_dir: str,
+                              orders: DataFrame | None = None) -> DataFrame:
     """Each channel's repeat % against the pooled repeat % over all channels.
 
     The pooled figure is a sum over the already aggregated channel rows (one
     row per channel), so the unpartitioned window stays small.
     """
-    rows = _channel_breakdown(Models(spark, source_dir).orders)
+    rows = _channel_breakdown(orders_mart_of(spark, source_dir, orders))
     everything = Window.partitionBy()
     pooled = F.try_divide(F.sum("repeat_purchases").over(everything).cast("double") * 100.0,
                           (F.sum("first_purchases").over(everything)
@@ -101,9 +104,10 @@ def purchase_bucket(total_purchases: str | Column) -> Column:
             .when(n.between(4, 5), "4-5").when(n.between(6, 10), "6-10").when(n >= 11, "11+"))
 
 
-def purchase_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+def purchase_buckets(spark: SparkSession, source_dir: str,
+                     customers: DataFrame | None = None) -> DataFrame:
     """Every buying customer labelled with a purchase-frequency bucket."""
-    customers = Models(spark, source_dir).customers
+    customers = customers_mart_of(spark, source_dir, customers)
     return customers.where(F.col("total_purchases") >= 1).select(
         "user_id", "total_purchases", purchase_bucket("total_purchases").alias("purchase_bucket"))
 
@@ -117,14 +121,16 @@ def _purchase_frequency(customers: DataFrame) -> DataFrame:
         "purchase_bucket", "customers", "pct_of_total", "sort_key")
 
 
-def report_purchase_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_purchase_frequency(spark: SparkSession, source_dir: str,
+                              customers: DataFrame | None = None) -> DataFrame:
     """Buyers per purchase-count bucket with the share of all buyers, in bucket order."""
-    return _purchase_frequency(Models(spark, source_dir).customers).orderBy("sort_key")
+    return _purchase_frequency(customers_mart_of(spark, source_dir, customers)).orderBy("sort_key")
 
 
-def report_buyer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_buyer_segments(spark: SparkSession, source_dir: str,
+                          customers: DataFrame | None = None) -> DataFrame:
     """Share of buyers who buy more than once, and buyers with six or more purchases."""
-    rows = _purchase_frequency(Models(spark, source_dir).customers)
+    rows = _purchase_frequency(customers_mart_of(spark, source_dir, customers))
     agg = rows.agg(
         F.coalesce(F.sum("customers"), F.lit(0)).cast("bigint").alias("buyers"),
         F.coalesce(F.sum(F.when(F.col("sort_key") > 1, F.col("customers"))), F.lit(0))
@@ -141,14 +147,16 @@ def _second_purchase_days(customers: DataFrame) -> DataFrame:
             .select(F.col("days_to_second_purchase").cast("bigint").alias("days")))
 
 
-def report_second_purchase_days(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_second_purchase_days(spark: SparkSession, source_dir: str,
+                                customers: DataFrame | None = None) -> DataFrame:
     """One row per repeat buyer: days from first to second purchase."""
-    return _second_purchase_days(Models(spark, source_dir).customers)
+    return _second_purchase_days(customers_mart_of(spark, source_dir, customers))
 
 
-def report_second_purchase_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_second_purchase_summary(spark: SparkSession, source_dir: str,
+                                   customers: DataFrame | None = None) -> DataFrame:
     """Repeat buyers: count, mean and approximate median days to purchase 2, shares within 90/365 days."""
-    repeaters = Models(spark, source_dir).customers.where(F.col("is_repeat_purchaser"))
+    repeaters = customers_mart_of(spark, source_dir, customers).where(F.col("is_repeat_purchaser"))
     agg = repeaters.agg(
         F.count(F.lit(1)).cast("bigint").alias("repeat_customers"),
         F.avg("days_to_second_purchase").alias("_avg"),
@@ -166,9 +174,10 @@ def report_second_purchase_summary(spark: SparkSession, source_dir: str) -> Data
     )
 
 
-def report_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_purchase_gaps(spark: SparkSession, source_dir: str,
+                         orders: DataFrame | None = None) -> DataFrame:
     """Purchase numbers 2 to 8: orders, mean and approximate median days since the previous purchase."""
-    orders = Models(spark, source_dir).orders
+    orders = orders_mart_of(spark, source_dir, orders)
     rows = orders.where(F.col("customer_purchase_number").between(2, 8)
                         & F.col("days_since_previous_purchase").isNotNull())
     return (rows.groupBy(F.col("customer_purchase_number").cast("bigint").alias("purchase_num"))
@@ -180,7 +189,7 @@ def report_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_second_purchase_histogram(spark: SparkSession, source_dir: str,
-                                     width: int = 7) -> DataFrame:
+                                     width: int = 7, customers: DataFrame | None = None) -> DataFrame:
     """Days to second purchase in `width`-day bins from 0, with the exact interpolated median.
 
     Works from the distinct day values with their counts (bounded by the span of
@@ -188,7 +197,7 @@ def report_second_purchase_histogram(spark: SparkSession, source_dir: str,
     the capped bin of each value are window aggregates over that small frame.
     The last bin also holds its right edge.
     """
-    values = _second_purchase_days(Models(spark, source_dir).customers)
+    values = _second_purchase_days(customers_mart_of(spark, source_dir, customers))
     dist = values.groupBy("days").agg(F.count(F.lit(1)).alias("n"))
     everything = Window.partitionBy()
     upto = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -223,9 +232,10 @@ def report_second_purchase_histogram(spark: SparkSession, source_dir: str,
 
 # --------------------------------------------------------------------------- trends
 
-def cohort_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+def cohort_retention_matrix(spark: SparkSession, source_dir: str,
+                            orders: DataFrame | None = None) -> DataFrame:
     """How many customers of each first-purchase cohort purchase again in each later month."""
-    orders = Models(spark, source_dir).orders
+    orders = orders_mart_of(spark, source_dir, orders)
     purchases = (orders.where(F.col("customer_purchase_number").isNotNull() & F.col("user_id").isNotNull())
                  .select("user_id",
                          month_start("customer_first_purchase_at").alias("cohort_month"),
@@ -243,9 +253,10 @@ def cohort_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
                     ratio("active_customers", "cohort_customers").alias("retention")))
 
 
-def new_vs_repeat_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def new_vs_repeat_revenue_by_month(spark: SparkSession, source_dir: str,
+                                   orders: DataFrame | None = None) -> DataFrame:
     """Monthly first versus repeat purchases and new versus returning-customer revenue."""
-    orders = Models(spark, source_dir).orders
+    orders = orders_mart_of(spark, source_dir, orders)
     zero = F.lit(0).cast("decimal(38,9)")
     agg = orders.groupBy(month_start("order_created_at").alias("order_month")).agg(
         F.count_if(F.col("is_first_purchase")).cast("bigint").alias("first_purchases"),
@@ -262,13 +273,14 @@ def new_vs_repeat_revenue_by_month(spark: SparkSession, source_dir: str) -> Data
                       .alias("repeat_revenue_share"))
 
 
-def repurchase_gap_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+def repurchase_gap_by_channel(spark: SparkSession, source_dir: str,
+                              orders: DataFrame | None = None) -> DataFrame:
     """Mean and exact lower-median days between consecutive purchases per acquisition channel.
 
     The exact median keeps a count per distinct day value, not every row, so a
     large channel costs memory in proportion to its distinct gaps only.
     """
-    orders = Models(spark, source_dir).orders
+    orders = orders_mart_of(spark, source_dir, orders)
     rows = orders.where(F.col("days_since_previous_purchase").isNotNull())
     return (rows.groupBy(F.col("user_signup_acquisition_channel").alias("channel"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("gaps"),
@@ -277,9 +289,10 @@ def repurchase_gap_by_channel(spark: SparkSession, source_dir: str) -> DataFrame
                  .cast("bigint").alias("median_days")))
 
 
-def approx_median_gap_by_destination(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_median_gap_by_destination(spark: SparkSession, source_dir: str,
+                                     orders: DataFrame | None = None) -> DataFrame:
     """Approximate median days between purchases per destination (a mergeable sketch)."""
-    orders = Models(spark, source_dir).orders
+    orders = orders_mart_of(spark, source_dir, orders)
     rows = orders.where(F.col("days_since_previous_purchase").isNotNull())
     return (rows.groupBy("order_destination_country")
             .agg(F.count(F.lit(1)).cast("bigint").alias("gaps"),
@@ -287,20 +300,22 @@ def approx_median_gap_by_destination(spark: SparkSession, source_dir: str) -> Da
                  .cast("bigint").alias("median_days")))
 
 
-def approx_unique_customers_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_unique_customers_by_day(spark: SparkSession, source_dir: str,
+                                   orders: DataFrame | None = None) -> DataFrame:
     """Exact orders and approximate distinct buyers per UTC day (HyperLogLog++, 1% error)."""
-    orders = Models(spark, source_dir).orders
+    orders = orders_mart_of(spark, source_dir, orders)
     return (orders.groupBy(F.to_date("order_created_at").alias("order_day"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
                  F.approx_count_distinct("user_id", 0.01).cast("bigint").alias("approx_customers")))
 
 
-def repeat_rate_by_first_package(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeat_rate_by_first_package(spark: SparkSession, source_dir: str,
+                                 orders: DataFrame | None = None, customers: DataFrame | None = None) -> DataFrame:
     """Repeat share per package label of the customer's first purchase."""
     m = Models(spark, source_dir)
-    first = (m.orders.where(F.col("is_first_purchase"))
+    first = (orders_mart_of(spark, source_dir, orders, m).where(F.col("is_first_purchase"))
              .select("user_id", F.col("order_esim_package").alias("first_package")))
-    customers = m.customers.select("user_id", "is_repeat_purchaser", "total_purchases")
+    customers = customers_mart_of(spark, source_dir, customers, m).select("user_id", "is_repeat_purchaser", "total_purchases")
     joined = first.join(customers, "user_id", "inner")
     return (joined.groupBy("first_package")
             .agg(F.count(F.lit(1)).cast("bigint").alias("customers"),
@@ -311,13 +326,14 @@ def repeat_rate_by_first_package(spark: SparkSession, source_dir: str) -> DataFr
                     "avg_total_purchases"))
 
 
-def destination_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def destination_revenue_by_month(spark: SparkSession, source_dir: str,
+                                 orders: DataFrame | None = None) -> DataFrame:
     """Destinations ranked by completed USD revenue within each month.
 
     The ranking window is partitioned by month over already aggregated rows
     (one per destination and month), so no partition grows with the orders.
     """
-    orders = Models(spark, source_dir).orders
+    orders = orders_mart_of(spark, source_dir, orders)
     agg = (orders.where(F.col("order_is_completed"))
            .groupBy(month_start("order_created_at").alias("order_month"),
                     "order_destination_country", "order_destination_country_name")
@@ -327,9 +343,10 @@ def destination_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFr
     return agg.withColumn("revenue_rank", F.rank().over(w).cast("bigint"))
 
 
-def signup_to_first_purchase_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+def signup_to_first_purchase_by_channel(spark: SparkSession, source_dir: str,
+                                        customers: DataFrame | None = None) -> DataFrame:
     """Days from signup to first purchase per acquisition channel, and the share within a week."""
-    customers = Models(spark, source_dir).customers
+    customers = customers_mart_of(spark, source_dir, customers)
     rows = (customers.where(F.col("first_purchase_at").isNotNull())
             .select("acquisition_channel",
                     calendar_day_diff("first_purchase_at", "signup_at").alias("_days")))
