@@ -665,6 +665,16 @@ select b.*, c.window_status_rows from batch_rows b left join counts c on b.order
 where not exists (select 1 from target_rows t where t.order_id = b.order_id and t.updated_at > b.updated_at)
 """).replace("\n\n, ", ",\n", 1)
 
+REPEAT_RATE_BY_FIRST_DESTINATION_SQL = with_models(f"""
+select o.order_destination_country as first_destination,
+  o.order_destination_country_name as first_destination_name, count(*) as customers,
+  count(*) filter (where c.is_repeat_purchaser) as repeat_purchasers,
+  {_ratio("count(*) filter (where c.is_repeat_purchaser)", "count(*)")} as repeat_share,
+  count(*) filter (where c.has_repeat_within_90d) as repeat_within_90d,
+  {_ratio("count(*) filter (where c.has_repeat_within_90d)", "count(*)")} as repeat_rate_90d,
+  avg(c.total_purchases) as avg_total_purchases
+from orders o join customers c on o.user_id = c.user_id where o.is_first_purchase group by 1, 2""")
+
 ORACLES = {
     "stage_orders": STAGE_ORDERS_SQL,
     "stage_users": STAGE_USERS_SQL,
@@ -720,4 +730,5 @@ ORACLES = {
     "refund_lag_days": REFUND_LAG_DAYS_SQL,
     "history_of_changed_users": HISTORY_OF_CHANGED_USERS_SQL,
     "merge_append_new_columns": MERGE_APPEND_NEW_COLUMNS_SQL,
+    "repeat_rate_by_first_destination": REPEAT_RATE_BY_FIRST_DESTINATION_SQL,
 }

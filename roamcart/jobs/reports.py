@@ -357,3 +357,33 @@ def signup_to_first_purchase_by_channel(spark: SparkSession, source_dir: str,
             .select("acquisition_channel", "buyers", "avg_days_to_first_purchase",
                     "first_purchase_within_7d",
                     ratio("first_purchase_within_7d", "buyers").alias("share_within_7d")))
+
+
+def repeat_rate_by_first_destination(spark: SparkSession, source_dir: str,
+                                     orders: DataFrame | None = None,
+                                     customers: DataFrame | None = None) -> DataFrame:
+    """Repeat behaviour per travel destination of the customer's first purchase.
+
+    One row per (first destination code, name), NULL being a group: customers
+    with a customers-mart row, how many buy again, how many within 90 days, the
+    two shares, and their mean purchases. It shows which first trips bring
+    travellers back.
+    """
+    m = Models(spark, source_dir)
+    first = (orders_mart_of(spark, source_dir, orders, m).where(F.col("is_first_purchase"))
+             .select("user_id",
+                     F.col("order_destination_country").alias("first_destination"),
+                     F.col("order_destination_country_name").alias("first_destination_name")))
+    buyers = customers_mart_of(spark, source_dir, customers, m).select(
+        "user_id", "is_repeat_purchaser", "has_repeat_within_90d", "total_purchases")
+    return (first.join(buyers, "user_id", "inner")
+            .groupBy("first_destination", "first_destination_name")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("customers"),
+                 F.count_if(F.col("is_repeat_purchaser")).cast("bigint").alias("repeat_purchasers"),
+                 F.count_if(F.col("has_repeat_within_90d")).cast("bigint").alias("repeat_within_90d"),
+                 F.avg("total_purchases").alias("avg_total_purchases"))
+            .select("first_destination", "first_destination_name", "customers", "repeat_purchasers",
+                    ratio("repeat_purchasers", "customers").alias("repeat_share"),
+                    "repeat_within_90d",
+                    ratio("repeat_within_90d", "customers").alias("repeat_rate_90d"),
+                    "avg_total_purchases"))
