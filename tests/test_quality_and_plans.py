@@ -41,3 +41,35 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     m = Models(spark, f"{data_dir}/sf0.001", before=dt.datetime(2025, 1, 1))
     text = m.staged_orders.select("order_id")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(updated_at), LessThan(updated_at,2025-01-02)]" in text
+
+
+def test_latest_status_reduces_before_the_shuffle(spark, data_dir):
+    text = Models(spark, f"{data_dir}/sf0.001").latest._jdf.queryExecution().executedPlan().toString()
+    exchange = text.index("Exchange hashpartitioning(order_id")
+    assert "partial_max" in text[exchange:], "map-side partial aggregate must sit below the shuffle"
+
+
+def test_upsert_rewrites_only_touched_partitions(spark):
+    import os
+    import tempfile
+
+    from roamcart.sources.tables import PARTITION_COLUMN, StoredTable, by_day
+
+    root = tempfile.mkdtemp(prefix="roamcart-touch-") + "/t"
+    table = StoredTable(spark, root, by_day("ts"), cluster_by=("k",))
+    d = dt.datetime
+    table.replace(spark.createDataFrame([(f"k{i}", d(2025, 1, 1 + i), i) for i in range(5)],
+                                        "k string, ts timestamp, v int"))
+
+    def files(day):
+        folder = f"{root}/{PARTITION_COLUMN}={day}"
+        return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+
+    before = {day: files(day) for day in ("2025-01-01", "2025-01-03", "2025-01-05")}
+    table.upsert(spark.createDataFrame([("k2", d(2025, 1, 3), 20), ("new", d(2025, 1, 3), 7)],
+                                       "k string, ts timestamp, v int"), "k")
+    assert files("2025-01-01") == before["2025-01-01"]
+    assert files("2025-01-05") == before["2025-01-05"]
+    assert files("2025-01-03") != before["2025-01-03"]
+    assert sorted((r.k, r.v) for r in table.read().collect()) == [
+        ("k0", 0), ("k1", 1), ("k2", 20), ("k3", 3), ("k4", 4), ("new", 7)]
