@@ -9,21 +9,11 @@ from pyspark.sql import functions as F
 
 from roamcart.functions.numeric import convert_to_usd
 
-# Dimension tables broadcast only up to this many rows; beyond it the planner
-# (and adaptive execution) chooses a shuffle join instead.
+# A rate history is broadcast only up to this many versions; a longer one is
+# joined by (currency, month) instead.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking that `df` has at most `max_rows` rows.
-
-    The check reads at most `max_rows + 1` rows. Above the limit the frame is
-    returned unhinted and joins fall back to a shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def join_user_attributes(orders: DataFrame, users: DataFrame, key: str = "user_id") -> DataFrame:
     """Left join users onto orders; orders of unknown users keep NULL user columns.
 
@@ -91,6 +81,7 @@ def convert_asof_rate(df: DataFrame, history: DataFrame, amount: str, currency:
     """
     h = history.select(F.col("currency").alias("_h_currency"), F.col("usd_rate").alias("_h_rate"),
                        F.col("valid_from").alias("_h_from"), F.col("valid_to").alias("_h_to"))
+    # The size check reads at most max_broadcast_rows + 1 rows.
     n = h.limit(max_broadcast_rows + 1).count()
     in_range = (F.col("_h_from") <= F.col(ts)) & (F.col("_h_to").isNull() | (F.col(ts) < F.col("_h_to")))
     if n <= max_broadcast_rows:

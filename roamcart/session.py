@@ -53,6 +53,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if root:
+        try:
+            if not spark.sparkContext.getCheckpointDir():
+                # Set as a runtime conf only: register it so DataFrame.checkpoint() works.
+                spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            pass
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
