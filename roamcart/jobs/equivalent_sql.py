@@ -675,7 +675,7 @@ select o.order_destination_country as first_destination,
   avg(c.total_purchases) as avg_total_purchases
 from orders o join customers c on o.user_id = c.user_id where o.is_first_purchase group by 1, 2""")
 
-ORACLES = {
+EQUIVALENT_SQL = {
     "stage_orders": STAGE_ORDERS_SQL,
     "stage_users": STAGE_USERS_SQL,
     "stage_exchange_rates": STAGE_EXCHANGE_RATES_SQL,

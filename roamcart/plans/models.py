@@ -239,7 +239,7 @@ def orders_numbered(enriched: DataFrame, hot_threshold: int = HOT_THRESHOLD,
 
 
 def orders_mart(numbered: DataFrame) -> DataFrame:
-    """The published 36-column order contract; every status is kept."""
+    """The published 36-column orders layout; every status is kept."""
     return numbered.select(*ORDERS_MART_COLUMNS)
 
 

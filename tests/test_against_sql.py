@@ -18,7 +18,7 @@ def _job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", sorted(n for n in equivalent_sql.ORACLES if n not in _STORED))
+@pytest.mark.parametrize("name", sorted(n for n in equivalent_sql.EQUIVALENT_SQL if n not in _STORED))
 def test_query_matches_sql(spark, data_dir, name):
     source = f"{data_dir}/sf0.001"
-    assert_same_rows(_job(name)(spark, source), equivalent_sql.ORACLES[name], source)
+    assert_same_rows(_job(name)(spark, source), equivalent_sql.EQUIVALENT_SQL[name], source)
