@@ -675,6 +675,15 @@ select o.order_destination_country as first_destination,
   avg(c.total_purchases) as avg_total_purchases
 from orders o join customers c on o.user_id = c.user_id where o.is_first_purchase group by 1, 2""")
 
+REPEAT_RATE_BY_FIRST_PAYMENT_METHOD_SQL = with_models(f"""
+select o.order_payment_method as first_payment_method, count(*) as customers,
+  count(*) filter (where c.is_repeat_purchaser) as repeat_purchasers,
+  {_ratio("count(*) filter (where c.is_repeat_purchaser)", "count(*)")} as repeat_share,
+  count(*) filter (where c.has_repeat_within_90d) as repeat_within_90d,
+  {_ratio("count(*) filter (where c.has_repeat_within_90d)", "count(*)")} as repeat_rate_90d,
+  avg(c.total_purchases) as avg_total_purchases
+from orders o join customers c on o.user_id = c.user_id where o.is_first_purchase group by 1""")
+
 EQUIVALENT_SQL = {
     "stage_orders": STAGE_ORDERS_SQL,
     "stage_users": STAGE_USERS_SQL,
@@ -731,4 +740,5 @@ EQUIVALENT_SQL = {
     "history_of_changed_users": HISTORY_OF_CHANGED_USERS_SQL,
     "merge_append_new_columns": MERGE_APPEND_NEW_COLUMNS_SQL,
     "repeat_rate_by_first_destination": REPEAT_RATE_BY_FIRST_DESTINATION_SQL,
+    "repeat_rate_by_first_payment_method": REPEAT_RATE_BY_FIRST_PAYMENT_METHOD_SQL,
 }

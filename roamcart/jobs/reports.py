@@ -359,31 +359,54 @@ def signup_to_first_purchase_by_channel(spark: SparkSession, source_dir: str,
                     ratio("first_purchase_within_7d", "buyers").alias("share_within_7d")))
 
 
-def repeat_rate_by_first_destination(spark: SparkSession, source_dir: str,
-                                     orders: DataFrame | None = None,
-                                     customers: DataFrame | None = None) -> DataFrame:
-    """Repeat behaviour per travel destination of the customer's first purchase.
+def _repeat_by_first_purchase(spark: SparkSession, source_dir: str, keys: dict[str, str],
+                              orders: DataFrame | None, customers: DataFrame | None) -> DataFrame:
+    """Repeat behaviour grouped by attributes of each customer's first purchase.
 
-    One row per (first destination code, name), NULL being a group: customers
-    with a customers-mart row, how many buy again, how many within 90 days, the
-    two shares, and their mean purchases. It shows which first trips bring
-    travellers back.
+    `keys` maps orders-mart columns to output names. Customers need a
+    customers-mart row; NULL attribute values form their own group.
     """
     m = Models(spark, source_dir)
     first = (orders_mart_of(spark, source_dir, orders, m).where(F.col("is_first_purchase"))
-             .select("user_id",
-                     F.col("order_destination_country").alias("first_destination"),
-                     F.col("order_destination_country_name").alias("first_destination_name")))
+             .select("user_id", *[F.col(c).alias(a) for c, a in keys.items()]))
     buyers = customers_mart_of(spark, source_dir, customers, m).select(
         "user_id", "is_repeat_purchaser", "has_repeat_within_90d", "total_purchases")
+    out = list(keys.values())
     return (first.join(buyers, "user_id", "inner")
-            .groupBy("first_destination", "first_destination_name")
+            .groupBy(*out)
             .agg(F.count(F.lit(1)).cast("bigint").alias("customers"),
                  F.count_if(F.col("is_repeat_purchaser")).cast("bigint").alias("repeat_purchasers"),
                  F.count_if(F.col("has_repeat_within_90d")).cast("bigint").alias("repeat_within_90d"),
                  F.avg("total_purchases").alias("avg_total_purchases"))
-            .select("first_destination", "first_destination_name", "customers", "repeat_purchasers",
+            .select(*out, "customers", "repeat_purchasers",
                     ratio("repeat_purchasers", "customers").alias("repeat_share"),
                     "repeat_within_90d",
                     ratio("repeat_within_90d", "customers").alias("repeat_rate_90d"),
                     "avg_total_purchases"))
+
+
+def repeat_rate_by_first_destination(spark: SparkSession, source_dir: str,
+                                     orders: DataFrame | None = None,
+                                     customers: DataFrame | None = None) -> DataFrame:
+    """Repeat behaviour per travel destination of the customer's first purchase.
+
+    One row per (first destination code, name): customers, how many buy again,
+    how many within 90 days, the two shares, and their mean purchases. It shows
+    which first trips bring travellers back.
+    """
+    return _repeat_by_first_purchase(
+        spark, source_dir, {"order_destination_country": "first_destination",
+                            "order_destination_country_name": "first_destination_name"},
+        orders, customers)
+
+
+def repeat_rate_by_first_payment_method(spark: SparkSession, source_dir: str,
+                                        orders: DataFrame | None = None,
+                                        customers: DataFrame | None = None) -> DataFrame:
+    """Repeat behaviour per cleaned payment method of the customer's first purchase.
+
+    Whether customers who first paid with a wallet come back more often than
+    those who first paid by card.
+    """
+    return _repeat_by_first_purchase(
+        spark, source_dir, {"order_payment_method": "first_payment_method"}, orders, customers)
