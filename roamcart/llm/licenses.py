@@ -44,32 +44,39 @@ def _terms(line: Column) -> Column:
 
 def term_weights(files: DataFrame, vocabulary: list[str]) -> tuple[dict[str, float], float]:
     """Inverse document frequencies of the vocabulary, and the weight of a term seen once."""
-    some = "(?i)" + "|".join(re.escape(t) for t in vocabulary)
     held = F.array_intersect(F.array_distinct(_terms(F.col("text"))), F.array(*map(F.lit, vocabulary)))
-    counts = dict(files.where(F.col("text").rlike(some)).select(F.explode(held).alias("term"))
+    counts = dict(files.where(F.col("text").rlike(_holds(vocabulary))).select(F.explode(held).alias("term"))
                   .groupBy("term").count().collect())  # one row a vocabulary term at most
     total = files.count()
     weight = {t: math.log((1 + total) / (1 + counts.get(t, 0))) + 1 for t in vocabulary}
     return weight, math.log((1 + total) / 2) + 1
 
 
+def _holds(terms: list[str]) -> str:
+    return "(?i)(?<![a-z0-9])(" + "|".join(re.escape(t) for t in sorted(terms)) + ")(?![a-z0-9])"
+
+
 def _best_notice(notices: list[tuple[str, dict[str, float]]], weights: dict[str, float], rare: float):
-    """A function from a line to (cosine, licence) of the notice most like it."""
+    """A function from a line's terms to (cosine, licence) of the notice most like it."""
     known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
 
-    def best(line: Column) -> Column:
-        terms = _terms(line)
+    def add(state: Column, term: Column) -> Column:
+        # In sorted terms equal ones are neighbours; the n-th of them adds n^2 - (n - 1)^2 times the squared weight.
+        run = F.when(state["last"] == term, state["run"] + 1).otherwise(F.lit(1.0))
+        square = F.pow(F.coalesce(F.element_at(known, term), F.lit(rare)), F.lit(2.0))
+        return F.struct(term.alias("last"), run.alias("run"), (state["total"] + (2 * run - 1) * square).alias("total"))
 
-        def count(term: Column) -> Column:
-            return F.size(F.filter(terms, lambda t: t == term)).cast("double")
+    def dot(terms: Column, vector: dict[str, float]) -> Column:
+        own = F.create_map(*[F.lit(x) for t, w in vector.items() for x in (t, w * weights[t])])
+        return F.aggregate(terms, F.lit(0.0), lambda total, t: total + F.coalesce(F.element_at(own, t), F.lit(0.0)))
 
-        norm = F.sqrt(F.aggregate(F.array_distinct(terms), F.lit(0.0), lambda total, t: total + F.pow(
-            count(t) * F.coalesce(F.element_at(known, t), F.lit(rare)), F.lit(2.0))))
-        scores = []
+    def best(terms: Column) -> Column:
+        start = F.struct(F.lit("").alias("last"), F.lit(0.0).alias("run"), F.lit(0.0).alias("total"))
+        norm = F.aggregate(F.array_sort(terms), start, add, lambda state: F.greatest(F.sqrt(state["total"]), F.lit(1e-9)))
+        dots = []
         for name, vector in notices:
-            dot = sum((count(F.lit(t)) * F.lit(w * weights[t]) for t, w in vector.items()), F.lit(0.0))
-            scores.append(F.struct((dot / F.greatest(norm, F.lit(1e-9))).alias("score"), F.lit(name).alias("license")))
-        return F.array_max(F.array(*scores))
+            dots.append(F.struct(dot(terms, vector).alias("score"), F.lit(name).alias("license")))
+        return F.struct(norm.alias("norm"), F.array_max(F.array(*dots)).alias("top"))
 
     return best
 
@@ -90,10 +97,12 @@ def own_notices(files: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                 break
             heavy.add(t)
             left -= vector[t] ** 2
-    some = "(?i)" + "|".join(re.escape(t) for t in sorted(heavy))
+    some = _holds(sorted(heavy))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(some))
-    found = F.array_max(F.transform(lines, _best_notice(notices, weights, rare)))
-    own = F.when(F.col("text").rlike(some), found)
+    best = F.transform(F.transform(lines, _terms), _best_notice(notices, weights, rare))
+    scores = F.transform(best, lambda b: F.struct(
+        (b["top"]["score"] / b["norm"]).alias("score"), b["top"]["license"].alias("license")))
+    own = F.when(F.col("text").rlike(some), F.array_max(scores))
     return files.withColumn("own", own).withColumn("own", F.when(F.col("own.score") >= threshold, F.col("own")))
 
 
