@@ -36,7 +36,7 @@ from roamcart.llm.tables import read_table
 from roamcart.llm.words import U64, hash_words, mix, sliced
 
 WINDOW = 20
-GROUP_SUFFIXES = 4_000_000
+GROUP_SUFFIXES = 1_250_000
 BLOCK_BYTES = 8 << 20
 LONGEST_PREFIX = 8
 _LOW_56 = U64((1 << 56) - 1)
