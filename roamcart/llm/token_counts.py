@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roamcart.llm.tables import read_table
-from roamcart.llm.token_files import ByteLevelEncoder
+from roamcart.llm.token_files import PART_BYTES, encoder_of
 from roamcart.llm.word_encoding import tokenizer_folder
 from roamcart.llm.words import sliced
 
@@ -27,9 +27,9 @@ def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
     """`length` in tokens and `documents` of that length."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteLevelEncoder(tokenizer)
+        encoder = encoder_of(tokenizer)
         for batch in batches:
-            for part in sliced(batch, "text", 16 << 20):
+            for part in sliced(batch, "text", PART_BYTES):
                 lengths, n = np.unique(np.diff(encoder.encode(part.column("text"))[1]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(lengths), pa.array(n)], ["length", "documents"])
 

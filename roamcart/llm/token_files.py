@@ -20,6 +20,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from roamcart.llm.words import U64, mix, sliced
 from roamcart.session import checkpoint_root
 
 END_ID = 0
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 KEYS_PER_BUCKET = 4
 _WIDE_SPACE = r" [\s\x0b\x1c-\x1f\x85\p{Z}]"
 PART_SCHEMA = ("first_doc bigint, last_doc bigint, n_ids bigint, id_bytes int, doc_ids array<bigint>, "
@@ -73,6 +74,12 @@ class ByteLevelEncoder:
         return self.words.texts(words)
 
 
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> ByteLevelEncoder:
+    """The encoder of a tokenizer file; a worker process keeps it, and the words it has met, from task to task."""
+    return ByteLevelEncoder(path)
+
+
 def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Displacements that give each of n distinct keys its own slot from 0 to n - 1, and those slots.
 
@@ -145,7 +152,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     """Encode `doc_id`, `text` and write them as a token table, in ascending order of `doc_id`."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteLevelEncoder(tokenizer)
+        encoder = encoder_of(tokenizer)
         kind = np.dtype("<u2" if encoder.vocabulary <= 1 << 16 else "<u4")
         for batch in batches:
             for part in sliced(batch, "text", PART_BYTES):
