@@ -178,8 +178,8 @@ def _blocks(plan: PrefixGroups, window: int):
     return pack
 
 
-def repeats_of_group(group: pd.DataFrame) -> pd.DataFrame:
-    """Documents and window starts of all leaves but the first below each deep inner node."""
+def repeats_of_group(group: pd.DataFrame, parts: int) -> pd.DataFrame:
+    """All leaves but the first below each deep inner node, packed for the `parts` that documents are dealt to."""
     paths, docs, starts, known = [], [], [], []
     for row in group.itertuples():
         ids, bounds, own, at, again = _unpack(row.data, (np.int64, row.docs), (np.int64, row.docs + 1),
@@ -201,59 +201,76 @@ def repeats_of_group(group: pd.DataFrame) -> pd.DataFrame:
     later = inner[1:][path[inner][1:] == path[inner][:-1]]
     doc = np.concatenate([doc[later], *(d for d, _ in known)])
     start = np.concatenate([start[later], *(s for _, s in known)])
-    order = np.argsort(doc, kind="stable")
-    names, cuts = np.unique(doc[order], return_index=True)
-    lists = np.split(start[order], cuts[1:]) if len(names) else []
-    return pd.DataFrame({"doc_id": names, "starts": pd.Series(lists, dtype=object)})
-
-
-def repeated_windows(docs: DataFrame, window: int = WINDOW, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
-    """`doc_id` and `starts`: the words at which a window begins that also begins earlier.
-
-    Earlier means in a document with a smaller id, or earlier in the same one.
-    Documents without such a window do not occur.
+    order = np.lexsort((start, doc, place := (mix(doc.view(U64)) % U64(parts)).astype(np.int32)))
+    names, cuts = np.unique(place[order], return_index=True)
+    runs = np.split(order, cuts[1:]) if len(names) else []
+    return pd.DataFrame({"part": names, "windows": [len(r) for r in runs],
+                         "data": pd.Series([_pack(doc[r], start[r]) for r in runs], dtype=object)})
+
+
+def covered_spans(rows: pd.DataFrame, window: int) -> pd.DataFrame:
+    """For each document, where runs of words covered by repeated windows begin and end, in turn."""
+    found = [_unpack(row.data, (np.int64, row.windows), (np.int32, row.windows)) for row in rows.itertuples()]
+    doc, start = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    new = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + window))
+    spans = np.stack([start[new], start[np.append(new[1:], True)] + window], axis=1)
+    names, cuts = np.unique(doc[new], return_index=True)
+    return pd.DataFrame({"doc_id": names, "spans": pd.Series([s.ravel() for s in np.split(spans, cuts[1:])],
+                                                             dtype=object)})
+
+
+def repeated_spans(docs: DataFrame, window: int = WINDOW, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
+    """`doc_id` and `spans`: begin and end, in turn, of the runs of words that occur earlier.
+
+    A run is covered by windows that also start earlier: in a document with a
+    smaller id, or earlier in the same one. Documents without any do not occur.
     """
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
     plan = plan_groups(texts, window, group_suffixes)
+    parts = max(1, plan.count)
     packed = texts.mapInArrow(_blocks(plan, window), "part int, docs int, leaves int, known int, data binary")
-    found = packed.groupBy("part").applyInPandas(repeats_of_group, "doc_id bigint, starts array<int>")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    found = packed.groupBy("part").applyInPandas(
+        lambda group: repeats_of_group(group, parts), "part int, windows int, data binary")
+    return found.groupBy("part").applyInPandas(
+        lambda rows: covered_spans(rows, window), "doc_id bigint, spans array<int>")
 
 
-def kept_words(text: str | None, starts: np.ndarray | None, window: int) -> tuple[list[bytes], int]:
-    """The words that no repeated window covers, and how many there were."""
+def kept_words(text: str | None, spans: np.ndarray | None) -> tuple[list[bytes], int]:
+    """The words outside all spans, and how many there were."""
     words = (text or "").encode().split()  # splits bytes at exactly the six separators
-    if starts is None:
+    if spans is None:
         return words, len(words)
     change = np.zeros(len(words) + 1, np.int32)
-    change[starts] += 1
-    change[starts + window] -= 1
+    change[spans[::2]] += 1
+    change[spans[1::2]] -= 1
     return list(compress(words, np.cumsum(change[:-1]) == 0)), len(words)
 
 
-def _with_starts(docs: DataFrame, window: int, group_suffixes: int) -> tuple[DataFrame, str]:
-    name = "starts"
+def _with_spans(docs: DataFrame, window: int, group_suffixes: int) -> tuple[DataFrame, str]:
+    name = "spans"
     while name in docs.columns:
         name += "_"
-    found = repeated_windows(docs, window, group_suffixes).select(
-        F.col("doc_id").alias("doc_id"), F.col("starts").alias(name))
+    found = repeated_spans(docs, window, group_suffixes).select(
+        F.col("doc_id").alias("doc_id"), F.col("spans").alias(name))
     return docs.join(found, "doc_id", "left").select(*docs.columns, name), name
 
 
 def _rows(part: pa.RecordBatch, name: str) -> Iterator[tuple[str | None, np.ndarray | None]]:
-    starts = part.column(name)
-    for text, own in zip(part.column("text").to_pylist(), starts, strict=True):
+    spans = part.column(name)
+    for text, own in zip(part.column("text").to_pylist(), spans, strict=True):
         yield text, own.values.to_numpy() if own.is_valid else None
 
 
 def remaining_texts(docs: DataFrame, window: int = WINDOW, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """`doc_id`, `n_words`, `n_removed` and the kept words joined by single spaces (`text`)."""
-    joined, name = _with_starts(docs.select("doc_id", "text"), window, group_suffixes)
+    joined, name = _with_spans(docs.select("doc_id", "text"), window, group_suffixes)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in sliced(batch, "text"):
-                rows = [kept_words(text, starts, window) for text, starts in _rows(part, name)]
+                rows = [kept_words(text, spans) for text, spans in _rows(part, name)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()), pa.array([n for _, n in rows], pa.int64()),
                      pa.array([n - len(w) for w, n in rows], pa.int64()),
@@ -268,13 +285,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, group_suffixes: int =
 
     A text without repeats stays as it is, white space included.
     """
-    joined, name = _with_starts(docs, window, group_suffixes)
+    joined, name = _with_spans(docs, window, group_suffixes)
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in sliced(batch, "text"):
-                texts = [text if starts is None else b" ".join(kept_words(text, starts, window)[0]).decode()
-                         for text, starts in _rows(part, name)]
+                texts = [text if spans is None else b" ".join(kept_words(text, spans)[0]).decode()
+                         for text, spans in _rows(part, name)]
                 at = part.schema.get_field_index("text")
                 yield part.set_column(at, "text", pa.array(texts, part.schema.field(at).type)).drop_columns([name])
 
