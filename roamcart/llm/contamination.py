@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from roamcart.llm.tables import read_table
 from roamcart.llm.words import U64, hash_words, mix, shingles, sliced
@@ -109,6 +110,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = THR
                        block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document (`doc_id`, `text`) and benchmark item (`item_id`, `text`) it holds."""
     kind = dict(items.dtypes)["item_id"]
+    id_type = to_arrow_type(items.schema["item_id"].dataType)
     schema = f"doc_id bigint, item_id {kind}, item_shingles int, shared_shingles int, containment double"
     found = docs.sparkSession.createDataFrame([], schema)
     for block in _item_blocks(items, block_bytes):
@@ -124,7 +126,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = THR
                     if rows:
                         columns = list(zip(*rows, strict=True))
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(columns[0], pa.int64()), pa.array(columns[1]), pa.array(columns[2], pa.int32()),
+                            [pa.array(columns[0], pa.int64()), pa.array(columns[1], id_type), pa.array(columns[2], pa.int32()),
                              pa.array(columns[3], pa.int32()), pa.array(columns[4], pa.float64())],
                             ["doc_id", "item_id", "item_shingles", "shared_shingles", "containment"])
 
