@@ -36,7 +36,7 @@ HIDDEN = 8
 SIDE_BY_SIDE = 2048
 STEPS = 250
 BATCH = 384
-LEAST_SCORE = 0.3
+LEAST_SCORE = 0.0
 UNKNOWN = "und"
 _PAD = 256
 _LETTER = re.compile(r"[^\W\d_]")
