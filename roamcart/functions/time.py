@@ -40,7 +40,7 @@ def month_start(c: str | Column) -> Column:
 
 def trailing_window_value(value: str | Column, ts: str | Column, as_of, days: int) -> Column:
     """The value when `ts >= as_of - days`, else NULL (no upper bound)."""
-    lower = F.lit(to_instant(as_of)) - F.expr(f"INTERVAL {int(days)} DAYS")
+    lower = instant_literal(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
     return F.when(_col(ts) >= lower, _col(value))
 
 

@@ -40,29 +40,29 @@ def build_all(spark: SparkSession, source_dir: str, root: str | None = None,
               block_on_error: bool = False) -> WarehouseTables:
     """Rebuild every stored model, publish both marts, run and store all data checks."""
     root = root or f"{new_workspace(spark, 'build')}"
-    tables = full_refresh(spark, source_dir, f"{root}/tables")
     m = Models(spark, source_dir)
-    users = m.users
-    w = tables.written
-    reports = [
-        _check_layer({"stage_exchange_rates": m.rates, "stage_users": users,
-                      "stage_orders": w["stage_orders"]}, STAGING_CHECKS, block_on_error),
-        _check_layer({"latest_status": w["latest_status"], "orders_enriched": w["orders_enriched"],
-                      "orders_numbered": w["orders_numbered"], "customer_rollup": w["customer_rollup"],
-                      "stage_users": users}, MODEL_CHECKS, block_on_error),
-        _check_layer({"orders": models.orders_mart(w["orders_numbered"]),
-                      "customers": w["customers"].select(*models.CUSTOMERS_MART_COLUMNS),
-                      "stage_users": users}, MART_CHECKS, block_on_error),
-    ]
+    reports = []
+
+    def check(layer: str, t: WarehouseTables) -> None:
+        w = t.written
+        tables, checks = {
+            "staging": lambda: ({"stage_exchange_rates": m.rates, "stage_orders": w["stage_orders"]}, STAGING_CHECKS),
+            "models": lambda: (w, MODEL_CHECKS),
+            "marts": lambda: ({"orders": models.orders_mart(w["orders_numbered"]),
+                               "customers": w["customers"].select(*models.CUSTOMERS_MART_COLUMNS)}, MART_CHECKS),
+        }[layer]()
+        reports.append(_check_layer({**tables, "stage_users": m.users}, checks, block_on_error))
+
+    tables = full_refresh(spark, source_dir, f"{root}/tables", after_layer=check)
     reduce(DataFrame.unionByName, reports).write.mode("overwrite").parquet(f"{root}/check_results")
     return tables
 
 
 def build_orders_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh from the raw tables; the published orders mart, one row per order."""
-    return build_all(spark, source_dir).orders_mart()
+    return build_all(spark, source_dir).orders_mart(publish=True)
 
 
 def build_customers_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh from the raw tables; the customers mart, one row per registered user."""
-    return build_all(spark, source_dir).customers_mart()
+    return build_all(spark, source_dir).customers_mart(publish=True)

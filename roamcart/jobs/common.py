@@ -65,10 +65,7 @@ class Models:
 
     @cached_property
     def numbered(self) -> DataFrame:
-        # Very active customers are picked from staged rows (one partial
-        # aggregate of two columns), not by recomputing the enriched orders.
-        return models.orders_numbered(self.enriched,
-                                      candidates=models.order_count_bounds(self.staged_orders))
+        return models.orders_numbered(self.enriched, latest=self.latest)
 
     @cached_property
     def orders(self) -> DataFrame:

@@ -187,31 +187,6 @@ customer_rollup as (
   group by user_id
 )"""
 
-CUSTOMERS_CTE = """
-customers as (
-  select
-    u.user_id, u.platform, u.acquisition_channel, u.ip_country, c.country_name as ip_country_name,
-    u.created_at as signup_at,
-    coalesce(r.total_orders, 0) as total_orders,
-    coalesce(r.completed_orders, 0) as completed_orders,
-    coalesce(r.refunded_orders, 0) as refunded_orders,
-    coalesce(r.failed_orders, 0) as failed_orders,
-    coalesce(r.total_purchases, 0) as total_purchases,
-    coalesce(r.total_revenue_usd, 0) as total_revenue_usd,
-    coalesce(r.total_refunded_usd, 0) as total_refunded_usd,
-    r.first_order_at, r.last_order_at, r.first_purchase_at, r.last_purchase_at,
-    cast(date_diff('day', cast(r.first_order_at as date), cast(r.last_order_at as date)) as bigint)
-      as customer_lifetime_days,
-    coalesce(r.total_purchases, 0) > 1 as is_repeat_purchaser,
-    date_trunc('month', r.first_purchase_at) as acquisition_cohort_month,
-    r.days_to_second_purchase,
-    coalesce(r.days_to_second_purchase <= 90, false) as has_repeat_within_90d,
-    coalesce(r.days_to_second_purchase <= 365, false) as has_repeat_within_365d
-  from stage_users u
-  left join customer_rollup r on u.user_id = r.user_id
-  left join countries c on u.ip_country = c.country_code
-)"""
-
 ORDERS_MART_SELECT = """
   order_id, order_status, order_currency, order_card_country, order_card_country_name,
   order_destination_country, order_destination_country_name, order_payment_method,
@@ -225,12 +200,12 @@ ORDERS_MART_SELECT = """
   user_signup_ip_country_name, user_signup_at, order_amount_local, order_amount_usd"""
 
 MODEL_CTES = ",".join([STAGED_ORDERS_CTE, STAGED_USERS_CTE, LATEST_STATUS_CTE, ENRICHED_CTE,
-                       NUMBERED_CTE, ROLLUP_CTE, CUSTOMERS_CTE])
+                       NUMBERED_CTE, ROLLUP_CTE])
 ORDERS_CTE = f"orders as (select {ORDERS_MART_SELECT} from orders_numbered)"
 
 
 def with_models(select: str) -> str:
-    """A full query: every model as a CTE, then `select` over them (`orders`, `customers`, ...)."""
+    """A full query: the order models as CTEs, then `select` over them (`orders`, `customer_rollup`, ...)."""
     return f"with {MODEL_CTES},\n{ORDERS_CTE}\n{select}"
 
 
@@ -242,7 +217,6 @@ ORDERS_ENRICHED_SQL = with_models("select * from orders_enriched")
 ORDERS_NUMBERED_SQL = with_models("select * from orders_numbered")
 CUSTOMER_ROLLUP_SQL = with_models("select * from customer_rollup")
 ORDERS_MART_SQL = with_models("select * from orders")
-CUSTOMERS_MART_SQL = with_models("select * from customers")
 
 
 def _pct1(part: str, whole: str) -> str:
@@ -693,33 +667,21 @@ EQUIVALENT_SQL = {
     "orders_numbered": ORDERS_NUMBERED_SQL,
     "customer_rollup": CUSTOMER_ROLLUP_SQL,
     "build_orders_mart": ORDERS_MART_SQL,
-    "build_customers_mart": CUSTOMERS_MART_SQL,
     "stream_status_upsert": LATEST_STATUS_SQL,
     "order_metrics_by_month": ORDER_METRICS_BY_MONTH_SQL,
     "revenue_metrics_by_destination": REVENUE_METRICS_BY_DESTINATION_SQL,
     "purchase_metrics_by_channel": PURCHASE_METRICS_BY_CHANNEL_SQL,
     "orders_metrics_by_payment_method": ORDERS_METRICS_BY_PAYMENT_METHOD_SQL,
-    "customers_metrics_overall": CUSTOMERS_METRICS_OVERALL_SQL,
-    "customers_metrics_by_cohort": CUSTOMERS_METRICS_BY_COHORT_SQL,
-    "customers_metrics_by_channel_platform": CUSTOMERS_METRICS_BY_CHANNEL_PLATFORM_SQL,
-    "customers_metrics_by_ip_country": CUSTOMERS_METRICS_BY_IP_COUNTRY_SQL,
     "metric_drilldown_revenue": METRIC_DRILLDOWN_REVENUE_SQL,
     "metric_drilldown_orders": METRIC_DRILLDOWN_ORDERS_SQL,
     "metric_drilldown_customers": METRIC_DRILLDOWN_CUSTOMERS_SQL,
     "report_revenue_split": REPORT_REVENUE_SPLIT_SQL,
     "report_channel_breakdown": REPORT_CHANNEL_BREAKDOWN_SQL,
     "report_channel_vs_overall": REPORT_CHANNEL_VS_OVERALL_SQL,
-    "purchase_buckets": PURCHASE_BUCKETS_SQL,
-    "report_purchase_frequency": REPORT_PURCHASE_FREQUENCY_SQL,
-    "report_buyer_segments": REPORT_BUYER_SEGMENTS_SQL,
-    "report_second_purchase_days": REPORT_SECOND_PURCHASE_DAYS_SQL,
-    "report_second_purchase_histogram": REPORT_SECOND_PURCHASE_HISTOGRAM_SQL,
     "cohort_retention_matrix": COHORT_RETENTION_MATRIX_SQL,
     "new_vs_repeat_revenue_by_month": NEW_VS_REPEAT_REVENUE_BY_MONTH_SQL,
     "repurchase_gap_by_channel": REPURCHASE_GAP_BY_CHANNEL_SQL,
-    "repeat_rate_by_first_package": REPEAT_RATE_BY_FIRST_PACKAGE_SQL,
     "destination_revenue_by_month": DESTINATION_REVENUE_BY_MONTH_SQL,
-    "signup_to_first_purchase_by_channel": SIGNUP_TO_FIRST_PURCHASE_BY_CHANNEL_SQL,
     "orphan_order_users": ORPHAN_ORDER_USERS_SQL,
     "duplicate_status_keys": DUPLICATE_STATUS_KEYS_SQL,
     "unknown_status_values": UNKNOWN_STATUS_VALUES_SQL,
@@ -739,6 +701,21 @@ EQUIVALENT_SQL = {
     "refund_lag_days": REFUND_LAG_DAYS_SQL,
     "history_of_changed_users": HISTORY_OF_CHANGED_USERS_SQL,
     "merge_append_new_columns": MERGE_APPEND_NEW_COLUMNS_SQL,
+}
+
+# These read the customers mart as a table named `customers`.
+SQL_OVER_CUSTOMERS = {
+    "customers_metrics_overall": CUSTOMERS_METRICS_OVERALL_SQL,
+    "customers_metrics_by_cohort": CUSTOMERS_METRICS_BY_COHORT_SQL,
+    "customers_metrics_by_channel_platform": CUSTOMERS_METRICS_BY_CHANNEL_PLATFORM_SQL,
+    "customers_metrics_by_ip_country": CUSTOMERS_METRICS_BY_IP_COUNTRY_SQL,
+    "purchase_buckets": PURCHASE_BUCKETS_SQL,
+    "report_purchase_frequency": REPORT_PURCHASE_FREQUENCY_SQL,
+    "report_buyer_segments": REPORT_BUYER_SEGMENTS_SQL,
+    "report_second_purchase_days": REPORT_SECOND_PURCHASE_DAYS_SQL,
+    "report_second_purchase_histogram": REPORT_SECOND_PURCHASE_HISTOGRAM_SQL,
+    "repeat_rate_by_first_package": REPEAT_RATE_BY_FIRST_PACKAGE_SQL,
+    "signup_to_first_purchase_by_channel": SIGNUP_TO_FIRST_PURCHASE_BY_CHANNEL_SQL,
     "repeat_rate_by_first_destination": REPEAT_RATE_BY_FIRST_DESTINATION_SQL,
     "repeat_rate_by_first_payment_method": REPEAT_RATE_BY_FIRST_PAYMENT_METHOD_SQL,
 }

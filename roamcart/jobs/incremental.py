@@ -5,14 +5,15 @@ partitioned by the UTC day the order was created and clustered by order and
 user; the customers table by signup day; the rollup by a hash bucket of the
 user id. A daily run reads only the window's status rows, upserts them into
 the latest-status table with a version guard, re-enriches the orders whose
-stored row changed, and renumbers each affected customer from the earliest changed
-order onward (earlier orders only contribute running offsets), rewriting only the
-partitions it touches.
+stored row changed, and renumbers the full history of each affected customer, writing
+only the rows that differ and rewriting only the partitions it touches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,29 +58,40 @@ class WarehouseTables:
         self.customers = StoredTable(spark, f"{self.root}/customers", by_day("signup_at"),
                                      cluster_by=("user_id",), partition_fixed_per_key=True)
 
-    def orders_mart(self) -> DataFrame:
-        return publish_view(models.orders_mart(self.numbered.read()), "orders")
+    def orders_mart(self, publish: bool = False) -> DataFrame:
+        mart = models.orders_mart(self.numbered.read())
+        return publish_view(mart, "orders") if publish else mart
 
-    def customers_mart(self) -> DataFrame:
-        return publish_view(self.customers.read().select(*models.CUSTOMERS_MART_COLUMNS), "customers")
+    def customers_mart(self, publish: bool = False) -> DataFrame:
+        mart = self.customers.read().select(*models.CUSTOMERS_MART_COLUMNS)
+        return publish_view(mart, "customers") if publish else mart
 
 
-def full_refresh(spark: SparkSession, source_dir: str, root: str, before=None) -> WarehouseTables:
+def full_refresh(spark: SparkSession, source_dir: str, root: str, before=None,
+                 after_layer: Callable[[str, WarehouseTables], None] | None = None) -> WarehouseTables:
     """Rebuild every stored model from all history (or from status rows updated before `before`).
 
     Each model is written and read back before the next one is built, so every
     step starts from committed files and a lost executor only repeats one step.
+    `after_layer` is called once the `staging`, `models` and `marts` tables are
+    written; if it raises, the tables that depend on them are not.
     """
+    def done(layer: str, **written: DataFrame) -> None:
+        t.written |= written
+        if after_layer is not None:
+            after_layer(layer, t)
+
     m = Models(spark, source_dir, before)
     t = WarehouseTables(spark, root)
     staged = t.staged.replace(m.staged_orders)
+    done("staging", stage_orders=staged)
     latest = t.latest.replace(models.latest_status(staged))
     enriched = t.enriched.replace(models.orders_enriched(latest, m.users, m.rates, m.countries))
     numbered = t.numbered.replace(models.orders_numbered(enriched))
     rollup = t.rollup.replace(models.customer_rollup(numbered))
+    done("models", latest_status=latest, orders_enriched=enriched, orders_numbered=numbered, customer_rollup=rollup)
     customers = t.customers.replace(models.customers_mart(m.users, rollup, m.countries))
-    t.written = {"stage_orders": staged, "latest_status": latest, "orders_enriched": enriched,
-                 "orders_numbered": numbered, "customer_rollup": rollup, "customers": customers}
+    done("marts", customers=customers)
     return t
 
 
@@ -103,30 +115,17 @@ def run_window(spark: SparkSession, source_dir: str, tables: WarehouseTables, st
     affected = spark.read.parquet(affected_path)
 
     enriched_batch = models.orders_enriched(changed, m.users, m.rates, m.countries)
-    # Positions (user, time, id) of the changed orders before and after this run,
-    # stored before the upsert replaces the files they are read from.
-    position = ["user_id", "order_created_at", "order_id"]
-    moved_path = f"{scratch}/changed_positions"
-    if tables.enriched.exists():
-        before = tables.enriched.read().join(changed.select("order_id"), "order_id", "left_semi")
-        positions = before.select(*position).unionByName(enriched_batch.select(*position))
-    else:
-        positions = enriched_batch.select(*position)
-    positions.write.mode("overwrite").parquet(moved_path)
     enriched_now = tables.enriched.upsert(enriched_batch, "order_id")
 
-    # Renumber each affected user from the earliest changed position onward;
-    # the orders before it keep their stored numbers and only feed offsets.
-    first_change = (history_of_changed_keys(spark.read.parquet(moved_path), affected, "user_id")
-                    .groupBy("user_id")
-                    .agg(F.min(F.struct("order_created_at", "order_id")).alias("_from")))
-    fc = first_change.withColumnRenamed("user_id", "_fc_user")
-    history = history_of_changed_keys(enriched_now, affected, "user_id")
-    located = history.join(fc, history["user_id"].eqNullSafe(fc["_fc_user"]), "inner")
-    in_tail = F.struct("order_created_at", "order_id") >= F.col("_from")
-    tail = located.where(in_tail).drop("_fc_user", "_from")
-    offsets = models.prefix_offsets(located.where(~in_tail).drop("_fc_user", "_from"))
-    numbered_now = tables.numbered.upsert(models.orders_numbered(tail, offsets=offsets), "order_id")
+    # An order may leave a customer or change anywhere in their history, so all of it
+    # is numbered again; only rows that come out different are written.
+    renumbered = models.orders_numbered(history_of_changed_keys(enriched_now, affected, "user_id"))
+    if tables.numbered.exists():
+        columns = renumbered.columns
+        old = tables.numbered.read().select(F.col("order_id").alias("_id"), F.struct(*columns).alias("_old"))
+        renumbered = renumbered.join(old, F.col("order_id") == F.col("_id"), "left").where(
+            ~F.struct(*columns).eqNullSafe(F.col("_old"))).select(*columns)
+    numbered_now = tables.numbered.upsert(renumbered, "order_id")
     rollup_batch = models.customer_rollup(history_of_changed_keys(numbered_now, affected, "user_id"))
     rollup_now = tables.rollup.upsert(rollup_batch, "user_id")
     users_affected = history_of_changed_keys(m.users, affected, "user_id")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roamcart.jobs.common import Models
+from roamcart.jobs.incremental import WarehouseTables
+from roamcart.session import new_workspace
 
 
 def stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,8 +25,9 @@ def stage_exchange_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each order's most recent cleaned status row."""
-    return Models(spark, source_dir).latest
+    """Each order's most recent cleaned status row, from a new table stored by UTC day of creation."""
+    tables = WarehouseTables(spark, f"{new_workspace(spark, 'latest')}/tables")
+    return tables.latest.replace(Models(spark, source_dir).latest)
 
 
 def orders_enriched(spark: SparkSession, source_dir: str) -> DataFrame:

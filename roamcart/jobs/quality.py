@@ -114,8 +114,7 @@ def _checked_models(m: Models) -> dict[str, DataFrame]:
     checkpoint_root(m.spark)
     latest = m.latest.checkpoint(eager=True)
     enriched = models.orders_enriched(latest, m.users, m.rates, m.countries).checkpoint(eager=True)
-    numbered = models.orders_numbered(
-        enriched, candidates=models.order_count_bounds(m.staged_orders)).checkpoint(eager=True)
+    numbered = models.orders_numbered(enriched).checkpoint(eager=True)
     return {"latest_status": latest, "orders_enriched": enriched, "orders_numbered": numbered,
             "customer_rollup": models.customer_rollup(numbered), "stage_users": m.users}
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roamcart.functions.time import month_start
+from roamcart.functions.time import instant_literal, month_start
 from roamcart.jobs.common import Models
 from roamcart.operators.joins import convert_asof_rate as asof_join
 from roamcart.operators.joins import convert_open_snapshot_rate as open_join
@@ -29,26 +29,41 @@ class RateHistoryTable:
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = StoredTable(spark, root, cluster_by=("currency", "valid_from"))
+        self.applied = StoredTable(spark, f"{root}.applied")  # one row: the time of the last pull
 
     def read(self) -> DataFrame | None:
         return self.table.read() if self.table.exists() else None
 
     def apply_pull(self, pull: DataFrame, pulled_at) -> DataFrame:
-        """Apply one pull taken at `pulled_at`; rejects a pull that is not newer."""
+        """Apply one pull taken at `pulled_at`; rejects a pull that is not newer than the last one."""
+        last = self.applied.read().first()[0] if self.applied.exists() else None
         current = pull.select("currency", F.col("usd_rate").cast("decimal(38,9)").alias("usd_rate"))
-        history = scd2_snapshot(self.read(), current, "currency", ["usd_rate"], pulled_at)
-        return self.table.replace(history.select(*HISTORY_COLUMNS))
+        history = scd2_snapshot(self.read(), current, "currency", ["usd_rate"], pulled_at,
+                                applied_until=last)
+        table = self.table.rewrite(history.select(*HISTORY_COLUMNS))
+        self._note(pull.sparkSession.range(1).select(instant_literal(pulled_at).alias("at")))
+        return table
+
+    def _note(self, last: DataFrame) -> None:
+        self.applied.rewrite(last.select(F.col("at").cast("string")))
 
     def rebuild(self, pulls: DataFrame) -> DataFrame:
         """Rebuild the history from every pull (equal to applying them one by one)."""
-        return self.table.replace(rate_history(pulls))
+        table = self.table.replace(rate_history(pulls))
+        self._note(pulls.agg(F.max("pulled_at").alias("at")))
+        return table
 
 
 def snapshot_exchange_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type-2 history of exchange rates from the daily pulls, stored and read back."""
+    """Type-2 history of exchange rates: the stored history of earlier pulls, extended by the latest one."""
     m = Models(spark, source_dir)
     table = RateHistoryTable(spark, f"{new_workspace(spark, 'rates')}/rate_history")
-    return table.rebuild(m.rate_pulls)
+    pulls = m.rate_pulls
+    last = pulls.agg(F.max("pulled_at").cast("string")).first()[0]
+    if last is None:
+        return table.rebuild(pulls)
+    table.rebuild(pulls.where(F.col("pulled_at") < instant_literal(last)))
+    return table.apply_pull(pulls.where(F.col("pulled_at") == instant_literal(last)), last)
 
 
 def rate_pull_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

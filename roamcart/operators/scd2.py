@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamcart.functions.time import instant_literal, to_instant
+from roamcart.functions.time import instant_literal
 
 
 class SnapshotError(ValueError):
@@ -55,14 +55,15 @@ def history_from_snapshots(snapshots: DataFrame, key: str, check_cols: Sequence[
 
 
 def scd2_snapshot(history: DataFrame | None, current: DataFrame, key: str,
-                  check_cols: Sequence[str], as_of, validate: bool = True) -> DataFrame:
+                  check_cols: Sequence[str], as_of, validate: bool = True, applied_until=None) -> DataFrame:
     """Apply one snapshot `current` taken at `as_of` to `history`; return the new history.
 
     Open versions whose checked values changed are closed at `as_of` and a new
     version opens; new keys open a version; keys missing from the snapshot stay
     open. An unchanged snapshot adds nothing. A snapshot that is not newer than
     every version already in the history is rejected, as is one that names a
-    key twice with different values.
+    key twice with different values. `applied_until` is the time of the last
+    snapshot, which leaves no trace in the history if it changed nothing.
     """
     ts = instant_literal(as_of)
     cur = current.select(key, *check_cols).dropDuplicates()
@@ -74,10 +75,12 @@ def scd2_snapshot(history: DataFrame | None, current: DataFrame, key: str,
         return cur.select(key, *check_cols, ts.alias("valid_from"),
                           F.lit(None).cast("timestamp").alias("valid_to"))
     if validate:
-        newest = history.agg(F.max("valid_from").alias("m"), F.max("valid_to").alias("t")).collect()[0]
-        limit = max([v for v in (newest["m"], newest["t"]) if v is not None], default=None)
-        if limit is not None and to_instant(as_of) <= limit:
-            raise SnapshotError(f"snapshot at {as_of} is not newer than the history ({limit})")
+        latest = F.max(F.greatest("valid_from", "valid_to"))
+        if applied_until is not None:
+            latest = F.greatest(latest, instant_literal(applied_until))
+        limit = history.agg(latest.cast("string").alias("at"), (latest >= ts).alias("late")).first()
+        if limit["late"]:
+            raise SnapshotError(f"snapshot at {as_of} is not newer than the last one ({limit['at']})")
     open_v = history.where(F.col("valid_to").isNull())
     closed_v = history.where(F.col("valid_to").isNotNull())
     o = open_v.alias("o")

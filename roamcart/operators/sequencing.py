@@ -1,25 +1,14 @@
-"""Per-customer sequencing that stays balanced when one customer is huge.
-
-Numbering a customer's orders needs them in order, which a window does by
-putting every order of a customer into one task. One reseller account can hold
-a large share of all orders, and a single window partition for it would make
-one task do that share of the work.
-
-So customers are split in two:
-
-* **Regular customers** (at most `hot_threshold` orders) go through one window
-  partitioned by customer, ordered by (time, tie-break id). Every sequence
-  column is a running aggregate over the same ordering, so Spark plans a
-  single Window node and a single sort.
-* **Hot customers** (more orders than that; at most `max_hot_entities` of the
-  heaviest, a bounded set that is safe to broadcast) are cut into time buckets
-  of about `hot_threshold` orders each. Each bucket is numbered locally with
-  the same window, each bucket is summarised (orders, purchases, flag counts,
-  latest purchase time), the summaries get running totals over earlier buckets,
-  and those offsets are added back. All of it is exact: buckets follow the
-  ordering because they are a monotone function of the order time.
-
-A customer beyond the broadcast set is still numbered exactly, by the window.
+"""Numbering each customer's orders without putting a customer into one task.
+
+A customer may hold a large share of all orders, so no task gets a whole one:
+
+1. Orders are dealt by customer and hour, and numbered within the hour.
+2. Each hour is summed up in one small row: its orders, its purchases, its status
+   counts, its first and last purchase.
+3. Running totals over a customer's earlier hours are added to the hour's numbers.
+
+Every customer is treated alike, whatever their number of orders. The most that
+one task sorts at once is what one customer orders within an hour.
 """
 
 from __future__ import annotations
@@ -29,25 +18,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_THRESHOLD = 200_000
-MAX_HOT_ENTITIES = 10_000
-
-_UNBOUNDED = Window.unboundedPreceding
-
-
-def _running_columns(w, ts: str, ok: Column, prior_flags: Mapping[str, str], prefix: str) -> list[Column]:
-    running = w.rowsBetween(_UNBOUNDED, Window.currentRow)
-    before = w.rowsBetween(_UNBOUNDED, -1)
-    cols = [
-        F.row_number().over(w).cast("bigint").alias(f"{prefix}attempt"),
-        F.count_if(ok).over(running).cast("bigint").alias(f"{prefix}purchases"),
-        F.max(F.when(ok, F.col(ts))).over(before).alias(f"{prefix}previous"),
-        F.min(F.when(ok, F.col(ts))).over(running).alias(f"{prefix}first"),
-    ]
-    for out, flag in prior_flags.items():
-        cols.append(F.count_if(F.col(flag)).over(before).cast("bigint").alias(f"{prefix}{out}"))
-    return cols
-
 
 def sequence_per_entity(
     df: DataFrame,
@@ -60,9 +30,7 @@ def sequence_per_entity(
     number_col: str = "qualifying_number",
     previous_col: str = "previous_qualifying_at",
     first_col: str = "first_qualifying_at",
-    hot_threshold: int = HOT_THRESHOLD,
-    max_hot_entities: int = MAX_HOT_ENTITIES,
-    candidates: DataFrame | None = None,
+    narrow: DataFrame | None = None,
 ) -> DataFrame:
     """Add sequence columns per `entity`, ordered by (`ts`, `tiebreak`).
 
@@ -73,84 +41,48 @@ def sequence_per_entity(
     * `first_col`: `ts` of the first qualifying row; NULL on other rows.
     * one count per `prior_flags` entry: earlier rows whose flag is true.
 
-    `qualifies` must never be NULL; NULL entities form one entity; `ts` must
-    not be NULL and (`ts`, `tiebreak`) must be unique within an entity.
+    NULL entities form one entity; `ts` must not be NULL and (`ts`, `tiebreak`)
+    must be unique within an entity.
 
-    `candidates` (columns `entity`, `_n`, `_lo`, `_hi`: a row count and the
-    min/max of `ts` in microseconds) may come from a cheaper input than `df`,
-    such as the raw rows `df` was derived from; `_n` only has to bound the
-    entity's rows from above. Without it the counts come from `df`.
+    `narrow` may hold the same rows before other columns were joined to them. The
+    hours are then summed up from it, which saves joining those columns twice.
     """
-    ok = F.coalesce(qualifies, F.lit(False))
-    base = df.withColumn("_ok", ok)
-    okc = F.col("_ok")
-
-    stats = candidates if candidates is not None else base.groupBy(entity).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(F.unix_micros(F.col(ts))).alias("_lo"),
-        F.max(F.unix_micros(F.col(ts))).alias("_hi"),
-    )
-    hot = (stats.where(F.col("_n") > F.lit(hot_threshold))
-           .orderBy(F.col("_n").desc())
-           .limit(max_hot_entities)
-           .select(F.col(entity).alias("_hot_entity"), "_lo",
-                   F.greatest(F.lit(1).cast("bigint"),
-                              F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(hot_threshold)
-                                     / F.col("_n")).cast("bigint")).alias("_width"),
-                   F.lit(True).alias("_is_hot")))
-    # At most `max_hot_entities` rows: a proven bound, so the broadcast is safe.
-    tagged = base.join(F.broadcast(hot), base[entity].eqNullSafe(hot["_hot_entity"]), "left")
-
-    out_names = [attempt_col, number_col, previous_col, first_col, *prior_flags.keys()]
-
-    # Regular entities: one window over the whole entity.
-    cold = tagged.where(F.col("_is_hot").isNull()).drop("_hot_entity", "_lo", "_width", "_is_hot")
-    w = Window.partitionBy(entity).orderBy(F.col(ts), F.col(tiebreak))
-    cold = cold.select("*", *_running_columns(w, ts, okc, prior_flags, "_s_"))
-    cold = cold.select(
-        *[c for c in df.columns],
-        F.col("_s_attempt").alias(attempt_col),
-        F.when(okc, F.col("_s_purchases")).alias(number_col),
-        F.when(okc, F.col("_s_previous")).alias(previous_col),
-        F.when(okc, F.col("_s_first")).alias(first_col),
-        *[F.col(f"_s_{o}").alias(o) for o in prior_flags],
-    )
-
-    # Hot entities: local numbering per time bucket plus offsets of earlier buckets.
-    hotrows = (tagged.where(F.col("_is_hot").isNotNull())
-               .withColumn("_bucket", F.floor((F.unix_micros(F.col(ts)) - F.col("_lo")) / F.col("_width"))
-                           .cast("bigint")))
-    wl = Window.partitionBy(entity, "_bucket").orderBy(F.col(ts), F.col(tiebreak))
-    local = hotrows.select("*", *_running_columns(wl, ts, okc, prior_flags, "_l_"))
-
-    summary = hotrows.groupBy(entity, "_bucket").agg(
-        F.count(F.lit(1)).alias("_b_rows"),
-        F.count_if(okc).alias("_b_ok"),
-        F.max(F.when(okc, F.col(ts))).alias("_b_last_ok"),
-        F.min(F.when(okc, F.col(ts))).alias("_b_first_ok"),
-        *[F.count_if(F.col(flag)).alias(f"_b_{o}") for o, flag in prior_flags.items()],
-    )
-    wb = Window.partitionBy(entity).orderBy("_bucket").rowsBetween(_UNBOUNDED, -1)
-    offsets = summary.select(
-        F.col(entity).alias("_o_entity"), F.col("_bucket").alias("_o_bucket"),
-        F.coalesce(F.sum("_b_rows").over(wb), F.lit(0)).cast("bigint").alias("_o_rows"),
-        F.coalesce(F.sum("_b_ok").over(wb), F.lit(0)).cast("bigint").alias("_o_ok"),
-        F.max("_b_last_ok").over(wb).alias("_o_last_ok"),
-        F.min("_b_first_ok").over(Window.partitionBy(entity)).alias("_first_ok"),
-        *[F.coalesce(F.sum(f"_b_{o}").over(wb), F.lit(0)).cast("bigint").alias(f"_o_{o}")
-          for o in prior_flags],
-    )
-    hot_out = local.join(
-        offsets,
-        local[entity].eqNullSafe(offsets["_o_entity"]) & (local["_bucket"] == offsets["_o_bucket"]),
-        "inner",
-    ).select(
-        *[c for c in df.columns],
-        (F.col("_o_rows") + F.col("_l_attempt")).alias(attempt_col),
-        F.when(okc, F.col("_o_ok") + F.col("_l_purchases")).alias(number_col),
-        F.when(okc, F.coalesce(F.col("_l_previous"), F.col("_o_last_ok"))).alias(previous_col),
-        F.when(okc, F.col("_first_ok")).alias(first_col),
-        *[(F.col(f"_o_{o}") + F.col(f"_l_{o}")).alias(o) for o in prior_flags],
-    )
-    result = cold.unionByName(hot_out)
-    return result.select(*df.columns, *out_names)
+    hour = F.floor(F.unix_micros(F.col(ts)) / F.lit(3_600_000_000)).cast("bigint").alias("_hour")
+    ok = F.coalesce(qualifies, F.lit(False)).alias("_ok")
+
+    rows = df.select("*", hour, ok).repartition(entity, "_hour")
+    own = Window.partitionBy(entity, "_hour").orderBy(ts, tiebreak)
+    so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = own.rowsBetween(Window.unboundedPreceding, -1)
+    within = rows.select(
+        "*",
+        F.row_number().over(own).alias("_nth"),
+        F.count_if("_ok").over(so_far).alias("_nth_ok"),
+        F.max(F.when(F.col("_ok"), F.col(ts))).over(before).alias("_last"),
+        *[F.count_if(flag).over(before).alias(f"_{name}") for name, flag in prior_flags.items()])
+
+    hours = (df if narrow is None else narrow).select(entity, ts, *prior_flags.values(), hour, ok).groupBy(
+        entity, "_hour").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("_ok").alias("n_ok"),
+        F.min(F.when(F.col("_ok"), F.col(ts))).alias("first"), F.max(F.when(F.col("_ok"), F.col(ts))).alias("last"),
+        *[F.count_if(flag).alias(f"n_{name}") for name, flag in prior_flags.items()])
+    earlier = Window.partitionBy(entity).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}")
+
+    offsets = hours.select(
+        F.col(entity).alias("_entity"), F.col("_hour").alias("_at"), total("n"), total("n_ok"),
+        F.max("last").over(earlier).alias("_before_last"),
+        F.min("first").over(Window.partitionBy(entity)).alias("_first"),
+        *[total(f"n_{name}") for name in prior_flags])
+
+    joined = within.join(offsets, F.col(entity).eqNullSafe(F.col("_entity")) & (F.col("_hour") == F.col("_at")))
+    purchase = F.col("_ok")
+    return joined.select(
+        *df.columns,
+        (F.col("_before_n") + F.col("_nth")).alias(attempt_col),
+        F.when(purchase, F.col("_before_n_ok") + F.col("_nth_ok")).alias(number_col),
+        F.when(purchase, F.coalesce("_last", "_before_last")).alias(previous_col),
+        F.when(purchase, F.col("_first")).alias(first_col),
+        *[(F.col(f"_before_n_{name}") + F.col(f"_{name}")).alias(name) for name in prior_flags])

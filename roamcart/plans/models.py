@@ -25,7 +25,7 @@ from roamcart.operators.joins import (
     join_user_attributes,
     lookup_country_names,
 )
-from roamcart.operators.sequencing import HOT_THRESHOLD, MAX_HOT_ENTITIES, sequence_per_entity
+from roamcart.operators.sequencing import sequence_per_entity
 
 LATEST_STATUS_COLUMNS = [
     "order_id", "user_id", "currency", "card_country", "destination_country", "payment_method",
@@ -138,79 +138,20 @@ def orders_enriched(latest: DataFrame, users: DataFrame, rates: DataFrame,
     return out.select(*ENRICHED_COLUMNS)
 
 
-def prefix_offsets(prefix: DataFrame) -> DataFrame:
-    """Per user, the running state after `prefix` (the user's earliest orders).
-
-    Used to continue numbering where a stored prefix ends: orders, purchases,
-    the latest and first purchase time, and the three status counts.
-    """
-    ok = F.col("order_is_failed") == F.lit(False)
-    ts = F.col("order_created_at")
-    return prefix.groupBy("user_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("_i_orders"),
-        F.count_if(ok).cast("bigint").alias("_i_purchases"),
-        F.max(F.when(ok, ts)).alias("_i_last_purchase"),
-        F.min(F.when(ok, ts)).alias("_i_first_purchase"),
-        F.count_if(F.col("order_is_completed")).cast("bigint").alias("_i_completions"),
-        F.count_if(F.col("order_is_refunded")).cast("bigint").alias("_i_refunds"),
-        F.count_if(F.col("order_is_failed")).cast("bigint").alias("_i_failures"),
-    )
-
-
-def _continue_from(seq: DataFrame, offsets: DataFrame) -> DataFrame:
-    o = offsets.withColumnRenamed("user_id", "_i_user")
-    joined = seq.join(o, seq["user_id"].eqNullSafe(o["_i_user"]), "left")
-    ok = F.col("order_is_failed") == F.lit(False)
-
-    def plus(c: str, i: str):
-        return (F.col(c) + F.coalesce(F.col(i), F.lit(0))).cast("bigint")
-
-    return joined.select(
-        *[c for c in seq.columns if c not in (
-            "customer_attempt_number", "customer_purchase_number", "previous_purchase_at",
-            "customer_first_purchase_at", "customer_prior_completions", "customer_prior_refunds",
-            "customer_prior_failures")],
-        plus("customer_attempt_number", "_i_orders").alias("customer_attempt_number"),
-        F.when(ok, plus("customer_purchase_number", "_i_purchases")).alias("customer_purchase_number"),
-        F.when(ok, F.coalesce("previous_purchase_at", "_i_last_purchase")).alias("previous_purchase_at"),
-        F.when(ok, F.coalesce("_i_first_purchase", "customer_first_purchase_at"))
-        .alias("customer_first_purchase_at"),
-        plus("customer_prior_completions", "_i_completions").alias("customer_prior_completions"),
-        plus("customer_prior_refunds", "_i_refunds").alias("customer_prior_refunds"),
-        plus("customer_prior_failures", "_i_failures").alias("customer_prior_failures"),
-    )
-
-
-def order_count_bounds(staged: DataFrame) -> DataFrame:
-    """Per user: status rows (an upper bound on orders) and min/max creation time.
-
-    One partial aggregate of two staged columns; it picks very active customers
-    for bucketed sequencing without recomputing the enriched orders.
-    """
-    return staged.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(F.unix_micros("created_at")).alias("_lo"),
-        F.max(F.unix_micros("created_at")).alias("_hi"),
-    )
-
-
-def orders_numbered(enriched: DataFrame, hot_threshold: int = HOT_THRESHOLD,
-                    max_hot_entities: int = MAX_HOT_ENTITIES,
-                    offsets: DataFrame | None = None,
-                    candidates: DataFrame | None = None) -> DataFrame:
+def orders_numbered(enriched: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Sequence every customer's orders and purchases.
 
     Orders are ordered by creation time, then `order_id` text; NULL user ids
     form one customer. A purchase is an order that is not failed (an unknown
     status counts, a NULL status does not).
 
-    With `offsets` (see `prefix_offsets`), the orders given are the tail of each
-    user's history and numbering continues after the prefix those offsets
-    summarise, so an incremental run renumbers only what follows a change.
-    `candidates` (see `order_count_bounds`) picks very active customers from a
-    cheaper input than `enriched`.
+    `latest` may give the latest statuses that `enriched` was made from; where
+    `enriched` is not stored, that saves joining its attributes twice.
     """
     base = enriched.select(*[c for c in ENRICHED_COLUMNS if c != "usd_rate"])
+    narrow = None if latest is None else latest.select(
+        "user_id", F.col("created_at").alias("order_created_at"), F.col("is_completed").alias("order_is_completed"),
+        F.col("is_refunded").alias("order_is_refunded"), F.col("is_failed").alias("order_is_failed"))
     seq = sequence_per_entity(
         base, entity="user_id", ts="order_created_at", tiebreak="order_id",
         qualifies=F.col("order_is_failed") == F.lit(False),
@@ -220,11 +161,8 @@ def orders_numbered(enriched: DataFrame, hot_threshold: int = HOT_THRESHOLD,
             "customer_prior_failures": "order_is_failed",
         },
         attempt_col="customer_attempt_number", number_col="customer_purchase_number",
-        previous_col="previous_purchase_at", first_col="customer_first_purchase_at",
-        hot_threshold=hot_threshold, max_hot_entities=max_hot_entities, candidates=candidates,
+        previous_col="previous_purchase_at", first_col="customer_first_purchase_at", narrow=narrow,
     )
-    if offsets is not None:
-        seq = _continue_from(seq, offsets)
     return seq.select(
         *base.columns,
         "customer_attempt_number", "customer_purchase_number",

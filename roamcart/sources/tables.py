@@ -209,6 +209,10 @@ class StoredTable:
         self._write(self._layout(df), self.root, dynamic=False)
         return self.read()
 
+    def rewrite(self, df: DataFrame) -> DataFrame:
+        """Replace the table by rows made from it; they are written elsewhere before its files go."""
+        return self._overwrite_from(self._stage(df), dynamic=False, merge_schema=False)
+
     def upsert(self, batch: DataFrame, key: str, version=None, allow_new_columns: bool = False,
                merge_schema: bool = False) -> DataFrame:
         """Merge `batch` into the table by `key` (see `merge_upsert`); return the table read back.
@@ -219,6 +223,18 @@ class StoredTable:
         partition empty, the whole table is rewritten instead (dynamic overwrite
         never removes a partition).
         """
+        from roamcart.operators.merge import assert_unique_keys
+
+        # The batch is read several times below; it is computed once.
+        kept = f"{self.root}.batch-{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(kept)
+        batch = self.spark.read.schema(batch.schema).parquet(kept)
+        assert_unique_keys(batch, key)
+        table = self._merge(batch, key, version, allow_new_columns, merge_schema)
+        delete_path(self.spark, kept)
+        return table
+
+    def _merge(self, batch: DataFrame, key: str, version, allow_new_columns: bool, merge_schema: bool) -> DataFrame:
         from roamcart.operators.merge import merge_upsert
 
         if not self.exists():

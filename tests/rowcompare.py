@@ -52,11 +52,13 @@ def _close(a, b) -> bool:
     return True
 
 
-def duck_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
+def duck_rows(sql: str, source_dir: str, extra: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"create view {t} as select * from read_parquet('{source_dir}/{t}.parquet')")
+    for name, path in (extra or {}).items():
+        con.execute(f"create view {name} as select * from read_parquet('{path}/*.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, [tuple(_norm(v) for v in r) for r in rel.fetchall()]
@@ -66,9 +68,10 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def assert_same_rows(df, sql: str, source_dir: str, check_columns: bool = True) -> None:
+def assert_same_rows(df, sql: str, source_dir: str, check_columns: bool = True,
+                     extra: dict[str, str] | None = None) -> None:
     s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duck_rows(sql, source_dir)
+    d_cols, d_rows = duck_rows(sql, source_dir, extra)
     if check_columns:
         assert s_cols == d_cols, f"columns differ:\n spark {s_cols}\n duck  {d_cols}"
     sc, dc = Counter(s_rows), Counter(d_rows)

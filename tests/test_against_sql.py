@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from roamcart.jobs import diagnostics, equivalent_sql, incremental, metrics, modeling, rates, reports
+from roamcart.jobs.common import Models
 from rowcompare import assert_same_rows
 
 _JOB_MODULES = (modeling, metrics, reports, diagnostics, incremental, rates)
-_STORED = {"build_orders_mart", "build_customers_mart", "stream_status_upsert"}
+_STORED = {"build_orders_mart", "stream_status_upsert"}
 
 
 def _job(name):
@@ -22,3 +23,17 @@ def _job(name):
 def test_query_matches_sql(spark, data_dir, name):
     source = f"{data_dir}/sf0.001"
     assert_same_rows(_job(name)(spark, source), equivalent_sql.EQUIVALENT_SQL[name], source)
+
+
+@pytest.fixture(scope="module")
+def customers_path(spark, data_dir, tmp_path_factory):
+    path = f"{tmp_path_factory.mktemp('mart')}/customers"
+    Models(spark, f"{data_dir}/sf0.001").customers.write.parquet(path)
+    return path
+
+
+@pytest.mark.parametrize("name", sorted(equivalent_sql.SQL_OVER_CUSTOMERS))
+def test_query_over_the_customers_mart_matches_sql(spark, data_dir, customers_path, name):
+    source = f"{data_dir}/sf0.001"
+    assert_same_rows(_job(name)(spark, source), equivalent_sql.SQL_OVER_CUSTOMERS[name], source,
+                     extra={"customers": customers_path})

@@ -50,7 +50,8 @@ def test_purchase_gap_medians(spark, data_dir):
 def test_second_purchase_summary_median(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     exact = _sorted_values(equivalent_sql.with_models(
-        "select 1, days_to_second_purchase from customers where is_repeat_purchaser"), source)[1]
+        "select 1, r.days_to_second_purchase from customer_rollup r join stage_users u"
+        " on r.user_id = u.user_id where r.total_purchases > 1"), source)[1]
     row = reports.report_second_purchase_summary(spark, source).collect()[0]
     assert row["repeat_customers"] == len(exact) and _median_ok(exact, row["median_days"])
     assert row["avg_days"] == round(sum(exact) / len(exact) + 1e-12, 1)

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from builders import countries, rates, status_rows, users
+from roamcart.operators.sequencing import sequence_per_entity
 from roamcart.plans import models, staging
 
 
@@ -100,34 +101,38 @@ def test_customer_columns_golden(spark):
                    "302": (0, 0, None, None, False, False, False, "Albion")}
 
 
-def test_hot_customer_path_matches_single_window(spark):
+def test_numbers_run_on_across_hours_and_days(spark):
     rows = []
     for i in range(60):
         status = "failed" if i % 7 == 3 else ("refunded" if i % 11 == 5 else "completed")
-        day = 1 + i // 3
-        rows.append((f"h{i:03d}", "42", f"2025-01-{day:02d} {i % 24:02d}:00:00",
-                     f"2025-01-{day:02d} {i % 24:02d}:30:00", 10, "USD", status))
+        at = f"2025-01-{1 + i // 12:02d} {i % 12 // 4:02d}:{i % 4:02d}:00"
+        rows.append((f"h{i:03d}", "42", at, at, 10, "USD", status))
     rows += [("n1", None, "2025-01-01 05:00:00", "2025-01-01 05:00:00", 5, "USD", "completed"),
-             ("n2", None, "2025-01-01 05:00:00", "2025-01-02 05:00:00", 5, "USD", "failed"),
-             ("s1", "7", "2025-01-03 23:00:00", "2025-01-03 23:00:00", 5, "EUR", "completed"),
-             ("s2", "7", "2025-01-04 01:00:00", "2025-01-04 01:00:00", 5, "EUR", None)]
+             ("n2", None, "2025-01-01 05:00:00", "2025-01-02 05:00:00", 5, "USD", "failed")]
     _, enriched = _models(spark, status_rows(spark, rows), users(spark, [(42, "2024-12-01 00:00:00")]))
-    plain = models.orders_numbered(enriched)
-    split = models.orders_numbered(enriched, hot_threshold=5, max_hot_entities=3)
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
-    assert split.count() == 64
-    assert split.where(F.col("order_id") == "h059").collect()[0]["customer_attempt_number"] == 60
-
-
-def test_hot_path_with_candidates_from_staged_rows(spark):
-    rows = [(f"h{i:03d}", "42", f"2025-02-{1 + i // 4:02d} {i % 24:02d}:00:00",
-             f"2025-02-{1 + i // 4:02d} {i % 24:02d}:10:00", 10, "USD",
-             "failed" if i % 5 == 2 else "completed") for i in range(40)]
-    rows += [("h000", "42", "2025-02-01 00:00:00", "2025-02-20 00:00:00", 10, "USD", "refunded")]
-    log = status_rows(spark, rows)
-    staged = staging.stage_orders(log)
-    _, enriched = _models(spark, log, users(spark, [(42, "2024-12-01 00:00:00")]))
-    plain = models.orders_numbered(enriched)
-    split = models.orders_numbered(enriched, hot_threshold=6, max_hot_entities=2,
-                                   candidates=models.order_count_bounds(staged))
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    got = {r["order_id"]: r for r in models.orders_numbered(enriched).collect()}
+    bought, failed, refunded, last = 0, 0, 0, None
+    for i in range(60):
+        row = got[f"h{i:03d}"]
+        ok = i % 7 != 3
+        assert row["customer_attempt_number"] == i + 1
+        assert (row["customer_prior_failures"], row["customer_prior_refunds"]) == (failed, refunded)
+        assert row["customer_purchase_number"] == (bought + 1 if ok else None)
+        assert row["previous_purchase_at"] == (last if ok else None)
+        if ok:
+            bought, last = bought + 1, row["order_created_at"]
+        failed += not ok
+        refunded += ok and i % 11 == 5
+    assert [got[k]["customer_attempt_number"] for k in ("n1", "n2")] == [1, 2]
+
+
+def test_a_customer_with_very_many_orders_over_two_years(spark):
+    orders = spark.range(250_000).select(
+        F.lit("42").alias("user"), F.timestamp_seconds(F.lit(1_719_792_000) + F.col("id") * 252).alias("at"),
+        F.format_string("%08d", "id").alias("order"), (F.col("id") % 5 == 0).alias("failed"), "id")
+    got = sequence_per_entity(orders, "user", "at", "order", ~F.col("failed"), {"failures": "failed"})
+    purchases = F.col("id") - F.floor((F.col("id") + 4) / 5) + 1
+    wrong = got.where((F.col("attempt_number") != F.col("id") + 1)
+                      | (F.col("failures") != F.floor((F.col("id") + 4) / 5))
+                      | ~F.col("qualifying_number").eqNullSafe(F.when(~F.col("failed"), purchases)))
+    assert got.count() == 250_000 and wrong.count() == 0
