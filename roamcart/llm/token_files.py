@@ -37,6 +37,8 @@ END_ID = 0
 PART_BYTES = 8 << 20
 KEYS_PER_BUCKET = 4
 _WIDE_SPACE = r" [\s\x0b\x1c-\x1f\x85\p{Z}]"
+_SPACED_WORD = r"^ [^\s\x0b\x1c-\x1f\x85\p{Z}][^ ]*$"
+WORDS_AT_ONCE = 64
 PART_SCHEMA = ("first_doc bigint, last_doc bigint, n_ids bigint, id_bytes int, doc_ids array<bigint>, "
                "displacements binary, slots binary, ids binary")
 _SLOT = np.dtype([("start", "<u8"), ("count", "<u4"), ("fingerprint", "<u4")])
@@ -51,12 +53,20 @@ class ByteLevelEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
+        self.spaced = np.array(["\u0120" in (self.tokenizer.id_to_token(i) or "") for i in range(self.vocabulary)])
         self.words = WordEncoder(self._encode)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
-        lists = [e.ids for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-        at = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
-        return pa.ListArray.from_arrays(at, np.fromiter((i for x in lists for i in x), np.int32, at[-1]))
+        """The ids of each word. Words with a space before them go in runs: a token with a space starts the next word."""
+        spaced = pc.match_substring_regex(texts, _SPACED_WORD)
+        words, others = texts.filter(spaced).to_pylist(), texts.filter(pc.invert(spaced)).to_pylist()
+        runs = ["".join(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        ids = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(runs + others, add_special_tokens=False)]
+        joined = np.concatenate([np.zeros(0, np.int32), *ids[:len(runs)]])
+        begins = np.concatenate([np.flatnonzero(self.spaced[joined]),
+                                 len(joined) + np.cumsum([0, *(len(x) for x in ids[len(runs):])])]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(begins, np.concatenate([joined, *ids[len(runs):]]))
+        return lists.take(pa.array(np.argsort(np.argsort(~np.array(spaced), kind="stable"))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's ids start (plus the end)."""
