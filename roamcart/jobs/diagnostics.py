@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roamcart.functions.numeric import convert_to_usd
+from roamcart.functions.numeric import convert_to_usd, ratio
 from roamcart.functions.time import calendar_day_diff, instant_literal, parse_utc_timestamp
 from roamcart.jobs.common import Models
-from roamcart.plans.staging import stage_exchange_rates
+from roamcart.plans import models
+from roamcart.plans.staging import stage_exchange_rates, stage_orders
 from roamcart.sources import raw
 
 ACCEPTED_STATUSES = ("completed", "refunded", "failed")
@@ -152,3 +153,66 @@ def refund_lag_days(spark: SparkSession, source_dir: str) -> DataFrame:
         "lag_days", "refunded_orders",
         (F.col("refunded_orders") / total).alias("share"),
         (F.sum("refunded_orders").over(upto) / total).alias("cumulative_share"))
+
+
+def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often orders move from one status to the next, and how long that takes.
+
+    Transitions out of a final status, or between rows of the same instant, show
+    where the newest status may not be the current one. Copies of a row count once.
+    """
+    steps = Models(spark, source_dir).staged_orders.select("order_id", "updated_at", "status").distinct()
+    in_order = Window.partitionBy("order_id").orderBy("updated_at", F.col("status").asc_nulls_first())
+    moves = steps.select(
+        "order_id", F.col("status").alias("from_status"), "updated_at",
+        F.lead(F.struct("updated_at", "status")).over(in_order).alias("_next")).where(F.col("_next").isNotNull())
+    hours = (F.unix_micros("_next.updated_at") - F.unix_micros("updated_at")) / F.lit(3_600_000_000.0)
+    per_order = moves.groupBy("order_id", "from_status", F.col("_next.status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("_moves"), F.sum(hours).alias("_hours"),
+        F.count_if(F.col("_next.updated_at") == F.col("updated_at")).alias("_same"))
+    return per_order.groupBy("from_status", "to_status").agg(
+        F.sum("_moves").alias("transitions"), F.count(F.lit(1)).alias("orders"),
+        F.sum("_same").alias("same_instant"), (F.sum("_hours") / F.sum("_moves")).alias("avg_hours"))
+
+
+def _missing_shares(rows: DataFrame, field: str, segments: list[str]) -> DataFrame:
+    """Missing values of `field` by each of the segment columns and by month of creation."""
+    kinds = {**{s: F.col(s) for s in segments}, "month": F.date_format("created_at", "yyyy-MM")}
+    pairs = F.array(*[F.struct(F.lit(k).alias("segment_kind"), c.alias("segment")) for k, c in kinds.items()])
+    return (rows.select(F.col(field).isNull().alias("_missing"), F.inline(pairs))
+            .groupBy("segment_kind", "segment")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("_missing")).alias("missing"))
+            .select(F.lit(field).alias("field"), "*"))
+
+
+def missing_country_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where signup and card countries are missing, by segment and month, beside the overall share."""
+    m = Models(spark, source_dir)
+    rows = _missing_shares(m.users, "ip_country", ["platform", "acquisition_channel"]).unionByName(
+        _missing_shares(m.latest, "card_country", ["payment_method"]))
+    # Every kind of segment covers all rows of its field once, so sums over all kinds give the overall share.
+    field = Window.partitionBy("field")
+    return rows.select("field", "segment_kind", "segment", "records", "missing",
+                       ratio("missing", "records").alias("missing_share"),
+                       ratio(F.sum("missing").over(field), F.sum("records").over(field)).alias("overall_share"))
+
+
+def orders_missed_by_daily_runs(spark: SparkSession, source_dir: str, run_hour: int = 8) -> DataFrame:
+    """Orders that daily runs leave absent or outdated, and the day to run again for each.
+
+    The run for a UTC day starts at `run_hour` on the next day and reads the status
+    rows updated on its day that have landed by then; later ones are never read.
+    """
+    m = Models(spark, source_dir)
+    run = (F.date_add(F.to_date(parse_utc_timestamp("updated_at")), 1).cast("timestamp")
+           + F.expr(f"INTERVAL {int(run_hour)} HOURS"))
+    read = models.latest_status(stage_orders(m.raw_status_log.where(F.col("loaded_at") < run)))
+    row = F.struct(*models.LATEST_STATUS_COLUMNS)
+    actual = m.latest.select("order_id", row.alias("actual"))
+    stored = read.select("order_id", row.alias("stored"))
+    return (actual.join(stored, "order_id", "left").where(~F.col("actual").eqNullSafe(F.col("stored")))
+            .select("order_id", "actual.user_id",
+                    F.when(F.col("stored").isNull(), "missing").otherwise("stale").alias("issue"),
+                    F.col("stored.status").alias("stored_status"), F.col("stored.updated_at").alias("stored_updated_at"),
+                    F.col("actual.status").alias("actual_status"), F.col("actual.updated_at").alias("actual_updated_at"),
+                    F.to_date("actual.updated_at").alias("replay_day")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roamcart.functions.numeric import ratio
-from roamcart.functions.time import calendar_day_diff, month_start
+from roamcart.functions.time import calendar_day_diff, instant_literal, month_start
 from roamcart.jobs.common import Models, customers_mart_of, orders_mart_of
 from roamcart.operators.aggregates import share_of_total
 
@@ -410,3 +410,66 @@ def repeat_rate_by_first_payment_method(spark: SparkSession, source_dir: str,
     """
     return _repeat_by_first_purchase(
         spark, source_dir, {"order_payment_method": "first_payment_method"}, orders, customers)
+
+
+# --------------------------------------------------------------------------- coming back
+
+def repeat_rate_by_signup_to_first_purchase_gap(spark: SparkSession, source_dir: str,
+                                                customers: DataFrame | None = None) -> DataFrame:
+    """Repeat shares by how many calendar days after signup the first purchase came."""
+    days = calendar_day_diff("first_purchase_at", "signup_at")
+    gap = (F.when(days < 0, "before_signup").when(days == 0, "same_day")
+           .when(days <= 7, "within_week").otherwise("later"))
+    buyers = customers_mart_of(spark, source_dir, customers).where(F.col("first_purchase_at").isNotNull())
+    return (buyers.groupBy(gap.alias("gap"))
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if(F.col("is_repeat_purchaser")).alias("repeat_purchasers"),
+                 F.count_if(F.col("has_repeat_within_90d")).alias("repeat_within_90d"))
+            .select("gap", "customers", "repeat_purchasers",
+                    ratio("repeat_purchasers", "customers").alias("repeat_share"),
+                    "repeat_within_90d",
+                    ratio("repeat_within_90d", "customers").alias("repeat_share_90d")))
+
+
+def reengagement_list(spark: SparkSession, source_dir: str, as_of="2026-07-01",
+                      customers: DataFrame | None = None) -> DataFrame:
+    """Every buyer with the days since their last purchase and a campaign stage.
+
+    Buyers are worth a nudge 30 to 35 days after a purchase, when a 30-day plan has
+    just run out; after 90 days they count as churned.
+    """
+    days = calendar_day_diff(instant_literal(as_of), "last_purchase_at")
+    stage = (F.when(days < 30, "recent").when(days <= 35, "nudge")
+             .when(days <= 90, "overdue").otherwise("churned"))
+    buyers = customers_mart_of(spark, source_dir, customers).where(F.col("total_purchases") >= 1)
+    return buyers.select("user_id", "acquisition_channel", "total_purchases", "total_revenue_usd",
+                         "last_purchase_at", days.alias("days_since_last_purchase"), stage.alias("stage"))
+
+
+def failed_attempt_recovery(spark: SparkSession, source_dir: str,
+                            orders: DataFrame | None = None) -> DataFrame:
+    """Per payment method: failed attempts, and how many customers try again and succeed.
+
+    Each order appears under its own attempt number and under the one before, so an
+    attempt meets the next one in a group of two rows and no customer, however
+    active, fills a task. The exact median keeps a count per distinct gap.
+    """
+    attempts = orders_mart_of(spark, source_dir, orders).where(F.col("user_id").isNotNull()).select(
+        "user_id", F.explode(F.array(F.lit(0), F.lit(1))).alias("_ahead"),
+        "customer_attempt_number", "order_is_failed",
+        F.struct("order_created_at", "order_payment_method",
+                 F.col("customer_purchase_number").isNotNull().alias("bought")).alias("_order"))
+    pairs = (attempts.groupBy("user_id", (F.col("customer_attempt_number") - F.col("_ahead")).alias("_attempt"))
+             .agg(F.max(F.when((F.col("_ahead") == 0) & F.col("order_is_failed"), F.col("_order"))).alias("failed"),
+                  F.max(F.when(F.col("_ahead") == 1, F.col("_order"))).alias("next"))
+             .where(F.col("failed").isNotNull()))
+    recovered = F.col("next.bought")
+    other = ~F.col("next.order_payment_method").eqNullSafe(F.col("failed.order_payment_method"))
+    hours = (F.unix_micros("next.order_created_at") - F.unix_micros("failed.order_created_at")) / F.lit(3_600_000_000.0)
+    return (pairs.groupBy(F.col("failed.order_payment_method").alias("order_payment_method"))
+            .agg(F.count(F.lit(1)).alias("failed_attempts"), F.count("next").alias("retried"),
+                 F.count_if(recovered).alias("recovered"),
+                 F.count_if(recovered & other).alias("recovered_other_method"),
+                 F.median(hours).alias("median_hours_to_retry"))
+            .select("order_payment_method", "failed_attempts", "retried", "recovered", "recovered_other_method",
+                    ratio("recovered", "failed_attempts").alias("recovery_share"), "median_hours_to_retry"))

@@ -67,6 +67,16 @@ def history_of_changed_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFra
     return df.join(k, df[key].eqNullSafe(k["_changed_key"]), "left_semi")
 
 
+def versions_by_month(history: DataFrame, valid_from: str, valid_to: str, latest: str | None) -> DataFrame:
+    """Each version once for each month it is valid in, up to the month of `latest` (`_h_month`)."""
+    end = F.lit(latest).cast("timestamp")
+    return history.where(F.col(valid_from) <= end).withColumn(
+        "_h_month",
+        F.explode(F.sequence(F.date_trunc("month", F.col(valid_from)).cast("date"),
+                             F.date_trunc("month", F.least(valid_to, end)).cast("date"),
+                             F.expr("INTERVAL 1 MONTH"))))
+
+
 def convert_asof_rate(df: DataFrame, history: DataFrame, amount: str, currency: str, ts: str,
                       rate_out: str = "asof_usd_rate", out: str = "amount_usd_asof",
                       max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -76,8 +86,9 @@ def convert_asof_rate(df: DataFrame, history: DataFrame, amount: str, currency:
     `roamcart.operators.scd2`). Small histories are broadcast and joined on the
     currency with the range as a join condition (a broadcast hash join, never a
     nested loop). A large history is instead cut into calendar months: each
-    version is repeated for each month it spans and the join key becomes
-    (currency, month), so one popular currency does not land in one task.
+    version is repeated for each month it spans, up to the latest order, and the
+    join key becomes (currency, month), so one popular currency does not land in
+    one task.
     """
     h = history.select(F.col("currency").alias("_h_currency"), F.col("usd_rate").alias("_h_rate"),
                        F.col("valid_from").alias("_h_from"), F.col("valid_to").alias("_h_to"))
@@ -87,12 +98,7 @@ def convert_asof_rate(df: DataFrame, history: DataFrame, amount: str, currency:
     if n <= max_broadcast_rows:
         joined = df.join(F.broadcast(h), (df[currency] == F.col("_h_currency")) & in_range, "left")
     else:
-        upper = F.coalesce(F.col("_h_to"), F.lit("9999-12-01").cast("timestamp"))
-        months = h.withColumn(
-            "_h_month",
-            F.explode(F.sequence(F.date_trunc("month", F.col("_h_from")).cast("date"),
-                                 F.date_trunc("month", upper).cast("date"),
-                                 F.expr("INTERVAL 1 MONTH"))))
+        months = versions_by_month(h, "_h_from", "_h_to", df.agg(F.max(ts).cast("string")).first()[0])
         left = df.withColumn("_o_month", F.date_trunc("month", F.col(ts)).cast("date"))
         joined = left.join(
             months,
