@@ -26,7 +26,8 @@ class CheckFailed(RuntimeError):
     """An error-severity data check failed and the build was asked to stop."""
 
 
-def _check_layer(tables: dict[str, DataFrame], checks, block_on_error: bool) -> DataFrame:
+def check_layer(tables: dict[str, DataFrame], checks, block_on_error: bool) -> DataFrame:
+    """Run the checks of one layer; raise `CheckFailed` for an error if the caller wants to stop there."""
     report = run_checks(tables, checks)
     if block_on_error:
         errors = report.where("outcome = 'error'").limit(1).collect()
@@ -51,7 +52,7 @@ def build_all(spark: SparkSession, source_dir: str, root: str | None = None,
             "marts": lambda: ({"orders": models.orders_mart(w["orders_numbered"]),
                                "customers": w["customers"].select(*models.CUSTOMERS_MART_COLUMNS)}, MART_CHECKS),
         }[layer]()
-        reports.append(_check_layer({**tables, "stage_users": m.users}, checks, block_on_error))
+        reports.append(check_layer({**tables, "stage_users": m.users}, checks, block_on_error))
 
     tables = full_refresh(spark, source_dir, f"{root}/tables", after_layer=check)
     reduce(DataFrame.unionByName, reports).write.mode("overwrite").parquet(f"{root}/check_results")

@@ -39,12 +39,12 @@ ROLLUP_BUCKETS = 16
 class WarehouseTables:
     """The stored models of one workspace folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, count_changes: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         # Frames read back by the last full refresh, keyed by model name.
         self.written: dict[str, DataFrame] = {}
-        order_layout = dict(cluster_by=("order_id", "user_id"))
+        order_layout = dict(cluster_by=("order_id", "user_id"), count_changes=count_changes)
         self.staged = StoredTable(spark, f"{self.root}/stage_orders", by_day("created_at"), **order_layout)
         self.latest = StoredTable(spark, f"{self.root}/latest_status", by_day("created_at"), **order_layout)
         self.enriched = StoredTable(spark, f"{self.root}/orders_enriched", by_day("order_created_at"),
@@ -53,10 +53,16 @@ class WarehouseTables:
                                     **order_layout)
         self.rollup = StoredTable(spark, f"{self.root}/customer_rollup",
                                   by_key_bucket("user_id", ROLLUP_BUCKETS), cluster_by=("user_id",),
-                                  partition_fixed_per_key=True)
+                                  partition_fixed_per_key=True, count_changes=count_changes)
         # A user's signup time comes from the registered-users table, one row per id.
         self.customers = StoredTable(spark, f"{self.root}/customers", by_day("signup_at"),
-                                     cluster_by=("user_id",), partition_fixed_per_key=True)
+                                     cluster_by=("user_id",), partition_fixed_per_key=True,
+                                     count_changes=count_changes)
+
+    def updated_daily(self) -> dict[str, StoredTable]:
+        """The tables that a daily run updates, in the order in which they depend on each other."""
+        return {"latest_status": self.latest, "orders_enriched": self.enriched, "orders_numbered": self.numbered,
+                "customer_rollup": self.rollup, "customers": self.customers}
 
     def orders_mart(self, publish: bool = False) -> DataFrame:
         mart = models.orders_mart(self.numbered.read())
@@ -102,10 +108,18 @@ def latest_status_upsert(tables: WarehouseTables, raw_log: DataFrame, start, end
 
 
 def run_window(spark: SparkSession, source_dir: str, tables: WarehouseTables, start, end,
-               scratch: str) -> DataFrame:
-    """One daily incremental run over `[start, end)` against stored `tables`; the affected users."""
+               scratch: str, after_table: Callable[[str, DataFrame], None] | None = None) -> DataFrame:
+    """One daily incremental run over `[start, end)` against stored `tables`; the affected users.
+
+    `after_table` gets the name and rows of each table once it is updated; if it
+    raises, the tables that depend on that one stay as they were.
+    """
     m = Models(spark, source_dir)
+    done = after_table or (lambda name, rows: None)
+    for table in tables.updated_daily().values():
+        table.recover()
     latest_now, batch = latest_status_upsert(tables, m.raw_status_log, start, end)
+    done("latest_status", latest_now)
     # Orders whose stored row now comes from this window.
     changed = staged_updated_between(
         latest_now.join(batch.select("order_id"), "order_id", "left_semi"), start, end)
@@ -116,6 +130,7 @@ def run_window(spark: SparkSession, source_dir: str, tables: WarehouseTables, st
 
     enriched_batch = models.orders_enriched(changed, m.users, m.rates, m.countries)
     enriched_now = tables.enriched.upsert(enriched_batch, "order_id")
+    done("orders_enriched", enriched_now)
 
     # An order may leave a customer or change anywhere in their history, so all of it
     # is numbered again; only rows that come out different are written.
@@ -126,12 +141,14 @@ def run_window(spark: SparkSession, source_dir: str, tables: WarehouseTables, st
         renumbered = renumbered.join(old, F.col("order_id") == F.col("_id"), "left").where(
             ~F.struct(*columns).eqNullSafe(F.col("_old"))).select(*columns)
     numbered_now = tables.numbered.upsert(renumbered, "order_id")
+    done("orders_numbered", numbered_now)
     rollup_batch = models.customer_rollup(history_of_changed_keys(numbered_now, affected, "user_id"))
     rollup_now = tables.rollup.upsert(rollup_batch, "user_id")
+    done("customer_rollup", rollup_now)
     users_affected = history_of_changed_keys(m.users, affected, "user_id")
     rollup_affected = history_of_changed_keys(rollup_now, affected, "user_id")
-    tables.customers.upsert(models.customers_mart(users_affected, rollup_affected, m.countries),
-                            "user_id")
+    done("customers", tables.customers.upsert(
+        models.customers_mart(users_affected, rollup_affected, m.countries), "user_id"))
     return affected
 
 

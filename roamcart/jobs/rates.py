@@ -36,6 +36,8 @@ class RateHistoryTable:
 
     def apply_pull(self, pull: DataFrame, pulled_at) -> DataFrame:
         """Apply one pull taken at `pulled_at`; rejects a pull that is not newer than the last one."""
+        self.table.recover()
+        self.applied.recover()
         last = self.applied.read().first()[0] if self.applied.exists() else None
         current = pull.select("currency", F.col("usd_rate").cast("decimal(38,9)").alias("usd_rate"))
         history = scd2_snapshot(self.read(), current, "currency", ["usd_rate"], pulled_at,

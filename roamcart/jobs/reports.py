@@ -14,6 +14,8 @@ from roamcart.functions.numeric import ratio
 from roamcart.functions.time import calendar_day_diff, instant_literal, month_start
 from roamcart.jobs.common import Models, customers_mart_of, orders_mart_of
 from roamcart.operators.aggregates import share_of_total
+from roamcart.operators.joins import convert_current_rate
+from roamcart.plans.models import LATEST_ORDER
 
 
 def _count_percent(part: str | Column, whole: str | Column, places: int | None = 1) -> Column:
@@ -473,3 +475,50 @@ def failed_attempt_recovery(spark: SparkSession, source_dir: str,
                  F.median(hours).alias("median_hours_to_retry"))
             .select("order_payment_method", "failed_attempts", "retried", "recovered", "recovered_other_method",
                     ratio("recovered", "failed_attempts").alias("recovery_share"), "median_hours_to_retry"))
+
+
+# --------------------------------------------------------------------------- restatements
+
+def revenue_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's completed revenue looks at every later month end, at current rates.
+
+    An order's state holds from the end of the month it was updated in until the end
+    of the month of its next update. Each state adds to its order month at the start
+    of that span and is taken off at its end, so the status log is read once however
+    many month ends there are; running sums over the few (month, month end) pairs
+    give the figures. `restated_usd` is the change since the month's first figure.
+    """
+    m = Models(spark, source_dir)
+    updated = month_start("updated_at").alias("_updated")
+    states = m.staged_orders.groupBy("order_id", updated).agg(F.max(F.struct(*LATEST_ORDER)).alias("_state"))
+    states = convert_current_rate(states.select("order_id", "_updated", "_state.*"), m.rates, "amount", "currency",
+                                  out="_usd").select("order_id", "_updated", month_start("created_at").alias("order_month"),
+                                                     F.coalesce("is_completed", F.lit(False)).alias("_done"), "_usd")
+    following = F.lead("_updated").over(Window.partitionBy("order_id").orderBy("_updated"))
+    month = F.expr("INTERVAL 1 MONTH")
+    completed = F.when(F.col("_done"), 1).otherwise(0)
+    usd = F.coalesce(F.when(F.col("_done"), F.col("_usd")), F.lit(0)).cast("decimal(38,9)")
+
+    def change(at: Column, sign: int) -> Column:
+        return F.struct((F.greatest(at, "order_month") + month).alias("as_of"), F.lit(sign).alias("n"),
+                        (completed * sign).alias("done"), (usd if sign > 0 else -usd).alias("usd"))
+
+    changes = (states.withColumn("_next", following)
+               .select("order_month", "_updated", F.inline(F.array(
+                   change(F.col("_updated"), 1), F.when(F.col("_next").isNotNull(), change(F.col("_next"), -1)))))
+               .where(F.col("as_of").isNotNull())
+               .groupBy("order_month", "as_of")
+               .agg(F.sum("n").alias("n"), F.sum("done").alias("done"), F.sum("usd").alias("usd"),
+                    F.max("_updated").alias("_updated")))
+    # From here on there is one row for each order month and month end.
+    so_far = Window.partitionBy("order_month").orderBy("as_of")
+    figures = changes.select(
+        "order_month", "as_of", F.sum("n").over(so_far).alias("n"), F.sum("done").over(so_far).alias("completed_orders"),
+        F.sum("usd").over(so_far).cast("decimal(38,9)").alias("revenue_usd"),
+        (F.lead("as_of").over(so_far) - month).alias("_until"),
+        (F.max("_updated").over(Window.partitionBy()) + month).alias("_last"))
+    figures = figures.where((F.col("n") > 0) & (F.col("as_of") <= F.col("_last")))
+    return figures.select(
+        "order_month", F.explode(F.sequence("as_of", F.least("_until", "_last"), month)).alias("as_of"),
+        "completed_orders", "revenue_usd",
+        (F.col("revenue_usd") - F.first("revenue_usd").over(so_far)).cast("decimal(38,9)").alias("restated_usd"))

@@ -22,6 +22,20 @@ def assert_unique_keys(batch: DataFrame, key: str | Sequence[str]) -> None:
         raise DuplicateKeyError(f"batch repeats key {dup[0].asDict()}")
 
 
+def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> tuple[int, int]:
+    """How many keys are new in `after`, and how many of its rows differ from `before` in another column.
+
+    NULL equals NULL, in keys and in other columns. Keys are unique on both sides.
+    """
+    others = [c for c in after.columns if c not in key and c in before.columns]
+    old = before.select(F.struct(*key).alias("_key"), F.struct(*others).alias("_old"))
+    new = after.select(F.struct(*key).alias("_new_key"), F.struct(*others).alias("_new"))
+    joined = new.join(old, F.col("_new_key").eqNullSafe(F.col("_key")), "left")
+    row = joined.agg(F.count_if(F.col("_key").isNull()),
+                     F.count_if(F.col("_key").isNotNull() & ~F.col("_new").eqNullSafe(F.col("_old")))).first()
+    return row[0], row[1]
+
+
 def merge_upsert(target: DataFrame, batch: DataFrame, key: str,
                  version: Sequence[str] | None = None,
                  allow_new_columns: bool = False) -> DataFrame:

@@ -157,10 +157,17 @@ class StoredTable:
     The partition value of a key must not change (an order's creation day, a
     user's signup day, a hash of the key); otherwise a replaced row would be
     left behind in its old partition.
+
+    While a staging folder is copied into the table, a marker beside the table names
+    it. If that copy is interrupted, the next upsert (or `recover`) completes it.
+
+    With `count_changes`, an upsert also counts the keys it inserts and those whose
+    rows it changes, as `changes`.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition: Column | None = None,
-                 cluster_by: tuple[str, ...] = (), partition_fixed_per_key: bool = False):
+                 cluster_by: tuple[str, ...] = (), partition_fixed_per_key: bool = False,
+                 count_changes: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition = partition
@@ -168,6 +175,9 @@ class StoredTable:
         # True when a key's partition value can never change (a hash of the key,
         # a signup day): upserts then skip looking up where the keys are stored.
         self.partition_fixed_per_key = partition_fixed_per_key
+        self.count_changes = count_changes
+        self.changes = (0, 0)
+        self._pending = f"{self.root}.pending"
 
     def exists(self) -> bool:
         return path_exists(self.spark, f"{self.root}/_SUCCESS")
@@ -207,8 +217,21 @@ class StoredTable:
     def replace(self, df: DataFrame) -> DataFrame:
         """Rebuild the table from `df`; return it read back from storage."""
         self._write(self._layout(df), self.root, dynamic=False)
+        if read_marker(self.spark, self._pending):
+            write_marker(self.spark, self._pending)
         return self.read()
 
+    def recover(self) -> None:
+        """Complete an earlier copy into the table that was interrupted; call before reading to update.
+
+        Only one job may write to a table at a time. The staging folder of the
+        interrupted run is left in place.
+        """
+        pending = read_marker(self.spark, self._pending)
+        if pending:
+            kind, staging = pending.split(" ", 1)
+            self._copy(staging, dynamic=kind == "partitions")
+
     def rewrite(self, df: DataFrame) -> DataFrame:
         """Replace the table by rows made from it; they are written elsewhere before its files go."""
         return self._overwrite_from(self._stage(df), dynamic=False, merge_schema=False)
@@ -225,6 +248,8 @@ class StoredTable:
         """
         from roamcart.operators.merge import assert_unique_keys
 
+        self.recover()
+        self.changes = (0, 0)
         # The batch is read several times below; it is computed once.
         kept = f"{self.root}.batch-{uuid.uuid4().hex[:12]}"
         batch.write.parquet(kept)
@@ -235,16 +260,21 @@ class StoredTable:
         return table
 
     def _merge(self, batch: DataFrame, key: str, version, allow_new_columns: bool, merge_schema: bool) -> DataFrame:
-        from roamcart.operators.merge import merge_upsert
+        from roamcart.operators.merge import changed_rows, merge_upsert
 
         if not self.exists():
             self._write(self._layout(batch), self.root, dynamic=False)
+            if self.count_changes:
+                self.changes = (batch.count(), 0)
             return self.read(merge_schema)
         stored = self.spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(self.root)
         if self.partition is None:
             merged = merge_upsert(stored, batch, key, version=version,
                                   allow_new_columns=allow_new_columns)
-            return self._overwrite_from(self._stage(merged), dynamic=False, merge_schema=merge_schema)
+            staging = self._stage(merged)
+            if self.count_changes:
+                self.changes = changed_rows(stored, self.spark.read.parquet(staging), [key])
+            return self._overwrite_from(staging, dynamic=False, merge_schema=merge_schema)
         # Touched partition values: at most one per calendar day (or bucket), so
         # these lists stay small whatever the data volume.
         incoming = {r[0] for r in batch.select(self.partition.alias("_p")).distinct().collect()}
@@ -261,6 +291,8 @@ class StoredTable:
         target = stored.where(F.col(PARTITION_COLUMN).isin(touched)).drop(PARTITION_COLUMN)
         merged = merge_upsert(target, batch, key, version=version, allow_new_columns=allow_new_columns)
         staging = self._stage(merged)
+        if self.count_changes:  # rows of other partitions stay as they are
+            self.changes = changed_rows(target, self.spark.read.parquet(staging).drop(PARTITION_COLUMN), [key])
         written = {n.split("=", 1)[1] for n in list_children(self.spark, staging) if "=" in n}
         if all(str(t) in written for t in touched):
             return self._overwrite_from(staging, dynamic=True, merge_schema=merge_schema)
@@ -285,7 +317,12 @@ class StoredTable:
 
     def _overwrite_from(self, staging: str, dynamic: bool, merge_schema: bool) -> DataFrame:
         """Overwrite the table (or only the partitions present) from a staging folder, then drop it."""
-        staged = self.spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(staging)
-        self._write(staged, self.root, dynamic=dynamic and self.partition is not None)
+        write_marker(self.spark, self._pending, f"{'partitions' if dynamic else 'table'} {staging}")
+        self._copy(staging, dynamic)
         delete_path(self.spark, staging)
         return self.read(merge_schema)
+
+    def _copy(self, staging: str, dynamic: bool) -> None:
+        staged = self.spark.read.option("mergeSchema", "true").parquet(staging)
+        self._write(staged, self.root, dynamic=dynamic and self.partition is not None)
+        write_marker(self.spark, self._pending)

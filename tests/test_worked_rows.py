@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import status_rows, users, write_source
-from roamcart.jobs import diagnostics, reports
+from roamcart.jobs import diagnostics, modeling, reports
 from roamcart.operators.joins import convert_asof_rate, versions_by_month
 
 
@@ -58,6 +58,37 @@ def test_status_history(spark, source):
         ("f", "3", "missing", None, None, "failed", dt.datetime(2026, 6, 1), dt.date(2026, 6, 1))}
 
 
+def test_month_ends_restate_earlier_months(spark, source):
+    got = {(f"{r['order_month']:%m}", f"{r['as_of']:%m}"): tuple(r)[2:]
+           for r in reports.revenue_restatement_by_month(spark, source).collect()}
+    ten, five, none = Decimal(10), Decimal(5), Decimal(0)
+    assert got == {
+        **{("01", f"{a:02}"): (1, ten, none) for a in range(2, 8)},
+        **{("03", f"{a:02}"): (1, ten, none) for a in range(4, 8)},
+        # e is refunded within its own month, so no month end ever saw it completed
+        ("05", "06"): (0, none, none), ("05", "07"): (0, none, none), ("06", "07"): (0, none, none)}
+    log = status_rows(spark, [
+        ("x", "1", "2026-01-05 00:00:00", "2026-01-05 00:00:00", 5, "USD", "completed"),
+        ("x", "1", "2026-01-05 00:00:00", "2026-02-10 00:00:00", 5, "USD", "refunded")])
+    folder = write_source(spark, f"{source}/refunded_later", log, users(spark, [(1, "2026-01-01 00:00:00")]))
+    later = reports.revenue_restatement_by_month(spark, folder).select("completed_orders", "revenue_usd", "restated_usd")
+    assert _rows(later) == {(1, five, none), (0, none, -five)}
+
+
+def test_history_known_at_each_order(spark, tmp_path):
+    log = status_rows(spark, [
+        ("a", "1", "2026-01-01 00:00:00", "2026-01-01 00:00:00", 5, "USD", "completed"),
+        ("a", "1", "2026-01-01 00:00:00", "2026-01-20 00:00:00", 5, "USD", "refunded"),
+        ("b", "1", "2026-01-10 00:00:00", "2026-01-10 00:00:01", 5, "USD", "failed"),
+        ("c", "1", "2026-01-10 00:00:00", "2026-01-10 00:00:00", 5, "USD", "pending"),
+        ("d", "1", "2026-02-01 00:00:00", "2026-02-01 00:00:00", 5, "USD", "completed"),
+        ("e", None, "2026-02-01 00:00:00", "2026-02-01 00:00:00", 5, "USD", "completed")])
+    folder = write_source(spark, str(tmp_path), log, users(spark, [(1, "2026-01-01 00:00:00")]))
+    got = modeling.customer_history_known_at_order(spark, folder).drop("user_id", "order_created_at")
+    # At c, the outcome of b was not known yet.
+    assert _rows(got) == {("a", 0, 0, 0, 0), ("b", 1, 0, 0, 0), ("c", 1, 0, 0, 1), ("d", 0, 1, 1, 1), ("e", 0, 0, 0, 0)}
+
+
 def test_missing_countries(spark, source):
     got = {tuple(r)[:3]: tuple(r)[3:] for r in diagnostics.missing_country_shares(spark, source).collect()}
     assert got["ip_country", "platform", "ios"] == (2, 1, 0.5, 1 / 3)
