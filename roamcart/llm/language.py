@@ -31,6 +31,7 @@ from roamcart.llm.words import sliced, text_bytes
 HOLD_OUT = 5
 DOCS_PER_LANGUAGE = 300
 SAMPLE_CHARS = 2000
+PICKING_SHARES = 16
 STRETCH = 64
 HIDDEN = 8
 SIDE_BY_SIDE = 2048
@@ -167,9 +168,13 @@ def train(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE, sample_chars:
     """A tagger trained on a bounded sample of labelled documents; None if there are none."""
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()
                         & (F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT != 0))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").withColumn("nth", F.row_number().over(order))
-              .where(F.col("nth") <= per_language).select("doc_id"))
+    # The first documents by hash. They are picked within shares of a language first, so the
+    # task that settles a language gets at most `PICKING_SHARES * per_language` ids.
+    chosen = usable.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(PICKING_SHARES)).alias("share"))
+    for group in (["lang", "share"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language).drop("nth")
+    chosen = chosen.select("doc_id")
     begin = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.length("text") - sample_chars)) + 1
     rows = (usable.join(F.broadcast(chosen), "doc_id")  # at most `per_language` ids a language
             .select("doc_id", "lang", F.col("text").substr(begin.cast("int"), F.lit(sample_chars)).alias("text"))
