@@ -1,123 +1,168 @@
 """Licences of files: notices in their texts, or the nearest licence file above them.
 
-Each line of a file is compared with the notice of each known licence by the
-cosine of their TF-IDF vectors. A file's own notice wins. A file without one takes
-the licence of the nearest licence file in its directory or an ancestor of it.
+Three kinds of passages are compared with the known licences by the cosine of their
+TF-IDF vectors: each line of a file, the comment it begins with, and the whole text
+of a licence file. The templates are one-line notices, the standard file headers and
+the full licence texts (in `license_texts/`). An SPDX-License-Identifier tag is taken
+as it stands. A file's own licence wins. A file without one takes the licence of the
+nearest licence file in its directory or an ancestor of it.
 
 All of it is DataFrame expressions. Only lines that hold one of a notice's heavy
-terms are compared: without them the cosine can't reach the threshold.
+terms are compared: without them the cosine can't reach the threshold. Equal
+passages are compared once.
 
-Document frequencies are counted for the terms of the notices; any other term
-weighs as much as one that occurs in a single file. A null text has no notice; a
-file with a null path inherits nothing.
+Document frequencies are counted for every term over all files. A term that occurs n
+times in a passage counts 1 + ln n times, so that common words don't outweigh the
+others in long texts. A null text has no notice; a file with a null path inherits nothing.
 """
 
 from __future__ import annotations
 
-import math
+import json
 import re
-from collections import Counter
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roamcart.llm.tables import stored
+
 THRESHOLD = 0.8
 TERM = r"[a-z0-9]+(?:[.][0-9]+)*"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([^a-z]|$)"
+SPDX_TAG = r"(?i)SPDX-License-Identifier:[ \t]*([a-z0-9(][a-z0-9.+()-]*(?: +(?:AND|OR|WITH) +[a-z0-9.+()-]+)*)"
+BLOCK_COMMENT = r'''\A(?:(?:#!|<[?])[^\n]*\n)?\s*(/[*][\s\S]*?[*]/|<!--[\s\S]*?-->|"""[\s\S]*?""")'''
+COMMENT_LINE = r"^\s*(#|//|--|;|%|$)"
 
 # Short notices by which files declare a licence, keyed by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "AGPL-3.0-only": ["The GNU Affero General Public License is a free, copyleft license for"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
+                   "This project is licensed under the Apache License 2.0."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", "BSD 2-Clause License"],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "BSD 3-Clause License"],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0 International Public License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
+                     "Creative Commons Attribution-NonCommercial 4.0 International Public License"],
+    "CC-BY-NC-ND-4.0": ["Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International Public License"],
+    "CC-BY-NC-SA-4.0": ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International Public License"],
+    "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International Public License"],
+    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International Public License"],
     "GPL-2.0-only": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
+    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3.",
+                     "The GNU General Public License is a free, copyleft license for"],
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "MIT License",
+            "This project is licensed under the MIT License."],
     "MPL-2.0": ["This work is licensed under the Mozilla Public License, version 2.0."],
 }
 
 
-def _terms(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(TERM), F.lit(0))
-
-
-def term_weights(files: DataFrame, vocabulary: list[str]) -> tuple[dict[str, float], float]:
-    """Inverse document frequencies of the vocabulary, and the weight of a term seen once."""
-    held = F.array_intersect(F.array_distinct(_terms(F.col("text"))), F.array(*map(F.lit, vocabulary)))
-    counts = dict(files.where(F.col("text").rlike(_holds(vocabulary))).select(F.explode(held).alias("term"))
-                  .groupBy("term").count().collect())  # one row a vocabulary term at most
-    total = files.count()
-    weight = {t: math.log((1 + total) / (1 + counts.get(t, 0))) + 1 for t in vocabulary}
-    return weight, math.log((1 + total) / 2) + 1
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
 
 def _holds(terms: list[str]) -> str:
     return "(?i)(?<![a-z0-9])(" + "|".join(re.escape(t) for t in sorted(terms)) + ")(?![a-z0-9])"
 
 
-def _best_notice(notices: list[tuple[str, dict[str, float]]], weights: dict[str, float], rare: float):
-    """A function from a line's terms to (cosine, licence) of the notice most like it."""
-    known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
-
-    def add(state: Column, term: Column) -> Column:
-        # In sorted terms equal ones are neighbours; the n-th of them adds n^2 - (n - 1)^2 times the squared weight.
-        run = F.when(state["last"] == term, state["run"] + 1).otherwise(F.lit(1.0))
-        square = F.pow(F.coalesce(F.element_at(known, term), F.lit(rare)), F.lit(2.0))
-        return F.struct(term.alias("last"), run.alias("run"), (state["total"] + (2 * run - 1) * square).alias("total"))
-
-    def dot(terms: Column, vector: dict[str, float]) -> Column:
-        own = F.create_map(*[F.lit(x) for t, w in vector.items() for x in (t, w * weights[t])])
-        return F.aggregate(terms, F.lit(0.0), lambda total, t: total + F.coalesce(F.element_at(own, t), F.lit(0.0)))
-
-    def best(terms: Column) -> Column:
-        start = F.struct(F.lit("").alias("last"), F.lit(0.0).alias("run"), F.lit(0.0).alias("total"))
-        norm = F.aggregate(F.array_sort(terms), start, add, lambda state: F.greatest(F.sqrt(state["total"]), F.lit(1e-9)))
-        dots = []
-        for name, vector in notices:
-            dots.append(F.struct(dot(terms, vector).alias("score"), F.lit(name).alias("license")))
-        return F.struct(norm.alias("norm"), F.array_max(F.array(*dots)).alias("top"))
-
-    return best
-
-
-def own_notices(files: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The files with `own` (score, license) of their best line, or null."""
-    pattern = re.compile(TERM)
-    texts = [(name, Counter(pattern.findall(text.lower()))) for name, own in NOTICES.items() for text in own]
-    weights, rare = term_weights(files, sorted({t for _, terms in texts for t in terms}))
-    notices, heavy = [], set()
-    for name, terms in texts:
-        norm = math.sqrt(sum((n * weights[t]) ** 2 for t, n in terms.items()))
-        vector = {t: n * weights[t] / norm for t, n in terms.items()}
-        notices.append((name, vector))
-        left = 1.0
-        for t in sorted(vector, key=vector.get, reverse=True):  # what is left can't reach the threshold
-            if left < threshold**2:
+def _templates(spark: SparkSession) -> DataFrame:
+    """`passage` (its number), `license`, `text` and `is_notice` of every template."""
+    known = [(name, text, True) for name, own in NOTICES.items() for text in own]
+    for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt")):
+        known.append((path.name.removesuffix(".txt").removesuffix(".header"), path.read_text("utf-8"), False))
+    rows = [{"passage": str(k), "license": name, "text": text, "is_notice": short}
+            for k, (name, text, short) in enumerate(known)]
+    schema = "array<struct<passage: string, license: string, text: string, is_notice: boolean>>"
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema)))
+
+
+def term_counts(files: DataFrame) -> DataFrame:
+    """`term` and the number of `files` that hold it, for every term."""
+    return files.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").agg(
+        F.count("*").alias("files"))
+
+
+def _weights(passages: DataFrame, counts: DataFrame, total: int) -> DataFrame:
+    """`passage`, `term` and its TF-IDF `weight`."""
+    terms = passages.select("passage", F.explode(_terms(F.col("text"))).alias("term")).groupBy("passage", "term").count()
+    rarity = F.log((1 + F.lit(total)) / (1 + F.coalesce("files", F.lit(0)))) + 1
+    return terms.join(counts, "term", "left").select(
+        "passage", "term", ((1 + F.log("count")) * rarity).alias("weight"))
+
+
+def _lengths(weights: DataFrame) -> DataFrame:
+    return weights.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+
+
+def _heavy_terms(notices: DataFrame, threshold: float) -> list[str]:
+    """Terms of which a line must hold one to reach the threshold with any of the notices."""
+    vectors: dict[str, list[tuple[float, str]]] = {}
+    for r in notices.collect():  # a few terms a notice
+        vectors.setdefault(r["passage"], []).append((r["weight"] ** 2, r["term"]))
+    heavy = set()
+    for vector in vectors.values():
+        left = total = sum(square for square, _ in vector)
+        for square, term in sorted(vector, reverse=True):  # what is left can't reach the threshold
+            if left < threshold**2 * total:
                 break
-            heavy.add(t)
-            left -= vector[t] ** 2
-    some = _holds(sorted(heavy))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(some))
-    best = F.transform(F.transform(lines, _terms), _best_notice(notices, weights, rare))
-    scores = F.transform(best, lambda b: F.struct(
-        (b["top"]["score"] / b["norm"]).alias("score"), b["top"]["license"].alias("license")))
-    own = F.when(F.col("text").rlike(some), F.array_max(scores))
-    return files.withColumn("own", own).withColumn("own", F.when(F.col("own.score") >= threshold, F.col("own")))
+            heavy.add(term)
+            left -= square
+    return sorted(heavy)
+
+
+def _first_comment(text: Column) -> Column:
+    """The comment a text begins with, or an empty string."""
+    lines = F.split(text, "\n")
+    code = F.array_position(F.transform(lines, lambda line: ~line.rlike(COMMENT_LINE)), True)
+    leading = F.array_join(F.when(code == 0, lines).otherwise(F.slice(lines, F.lit(1), (code - 1).cast("int"))), "\n")
+    return F.when(text.rlike(r"\A\s*(#(?!!)|#![^\n]*\n\s*#|//|--|;|%)"), leading).otherwise(
+        F.regexp_extract(text, BLOCK_COMMENT, 1))
+
+
+def _best_licenses(passages: DataFrame, templates: DataFrame, weights: DataFrame, counts: DataFrame, total: int,
+                   threshold: float) -> DataFrame:
+    """`passage` and `own` (score, license) of the template most like it, where it reaches the threshold."""
+    known = (weights.join(_lengths(weights), "passage").join(templates.select("passage", "license"), "passage")
+             .select("term", F.col("passage").alias("template"), "license", (F.col("weight") / F.col("length")).alias("share")))
+    found = _weights(passages, counts, total)
+    dots = (found.join(F.broadcast(known), "term").groupBy("passage", "template", "license")
+            .agg(F.sum(F.col("weight") * F.col("share")).alias("dot")))
+    score = F.least(F.col("dot") / F.col("length"), F.lit(1.0))
+    return (dots.join(_lengths(found), "passage").where(score >= threshold)
+            .groupBy("passage").agg(F.max(F.struct(score.alias("score"), "license")).alias("own")))
 
 
 def scan_licenses(files: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """`license` of each file (`path`, `text` and any other columns but `text` are kept).
 
-    `license_score` is the cosine of the notice it rests on, and `inherited_from`
-    the directory of the licence file if the file has no notice itself. Where a
-    directory has several licence files, the best match counts.
+    `license_score` is the cosine of the template it rests on (1 for an SPDX tag), and
+    `inherited_from` the directory of the licence file if the file has no licence itself.
+    Where a directory has several licence files, the best match counts.
     """
+    spark = files.sparkSession
     kept = [c for c in files.columns if c != "text"]
+    total, counts = files.count(), stored(term_counts(files), "license-terms")
+    templates = _templates(spark)
+    weights = stored(_weights(templates, counts, total), "license-templates")
+    some = _holds(_heavy_terms(weights.join(templates.where("is_notice"), "passage", "left_semi"), threshold))
+
+    text, name = F.col("text"), F.regexp_extract("path", "([^/]*)$", 1)
+    is_license = F.coalesce(name.rlike(LICENSE_FILE), F.lit(False))
+    lines = F.when(text.rlike(some), F.filter(F.split(text, "\n"), lambda line: line.rlike(some)))
+    passages = F.concat(F.coalesce(lines, F.array().cast("array<string>")),
+                        F.array(_first_comment(text), F.when(is_license, text)))
+    tag = F.regexp_extract(text, SPDX_TAG, 1)
     directory = F.regexp_extract("path", "^(.*)/[^/]*$", 1)
-    scanned = own_notices(files, threshold).select(
-        F.struct(*kept).alias("file"), "own", F.coalesce(directory, F.lit("")).alias("directory"),
-        F.regexp_extract("path", "([^/]*)$", 1).rlike(LICENSE_FILE).alias("is_license"))
+    read = stored(files.select(
+        F.monotonically_increasing_id().alias("row"), F.struct(*kept).alias("file"),
+        F.coalesce(directory, F.lit("")).alias("directory"), is_license.alias("is_license"),
+        F.when(tag != "", F.struct(F.lit(1.0).alias("score"), tag.alias("license"))).alias("tag"),
+        F.array_distinct(F.filter(passages, lambda p: p != "")).alias("passages")), "license-passages")
+    each = read.select("row", F.explode("passages").alias("text")).withColumn("passage", F.sha2("text", 256))
+    best = _best_licenses(each.select("passage", "text").dropDuplicates(["passage"]), templates, weights, counts, total, threshold)
+    own = each.select("row", "passage").join(best, "passage").groupBy("row").agg(F.max("own").alias("best"))
+    scanned = stored(read.join(own, "row", "left").select(
+        "file", "directory", "is_license", F.coalesce("tag", "best").alias("own")), "license-files")
     declared = (scanned.where(F.col("is_license") & F.col("own").isNotNull())
                 .groupBy("directory").agg(F.max("own").alias("above")))
     # Ancestors are looked up once for each directory, not for each file.

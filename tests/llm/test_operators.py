@@ -231,6 +231,62 @@ def test_licenses(spark):
         None: (None, None), "v/LICENSE": (None, None), "v/u.txt": ("GPL-3.0-only", None)}
 
 
+def test_full_license_texts_headers_and_tags(spark):
+    # Files made up for the test, with the usual texts of the licences they declare.
+    mit = """Copyright (c) 2019 Some Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+    gpl = """Copyright (C) 2020 Some Author
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <http://www.gnu.org/licenses/>."""
+    texts = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
+    rows = [("m/LICENSE", mit), ("m/x.py", "import os"), ("g/a.py", "# " + gpl.replace("\n", "\n# ") + "\nimport os"),
+            ("g/b.c", "/*\n" + gpl + "\n*/\nint main() {}"), ("t/a.js", "// SPDX-License-Identifier: MIT OR Apache-2.0\nx()"),
+            ("r/README", "About\nThis project is licensed under the MIT License."), ("r/title.txt", "MIT License"),
+            ("n/LICENSE", "All rights reserved. Ask the author before any use of the software."), ("n/a.py", "# a note\nx = 1")]
+    want = {"m/LICENSE": "MIT", "m/x.py": "MIT", "g/a.py": "GPL-3.0-or-later", "g/b.c": "GPL-3.0-or-later",
+            "t/a.js": "MIT OR Apache-2.0", "r/README": "MIT", "r/title.txt": "MIT", "n/LICENSE": None, "n/a.py": None}
+    for name in ("Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0", "BSD-2-Clause", "CC-BY-4.0"):
+        with open(f"{texts}/{name}.txt", encoding="utf-8") as f:
+            rows.append((f"{name}/COPYING", "Copyright 2021 Some Author\n" + f.read()))
+        rows.append((f"{name}/src/x.py", "x = 1"))
+        want |= {f"{name}/COPYING": name, f"{name}/src/x.py": name}
+    with open(f"{texts}/GPL-3.0-only.txt", encoding="utf-8") as f:  # differs from the Affero licence in few other words
+        rows.append(("affero/COPYING", f.read().replace("GNU General", "GNU Affero General")))
+    rows.append(("affero/a.py", "# " + gpl.replace("GNU General", "GNU Affero General").replace("\n", "\n# ") + "\nx = 1"))
+    want |= {"affero/COPYING": "AGPL-3.0-only", "affero/a.py": "AGPL-3.0-or-later"}
+    rows += [(f"plain/{k}.txt", f"the text of file {k} is of no use to the others") for k in range(40)]
+    got = {r["path"]: r["license"] for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == want | {f"plain/{k}.txt": None for k in range(40)}
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     tree = sharding.cluster(8)
