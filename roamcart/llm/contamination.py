@@ -5,6 +5,8 @@ similarity is near zero. The search is therefore partitioned by size: items are
 put into classes of doubling length, and for each class every document is cut
 into overlapping windows of about twice that length. A window that holds an item
 is then similar to it, and one of `COMPONENTS` minima agrees with near certainty.
+Items of up to `SHORT` shingles are too small a part of any window for that. They
+are looked up by shingles of their own, so many that a match must hold one of them.
 Every pair found this way is checked exactly: the share of the item's distinct
 five-word shingles that occur anywhere in the document.
 
@@ -33,39 +35,78 @@ SHINGLE = 5
 THRESHOLD = 0.8
 COMPONENTS = 32
 SMALLEST_WINDOW = 16
+SHORT = 16
 BLOCK_BYTES = 32 << 20
 _SEEDS = mix(np.arange(1, COMPONENTS + 1, dtype=U64)) | U64(1)
 
 
+class HashTable:
+    """Items by hash."""
+
+    def __init__(self, values: np.ndarray, items: np.ndarray):
+        order = np.argsort(values, kind="stable")
+        self.values, self.items = values[order], items[order]
+        self.marks = np.zeros(1 << 20, bool)
+        self.marks[values >> U64(44)] = True
+
+    def pairs(self, hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """Pairs (document, item) for hashes, whose documents are `doc`."""
+        low, high = np.searchsorted(self.values, hashes), np.searchsorted(self.values, hashes, "right")
+        many = high - low
+        first = np.repeat(low - np.cumsum(many) + many, many)
+        return np.stack([np.repeat(doc, many), self.items[first + np.arange(many.sum())]], axis=1)
+
+
 class ItemIndex:
-    """The shingles of benchmark items and, per size class, their minima."""
+    """The shingles of benchmark items, a table of the short ones and, per size class, the minima of the others."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], threshold: float = THRESHOLD):
+        self.threshold = threshold
         found, at = shingles(*hash_words(pa.array(texts, pa.large_string()), lower=True), SHINGLE)
         words = np.diff(hash_words(pa.array(texts, pa.large_string()))[1])
         self.sets = [np.unique(found[a:b]) if n >= SHINGLE else found[:0]
                      for a, b, n in zip(at, at[1:], words, strict=False)]
         classes: dict[int, list[tuple[np.ndarray, int]]] = {}
         for item, own in enumerate(self.sets):
-            if len(own):
+            if len(own) > SHORT:
                 size = max(0, int(np.ceil(np.log2(len(own) / SMALLEST_WINDOW))))
                 classes.setdefault(size, []).append(((own * _SEEDS[:, None]).min(axis=1), item))
         self.classes = {}
         for size, rows in classes.items():
             values = np.concatenate([v for v, _ in rows])
             items = np.repeat([i for _, i in rows], COMPONENTS)
-            order = np.argsort(values, kind="stable")
-            marks = np.zeros(1 << 20, bool)
-            marks[values >> U64(44)] = True
-            self.classes[size] = values[order], items[order], marks
+            self.classes[size] = HashTable(values, items)
+        self.short = self._short_items()
+
+    def _short_items(self) -> HashTable | None:
+        """The short items by one shingle more than a match can lack, those that the fewest items share."""
+        short = [i for i, own in enumerate(self.sets) if 0 < len(own) <= SHORT]
+        if not short:
+            return None
+        every, shared = np.unique(np.concatenate([self.sets[i] for i in short]), return_counts=True)
+        values, items = [], []
+        for i in short:
+            own = self.sets[i]
+            lacking = len(own) - max(1, int(np.ceil(self.threshold * len(own))))
+            rarest = np.argsort(shared[np.searchsorted(every, own)], kind="stable")[:lacking + 1]
+            values.append(own[rarest])
+            items += [i] * len(rarest)
+        return HashTable(np.concatenate(values), np.array(items))
 
     def candidates(self, hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Pairs (document, item) that share a minimum in some window, each once."""
+        """Pairs (document, item) that share a short item's shingle or a minimum in some window, each once."""
+        pairs = []
+        if self.short:
+            rows = np.flatnonzero(self.short.marks[hashes >> U64(44)])
+            pairs.append(self.short.pairs(hashes[rows], np.searchsorted(at, rows, "right") - 1))
+        if self.classes and len(hashes):
+            pairs += self._window_pairs(hashes, at)
+        return np.unique(np.concatenate(pairs), axis=0) if pairs else np.zeros((0, 2), np.int64)
+
+    def _window_pairs(self, hashes: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
         counts = np.diff(at)
         place = np.arange(len(hashes)) - np.repeat(at[:-1], counts)
         cuts = np.flatnonzero(place % SMALLEST_WINDOW == 0)
-        if not len(cuts) or not self.classes:
-            return np.zeros((0, 2), np.int64)
         minima = np.stack([np.minimum.reduceat(hashes * seed, cuts) for seed in _SEEDS], axis=1)
         doc = np.searchsorted(at, cuts, "right") - 1
         nth = place[cuts] // SMALLEST_WINDOW
@@ -75,25 +116,21 @@ class ItemIndex:
                 keep = np.flatnonzero(nth % 2 == 0)
                 minima, doc, nth = np.minimum.reduceat(minima, keep), doc[keep], nth[keep] // 2
             if size in self.classes:
-                values, items, marks = self.classes[size]
+                table = self.classes[size]
                 window = minima.copy()
                 joined = np.flatnonzero(doc[:-1] == doc[1:])
                 window[joined] = np.minimum(minima[joined], minima[joined + 1])
-                rows, columns = np.nonzero(marks[window >> U64(44)])
-                wanted = window[rows, columns]
-                low, high = np.searchsorted(values, wanted), np.searchsorted(values, wanted, "right")
-                many = high - low
-                first = np.repeat(low - np.cumsum(many) + many, many)
-                pairs.append(np.stack([np.repeat(doc[rows], many), items[first + np.arange(many.sum())]], axis=1))
-        return np.unique(np.concatenate(pairs), axis=0) if pairs else np.zeros((0, 2), np.int64)
+                rows, columns = np.nonzero(table.marks[window >> U64(44)])
+                pairs.append(table.pairs(window[rows, columns], doc[rows]))
+        return pairs
 
-    def matches(self, texts: pa.Array, threshold: float) -> Iterator[tuple[int, int, int, int]]:
+    def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """(document, item, the item's shingles, those found) for items held by a document."""
         hashes, at = shingles(*hash_words(texts, lower=True), SHINGLE)
         for doc, item in self.candidates(hashes, at):
             own = self.sets[item]
             shared = int(np.isin(own, hashes[at[doc]:at[doc + 1]]).sum())
-            if shared >= threshold * len(own):
+            if shared >= self.threshold * len(own):
                 yield int(doc), int(item), len(own), shared
 
 
@@ -114,7 +151,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = THR
     schema = f"doc_id bigint, item_id {kind}, item_shingles int, shared_shingles int, containment double"
     found = docs.sparkSession.createDataFrame([], schema)
     for block in _item_blocks(items, block_bytes):
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([r["text"] for r in block]))
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([r["text"] for r in block], threshold))
         ids = [r["item_id"] for r in block]
 
         def search(batches: Iterator[pa.RecordBatch], index=index, ids=ids) -> Iterator[pa.RecordBatch]:
@@ -122,7 +159,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = THR
                 for part in sliced(batch, "text"):
                     doc_ids = part.column("doc_id")
                     rows = [(doc_ids[d].as_py(), ids[i], n, k, k / n)
-                            for d, i, n, k in index.value.matches(part.column("text"), threshold)]
+                            for d, i, n, k in index.value.matches(part.column("text"))]
                     if rows:
                         columns = list(zip(*rows, strict=True))
                         yield pa.RecordBatch.from_arrays(
@@ -138,13 +175,13 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, threshold: float = TH
                         block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns unchanged."""
     for block in _item_blocks(items, block_bytes):
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([r["text"] for r in block]))
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([r["text"] for r in block], threshold))
 
         def keep(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in sliced(batch, "text"):
                     clean = np.ones(part.num_rows, bool)
-                    clean[[d for d, *_ in index.value.matches(part.column("text"), threshold)]] = False
+                    clean[[d for d, *_ in index.value.matches(part.column("text"))]] = False
                     yield part.filter(pa.array(clean))
 
         docs = docs.mapInArrow(keep, docs.schema)

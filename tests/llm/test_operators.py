@@ -128,6 +128,15 @@ def test_contamination_equals_brute_force(spark, docs, by_id, texts):
     assert contamination.find_contamination(docs, table.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    draw = random.Random(6)
+    rows = [(d, " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(600))) for d in range(60)]
+    items = [(10 * d + n, " ".join(text.split()[7 * d:7 * d + n])) for d, text in rows for n in (5, 6, 7, 9)]
+    got = contamination.find_contamination(spark.createDataFrame(rows, "doc_id bigint, text string"),
+                                           spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == [(i // 10, i) for i, _ in items]
+
+
 def test_fingerprints(docs, by_id):
     got = {r["doc_id"]: r for r in fingerprints.compare_with_next(docs).collect()}
     ids = sorted(by_id, reverse=True)
