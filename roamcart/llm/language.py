@@ -11,6 +11,10 @@ sample: at most `DOCS_PER_LANGUAGE` labelled documents of each language, of each
 run of `SAMPLE_CHARS` characters at a position taken from the id's hash. Documents
 whose id's CRC-32 is divisible by `HOLD_OUT` are never learned from.
 
+The network only chooses among the languages it has learned. Whether a text is in the
+chosen one at all is told by its pairs of neighbouring letters (`LetterPairs`): held-out
+documents of the language set how likely they must be.
+
 A null text, or one without letters, is `und` with score 0. Documents without a
 language label, and languages that occur in held-out documents only, teach nothing.
 """
@@ -21,12 +25,13 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roamcart.llm.tables import read_table
-from roamcart.llm.words import sliced, text_bytes
+from roamcart.llm.words import lower_bytes, sliced, text_bytes
 
 HOLD_OUT = 5
 DOCS_PER_LANGUAGE = 300
@@ -37,7 +42,10 @@ HIDDEN = 8
 SIDE_BY_SIDE = 2048
 STEPS = 250
 BATCH = 384
-LEAST_SCORE = 0.0
+ODD_SHARE = 0.01  # the share of held-out documents that show how far odd ones stray from their language's usual score
+STRAY = 2.0  # a text may stray so many times as far,
+LEAST_STRAY = 0.3  # and by so much in any language
+SHORT_TEXT = 2.0  # by how much more a text of one pair may stray; n pairs: divided by the root of n
 UNKNOWN = "und"
 _PAD = 256
 _LETTER = re.compile(r"[^\W\d_]")
@@ -164,10 +172,10 @@ def stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(inside, data[np.minimum(place, len(data) - 1)] if len(data) else 0, _PAD), owner
 
 
-def train(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE, sample_chars: int = SAMPLE_CHARS) -> ByteTagger | None:
-    """A tagger trained on a bounded sample of labelled documents; None if there are none."""
+def _sample(docs: DataFrame, held_out: bool, per_language: int, sample_chars: int) -> pd.DataFrame:
+    """`doc_id`, `lang` and a run of `text` of at most `per_language` labelled documents of each language."""
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()
-                        & (F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT != 0))
+                        & ((F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT == 0) == F.lit(held_out)))
     # The first documents by hash. They are picked within shares of a language first, so the
     # task that settles a language gets at most `PICKING_SHARES * per_language` ids.
     chosen = usable.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(PICKING_SHARES)).alias("share"))
@@ -179,7 +187,12 @@ def train(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE, sample_chars:
     rows = (usable.join(F.broadcast(chosen), "doc_id")  # at most `per_language` ids a language
             .select("doc_id", "lang", F.col("text").substr(begin.cast("int"), F.lit(sample_chars)).alias("text"))
             .toPandas().sort_values("doc_id"))
-    rows = rows[[bool(_LETTER.search(t)) for t in rows["text"]]]
+    return rows[[bool(_LETTER.search(t)) for t in rows["text"]]]
+
+
+def train(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE, sample_chars: int = SAMPLE_CHARS) -> ByteTagger | None:
+    """A tagger trained on a bounded sample of labelled documents; None if there are none."""
+    rows = _sample(docs, False, per_language, sample_chars)
     if not len(rows):
         return None
     languages = sorted(set(rows["lang"]))
@@ -194,6 +207,61 @@ def train(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE, sample_chars:
     return tagger
 
 
+class LetterPairs:
+    """How likely letters follow each other in the learned languages, and each language's least score.
+
+    A text's score is the mean log probability of its bytes given the ones before, over
+    all pairs with a letter. Each pair counts as in the language where it is likeliest, so
+    that texts in several learned languages are recognised too. A-Z count as a-z, and
+    everything but letters as a space.
+    """
+
+    def __init__(self, learned: pd.DataFrame, held_out: pd.DataFrame):
+        self.languages = sorted(set(learned["lang"]))
+        self.table = np.full(1 << 16, -np.inf, np.float32)
+        for name in self.languages:
+            pairs, _ = self._pairs(pa.array(learned["text"][learned["lang"] == name], pa.large_string()))
+            counts = np.bincount(pairs, minlength=1 << 16).reshape(256, 256) + 0.01
+            self.table = np.maximum(self.table, np.log(counts / counts.sum(axis=1, keepdims=True)).ravel())
+        self.least = np.zeros(len(self.languages))
+        for k, name in enumerate(self.languages):
+            rows = held_out if name in set(held_out["lang"]) else learned
+            scores, many = self.scores(pa.array(rows["text"][rows["lang"] == name], pa.large_string()))
+            usual = np.median(scores)
+            odd = np.quantile(scores + SHORT_TEXT / np.sqrt(many), ODD_SHARE)
+            self.least[k] = usual - max(LEAST_STRAY, STRAY * (usual - odd))
+
+    @staticmethod
+    def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of neighbouring bytes as numbers, and the text of each."""
+        data, at = text_bytes(texts)
+        data = lower_bytes(data)
+        letter = ((data >= ord("a")) & (data <= ord("z"))) | (data >= 128)
+        data = np.where(letter, data, ord(" ")).astype(np.int32)
+        owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
+        real = (letter[:-1] | letter[1:]) & (owner[:-1] == owner[1:])
+        return (data[:-1] * 256 + data[1:])[real], owner[:-1][real]
+
+    def scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's score, and its number of pairs."""
+        pairs, owner = self._pairs(texts)
+        many = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
+        return np.bincount(owner, self.table[pairs], len(texts)) / many, many
+
+    def recognised(self, texts: pa.Array, names: list[str]) -> np.ndarray:
+        """Whether each text is in the language that `names` gives for it."""
+        place = {name: k for k, name in enumerate(self.languages)}
+        language = np.array([place.get(n, -1) for n in names], np.int64)
+        score, many = self.scores(texts)
+        return (language >= 0) & (score >= self.least[language] - SHORT_TEXT / np.sqrt(many))
+
+
+def letter_pairs(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE, sample_chars: int = SAMPLE_CHARS) -> LetterPairs | None:
+    """The letter pairs of the labelled languages; None if no document has a label to learn from."""
+    learned = _sample(docs, False, per_language, sample_chars)
+    return LetterPairs(learned, _sample(docs, True, per_language, sample_chars)) if len(learned) else None
+
+
 def _tag(tagger: ByteTagger | None, part: pa.RecordBatch) -> tuple[list[str], np.ndarray]:
     texts = part.column("text")
     known = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], bool)
@@ -220,15 +288,17 @@ def predict_language(docs: DataFrame, tagger: ByteTagger | None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, tagger: ByteTagger | None, least_score: float = LEAST_SCORE) -> DataFrame:
-    """The documents that are in a known language with at least `least_score`, all columns unchanged."""
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+def keep_identified(docs: DataFrame, tagger: ByteTagger | None, pairs: LetterPairs | None) -> DataFrame:
+    """The documents that are in one of the learned languages, all columns unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast((tagger, pairs))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in sliced(batch, "text"):
-                names, scores = _tag(shared.value, part)
-                yield part.filter(pa.array((np.array(names, object) != UNKNOWN) & (scores >= least_score)))
+                network, known = shared.value
+                names, _ = _tag(network, part)
+                keeps = known.recognised(part.column("text"), names) if known else np.zeros(len(names), bool)
+                yield part.filter(pa.array(keeps))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -32,6 +32,11 @@ _TO_LOWER = np.arange(256, dtype=np.uint8)
 _TO_LOWER[ord("A"):ord("Z") + 1] += 32
 
 
+def lower_bytes(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z in lower case."""
+    return _TO_LOWER[data]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one array, and where each text starts (plus the end)."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from roamcart.llm import (
     contamination,
     fingerprints,
@@ -227,6 +228,25 @@ def test_language_gradients_and_held_out_accuracy(spark, data_dir):
     assert {tuple(r)[1:] for r in language.predict_language(odd, None).collect()} == {("und", 0.0)}
 
 
+def test_texts_in_other_languages_are_dropped(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    draw = random.Random(1)
+    others = [  # made up for the test: Dutch, Italian, Polish, Finnish, Russian and letter noise
+        "De kinderen liepen gisteren door het bos en zagen daar een kleine vogel die niet meer kon vliegen.",
+        "Il gatto dorme sulla sedia mentre la nonna prepara il pranzo della domenica per tutta la famiglia. "
+        "Questa mattina abbiamo comprato il pesce fresco al mercato vicino al porto, poi siamo tornati a casa "
+        "perché pioveva troppo. Gli zii arrivano dopo mezzogiorno e portano sempre qualcosa di buono da bere.",
+        "Wczoraj wieczorem poszliśmy do kina, żeby zobaczyć nowy film, ale wszystkie bilety były już sprzedane.",
+        "Lapset leikkivät pihalla koko päivän, ja illalla he olivat niin väsyneitä, että nukahtivat heti.",
+        "Вчера вечером мы пошли в кино, но все билеты уже были проданы.",
+        "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=200)), "12 34 !", "", None]
+    more = spark.createDataFrame([(-k - 1, t, None) for k, t in enumerate(others)], docs.schema)
+    left = corpus_pipeline.identify_language(spark, docs.union(more), "")
+    ids = {r["doc_id"] for r in left.select("doc_id").collect()}
+    assert not {d for d in ids if d < 0}
+    assert len(ids) >= 0.995 * docs.count()
+
+
 def test_licenses(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Some words first.\nReleased under the MIT License."), ("a/b/c/x.txt", "nothing"),
