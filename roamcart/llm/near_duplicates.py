@@ -4,8 +4,9 @@
    and a sketch of `REGISTERS` exponentially spaced, truncated minima. Sketches of
    parts can be merged by taking the larger registers.
 2. Texts with equal sets are represented by their smallest document id.
-3. Bands of `BAND` registers are compared. Texts that agree on a whole band form
-   families; two texts at the threshold miss each other with a chance below 1e-6.
+3. Bands of registers are compared. Texts that agree on a whole band form families.
+   The bands are as wide as the threshold allows: two texts at the threshold miss
+   each other with a chance below `MISSED`.
 4. Within a family, pairs whose most likely similarity, estimated jointly from
    both sketches and both set sizes, is far below the threshold are passed over.
    The rest are confirmed on their full sets, unless already linked through others.
@@ -35,11 +36,9 @@ from roamcart.llm.words import U64, hash_words, mix, shingles, sliced
 
 SHINGLE = 5
 PERCENT = 85
-BAND = 6
-BANDS = 30
-REGISTERS = BAND * BANDS
+REGISTERS = 180
 BASE = 1.1
-ESTIMATE_SLACK = 0.13  # about five standard deviations of the estimate at the threshold
+MISSED = 1e-6
 FAMILY_SHINGLES = 2_000_000
 
 _SEEDS = (mix(np.arange(101, 101 + REGISTERS, dtype=U64)) >> U64(32)).astype(np.uint32) | np.uint32(1)
@@ -51,6 +50,13 @@ def registers_of(smallest: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / math.log(BASE)), 0, 255).astype(np.uint8)
 
 
+def band_width(percent: int) -> int:
+    """The most registers a band can have if texts of this similarity are to share one all but surely."""
+    differ = -math.log(1 - (1 - percent / 100) / 2 * (BASE - 1) / BASE) / math.log(BASE)
+    equal = 1 - 2 * differ  # the chance that a register is the same in both sketches
+    return max((w for w in range(1, REGISTERS) if (1 - equal**w) ** (REGISTERS // w) < MISSED), default=1)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in sliced(batch, "text"):
@@ -94,7 +100,7 @@ def estimate_reaches(similarity: float, above: np.ndarray, below: np.ndarray, eq
     return possible & (slope >= 0)
 
 
-def family_links(family: pd.DataFrame) -> pd.DataFrame:
+def family_links(family: pd.DataFrame, percent: int = PERCENT) -> pd.DataFrame:
     """Confirmed links that join the similar texts of one family (or pair of blocks)."""
     family = family.sort_values("doc_id", ignore_index=True)
     found, at = shingles(*hash_words(pa.array(family["text"], pa.large_string()), lower=True), SHINGLE)
@@ -103,10 +109,11 @@ def family_links(family: pd.DataFrame) -> pd.DataFrame:
     registers = np.frombuffer(b"".join(family["registers"]), np.uint8).reshape(-1, REGISTERS)
     root = np.arange(len(sets))
     links = []
-    least = PERCENT / 100 - ESTIMATE_SLACK
+    share = percent / 100
+    least = share - 5 * math.sqrt(share * (1 - share) / REGISTERS)  # five standard deviations of the estimate
     for i in range(len(sets) - 1):
         small, large = np.minimum(sizes[i], sizes[i + 1:]), np.maximum(sizes[i], sizes[i + 1:])
-        rest = i + 1 + np.flatnonzero((100 * small >= PERCENT * large) & (root[i + 1:] != root[i]))
+        rest = i + 1 + np.flatnonzero((100 * small >= percent * large) & (root[i + 1:] != root[i]))
         if not len(rest):
             continue
         equal = (registers[rest] == registers[i]).sum(axis=1)
@@ -118,14 +125,17 @@ def family_links(family: pd.DataFrame) -> pd.DataFrame:
                 continue
             place = np.searchsorted(sets[i], sets[j])
             shared = int((sets[i][np.minimum(place, sizes[i] - 1)] == sets[j]).sum())
-            if 100 * shared >= PERCENT * (sizes[i] + sizes[j] - shared):
+            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
                 links.append((family["doc_id"][i], family["doc_id"][j]))
                 root[root == root[j]] = root[i]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def near_duplicates(docs: DataFrame, family_shingles: int = FAMILY_SHINGLES) -> DataFrame:
-    """`doc_id`, `n_shingles`, `component_id` (its group's smallest id) and `kept` for every document."""
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, family_shingles: int = FAMILY_SHINGLES) -> DataFrame:
+    """`doc_id`, `n_shingles`, `component_id` (its group's smallest id) and `kept` for every document.
+
+    Texts are linked if they share at least `percent` of all their shingles.
+    """
     texts = docs.select("doc_id", "text")
     sketches = stored(texts.mapInArrow(
         _sketches, "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, registers binary"), "sketches")
@@ -134,8 +144,9 @@ def near_duplicates(docs: DataFrame, family_shingles: int = FAMILY_SHINGLES) ->
         .agg(F.min(F.struct("doc_id", "registers")).alias("first"))
         .select("n_shingles", "key_a", "key_b", "first.*"), "sets")
 
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
-                                 lambda k: F.xxhash64(k, F.substring("registers", k * BAND + 1, F.lit(BAND)))))
+    width = band_width(percent)
+    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // width - 1)),
+                                 lambda k: F.xxhash64(k, F.substring("registers", k * width + 1, F.lit(width)))))
     bands = sets.select("doc_id", band.alias("band"))
     leaders = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     near = bands.join(leaders.where("leader < last"), "band").where("leader < doc_id")
@@ -151,7 +162,7 @@ def near_duplicates(docs: DataFrame, family_shingles: int = FAMILY_SHINGLES) ->
              .select("doc_id", "registers", "component", F.least("own", "other").alias("low"),
                      F.greatest("own", "other").alias("high")))
     links = (texts.join(meets, "doc_id").groupBy("component", "low", "high")
-             .applyInPandas(family_links, "a bigint, b bigint"))
+             .applyInPandas(lambda family: family_links(family, percent), "a bigint, b bigint"))
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
 
     classes = sets.join(groups, "doc_id", "left").select(
@@ -161,12 +172,12 @@ def near_duplicates(docs: DataFrame, family_shingles: int = FAMILY_SHINGLES) ->
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The documents with one left of each group (the smallest id), all columns unchanged."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    dropped = near_duplicates(docs, percent).where(~F.col("kept")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and which document of it stays."""
-    return near_duplicates(read_table(spark, source_dir, "documents"))
+    return near_duplicates(read_table(spark, source_dir, "documents"), PERCENT)

@@ -82,6 +82,18 @@ def test_near_duplicates_equal_all_pairs(docs, by_id):
         assert all(r["n_shingles"] == len(sets[d]) and r["kept"] == (root[d] == d) for d, r in got.items())
 
 
+def test_corpus_keeps_one_of_copies_at_four_fifths(spark):
+    draw = random.Random(8)
+    rows = []
+    for k in range(40):  # one changed word leaves 45 of 55 shingles shared, 0.82
+        words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(54)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join([*words[:25], "changed", *words[26:]]))]
+    copies = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, copies, "")
+    assert sorted(r["doc_id"] for r in left.collect()) == list(range(0, 80, 2))
+    assert near_duplicates.near_duplicates(copies, 85).where("kept").count() == 80
+
+
 def test_sketches_estimate_similarity():
     draw = np.random.default_rng(2)
     scores = []
