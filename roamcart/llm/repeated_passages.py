@@ -22,7 +22,6 @@ A null text has no words. Paths are compared as 56-bit hashes within their group
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -33,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamcart.llm.tables import read_table
-from roamcart.llm.words import U64, hash_words, mix, sliced
+from roamcart.llm.words import U64, hash_words, kept_words, mix, sliced
 
 WINDOW = 20
 GROUP_SUFFIXES = 1_250_000
@@ -237,17 +236,6 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, group_suffixes: int =
         lambda rows: covered_spans(rows, window), "doc_id bigint, spans array<int>")
 
 
-def kept_words(text: str | None, spans: np.ndarray | None) -> tuple[list[bytes], int]:
-    """The words outside all spans, and how many there were."""
-    words = (text or "").encode().split()  # splits bytes at exactly the six separators
-    if spans is None:
-        return words, len(words)
-    change = np.zeros(len(words) + 1, np.int32)
-    change[spans[::2]] += 1
-    change[spans[1::2]] -= 1
-    return list(compress(words, np.cumsum(change[:-1]) == 0)), len(words)
-
-
 def _with_spans(docs: DataFrame, window: int, group_suffixes: int) -> tuple[DataFrame, str]:
     name = "spans"
     while name in docs.columns:

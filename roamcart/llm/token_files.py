@@ -11,7 +11,7 @@ finds a document's part from the first and last id in the table's statistics.
 Byte-level tokenizers start a new token at a single space before a word, so texts
 are encoded by their distinct words. Texts in which a space is followed by more
 white space are encoded whole. A null text is encoded as an empty one. Each
-document ends with the end id.
+document ends with the end id. Document ids must differ: a repeated one is an error.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roamcart.llm.perfect_hash import perfect_hash, slots_of
 from roamcart.llm.tables import read_table
 from roamcart.llm.word_encoding import WordEncoder, tokenizer_folder
 from roamcart.llm.words import U64, mix, sliced
@@ -35,7 +36,6 @@ from roamcart.session import checkpoint_root
 
 END_ID = 0
 PART_BYTES = 8 << 20
-KEYS_PER_BUCKET = 4
 _WIDE_SPACE = r" [\s\x0b\x1c-\x1f\x85\p{Z}]"
 _SPACED_WORD = r"^ [^\s\x0b\x1c-\x1f\x85\p{Z}][^ ]*$"
 WORDS_AT_ONCE = 64
@@ -90,45 +90,6 @@ def encoder_of(path: str) -> ByteLevelEncoder:
     return ByteLevelEncoder(path)
 
 
-def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Displacements that give each of n distinct keys its own slot from 0 to n - 1, and those slots.
-
-    Large buckets of keys look for a seed under which all their slots are free;
-    buckets of one key name their slot outright, as a negative number.
-    """
-    n = len(keys)
-    buckets = max(1, -(-n // KEYS_PER_BUCKET))
-    bucket = (mix(keys.view(U64)) % U64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    sizes = np.bincount(bucket, minlength=buckets)
-    begins = np.cumsum(sizes) - sizes
-    moves, slots, free = np.zeros(buckets, np.int32), np.zeros(n, np.int64), np.ones(n, bool)
-    for b in np.argsort(-sizes, kind="stable"):
-        own = order[begins[b]:begins[b] + sizes[b]]
-        if len(own) < 2:
-            break
-        seed = 0
-        while True:
-            tried = _slots(keys[own], np.arange(seed, seed + 64)[:, None], n)
-            ordered = np.sort(tried, axis=1)
-            fits = free[tried].all(axis=1) & (ordered[:, 1:] != ordered[:, :-1]).all(axis=1)
-            if fits.any():
-                break
-            seed += 64
-        moves[b] = seed + int(fits.argmax())
-        slots[own] = tried[fits.argmax()]
-        free[slots[own]] = False
-    single = np.flatnonzero(sizes == 1)
-    rest = np.flatnonzero(free)
-    moves[single] = -rest - 1
-    slots[order[begins[single]]] = rest
-    return moves, slots
-
-
-def _slots(keys: np.ndarray, seeds: np.ndarray, n: int) -> np.ndarray:
-    return (mix(mix(keys.view(U64)) + seeds.astype(U64) * U64(0x9E3779B97F4A7C15)) % U64(max(1, n))).astype(np.int64)
-
-
 def _fingerprints(keys: np.ndarray) -> np.ndarray:
     return (mix(keys.view(U64) ^ U64(0xA5A5A5A5A5A5A5A5)) >> U64(32)).astype(np.uint32)
 
@@ -145,8 +106,7 @@ class TokenPart:
         """The slot of each document id, or -1 where the fingerprint says that it isn't here."""
         if not len(self.slots):
             return np.full(len(doc_ids), -1)
-        move = self.moves[(mix(doc_ids.view(U64)) % U64(len(self.moves))).astype(np.int64)]
-        place = np.where(move < 0, -1 - move, _slots(doc_ids, np.maximum(move, 0), len(self.slots)))
+        place = slots_of(doc_ids, self.moves, len(self.slots))
         return np.where(self.slots["fingerprint"][place] == _fingerprints(doc_ids), place, -1)
 
     def __getitem__(self, doc_id: int) -> np.ndarray:

@@ -54,3 +54,8 @@ class WordEncoder:
 def tokenizer_folder() -> str:
     """The folder that the environment variable TOKENIZER_DIR names."""
     return os.environ["TOKENIZER_DIR"]
+
+
+def byte_level_file() -> str:
+    """The byte-level tokenizer file in that folder."""
+    return os.path.join(tokenizer_folder(), "byte_bpe_50k.json")
