@@ -4,16 +4,17 @@
    and a sketch of `REGISTERS` exponentially spaced, truncated minima. Sketches of
    parts can be merged by taking the larger registers.
 2. Texts with equal sets are represented by their smallest document id.
-3. Bands of registers are compared. Texts that agree on a whole band form families.
-   The bands are as wide as the threshold allows: two texts at the threshold miss
-   each other with a chance below `MISSED`.
-4. Within a family, pairs whose most likely similarity, estimated jointly from
-   both sketches and both set sizes, is far below the threshold are passed over.
-   The rest are confirmed on their full sets, unless already linked through others.
-5. Confirmed links give the components.
-
-A family larger than `FAMILY_SHINGLES` is cut into blocks that meet pairwise, so
-memory stays bounded and no pair is lost.
+3. Bands of registers are compared. The bands are as wide as the threshold allows: two
+   texts at the threshold share none with a chance below `MISSED`.
+4. Texts that share a band are compared by their sketches: the most likely similarity is
+   estimated jointly from all registers and both set sizes. Each text is compared with
+   the band's first one; where one is unlike that, all texts of the band are compared.
+   Likely pairs form families, so texts that share a band by chance never meet.
+5. Texts of a family are compared on their full sets, unless already linked through
+   others or unlikely to be similar. Confirmed links give the components.
+
+A family larger than `FAMILY_SHINGLES`, or a band with more than `BAND_TEXTS` texts, is
+cut into blocks that meet pairwise, so memory stays bounded and no pair is lost.
 
 A text with fewer than five words has its whole word sequence as its only
 shingle. A null text, or one without words, has an empty set and no links.
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamcart.llm.components import connected_components
@@ -40,6 +41,7 @@ REGISTERS = 180
 BASE = 1.1
 MISSED = 1e-6
 FAMILY_SHINGLES = 2_000_000
+BAND_TEXTS = 20_000
 
 _SEEDS = (mix(np.arange(101, 101 + REGISTERS, dtype=U64)) >> U64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -79,7 +81,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def estimate_reaches(similarity: float, above: np.ndarray, below: np.ndarray, equal: np.ndarray,
-                     own_size: float, sizes: np.ndarray) -> np.ndarray:
+                     own_size: float | np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Whether the most likely Jaccard similarity of two sketched sets is at least `similarity`.
 
     `above`, `below`, `equal` count the registers in which the first set's value
@@ -100,26 +102,86 @@ def estimate_reaches(similarity: float, above: np.ndarray, below: np.ndarray, eq
     return possible & (slope >= 0)
 
 
+def likely_similar(own: np.ndarray, own_size: float | np.ndarray, others: np.ndarray, sizes: np.ndarray,
+                   percent: int) -> np.ndarray:
+    """Which sets may well share `percent` of their shingles with a set (or each with its own), by their registers."""
+    share = percent / 100
+    least = share - 5 * math.sqrt(share * (1 - share) / REGISTERS)  # five standard deviations of the estimate
+    equal, above = (others == own).sum(axis=1), (others < own).sum(axis=1)
+    fits = 100 * np.minimum(own_size, sizes) >= percent * np.maximum(own_size, sizes)
+    return fits & estimate_reaches(least, above, REGISTERS - equal - above, equal, own_size, sizes)
+
+
+def _registers(column: pa.Array | pd.Series) -> np.ndarray:
+    rows = column.to_pylist() if isinstance(column, pa.Array) else column
+    return np.frombuffer(b"".join(rows), np.uint8).reshape(-1, REGISTERS)
+
+
+def band_links(band: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Likely pairs that join all texts of a band that likely pairs can join."""
+    registers, sizes, ids = _registers(band["registers"]), band["n_shingles"].to_numpy(), band["doc_id"].to_numpy()
+    links, unseen = [], np.arange(len(band))
+    while len(unseen):
+        waiting, unseen = [unseen[0]], unseen[1:]
+        while waiting and len(unseen):
+            own = waiting.pop()
+            near = likely_similar(registers[own], sizes[own], registers[unseen], sizes[unseen], percent)
+            links += [(ids[own], ids[other]) for other in unseen[near]]
+            waiting += list(unseen[near])
+            unseen = unseen[~near]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _in_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
+    """Deal each group's rows to blocks and repeat them for each pair of blocks (`low`, `high`) they belong to."""
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    return (rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks.cast("int") - 1)))
+            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+            .drop("own", "other"))
+
+
+def likely_links(sets: DataFrame, percent: int, band_texts: int = BAND_TEXTS) -> DataFrame:
+    """Links (`a`, `b`) that join texts which share a band and are likely to be similar."""
+    width = band_width(percent)
+    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // width - 1)),
+                                 lambda k: F.xxhash64(k, F.substring("registers", k * width + 1, F.lit(width)))))
+    bands = sets.select("doc_id", band.alias("band"))
+    leaders = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("texts"))
+    near = stored(bands.join(leaders.where("texts > 1"), "band").withColumnRenamed("doc_id", "b"), "bands")
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = {name: batch.column(name) for name in batch.schema.names}
+            likely = likely_similar(_registers(column["registers_a"]), column["size_a"].to_numpy(),
+                                    _registers(column["registers_b"]), column["size_b"].to_numpy(), percent)
+            yield pa.RecordBatch.from_arrays([column["a"], column["b"], pa.array(likely)], ["a", "b", "likely"])
+
+    pairs = near.where("a < b").select("a", "b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("registers").alias(f"registers_{side}"),
+                                       F.col("n_shingles").alias(f"size_{side}")), side)
+    checked = stored(pairs.mapInArrow(check, "a bigint, b bigint, likely boolean"), "pairs")
+    mixed = (near.where("texts > 2").join(checked.where("not likely"), ["a", "b"], "left_semi").select("band").distinct())
+    members = (near.join(mixed, "band").select("band", "texts", F.col("b").alias("doc_id"))
+               .join(sets.select("doc_id", "n_shingles", "registers"), "doc_id"))
+    others = (_in_blocks(members, F.ceil(F.col("texts") / F.lit(band_texts))).groupBy("band", "low", "high")
+              .applyInPandas(lambda rows: band_links(rows, percent), "a bigint, b bigint"))
+    return checked.where("likely").select("a", "b").union(others)
+
+
 def family_links(family: pd.DataFrame, percent: int = PERCENT) -> pd.DataFrame:
     """Confirmed links that join the similar texts of one family (or pair of blocks)."""
     family = family.sort_values("doc_id", ignore_index=True)
     found, at = shingles(*hash_words(pa.array(family["text"], pa.large_string()), lower=True), SHINGLE)
     sets = [np.unique(found[a:b]) for a, b in zip(at, at[1:], strict=False)]
     sizes = np.array([len(s) for s in sets])
-    registers = np.frombuffer(b"".join(family["registers"]), np.uint8).reshape(-1, REGISTERS)
+    registers = _registers(family["registers"])
     root = np.arange(len(sets))
     links = []
-    share = percent / 100
-    least = share - 5 * math.sqrt(share * (1 - share) / REGISTERS)  # five standard deviations of the estimate
     for i in range(len(sets) - 1):
-        small, large = np.minimum(sizes[i], sizes[i + 1:]), np.maximum(sizes[i], sizes[i + 1:])
-        rest = i + 1 + np.flatnonzero((100 * small >= percent * large) & (root[i + 1:] != root[i]))
-        if not len(rest):
-            continue
-        equal = (registers[rest] == registers[i]).sum(axis=1)
-        above = (registers[rest] < registers[i]).sum(axis=1)
-        likely = estimate_reaches(least, above, REGISTERS - equal - above, equal, sizes[i], sizes[rest])
-        order = np.argsort(-equal[likely], kind="stable")
+        rest = i + 1 + np.flatnonzero(root[i + 1:] != root[i])
+        likely = likely_similar(registers[i], sizes[i], registers[rest], sizes[rest], percent)
+        order = np.argsort(-(registers[rest[likely]] == registers[i]).sum(axis=1), kind="stable")
         for j in rest[likely][order]:
             if root[i] == root[j]:
                 continue
@@ -144,23 +206,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, family_shingles: in
         .agg(F.min(F.struct("doc_id", "registers")).alias("first"))
         .select("n_shingles", "key_a", "key_b", "first.*"), "sets")
 
-    width = band_width(percent)
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // width - 1)),
-                                 lambda k: F.xxhash64(k, F.substring("registers", k * width + 1, F.lit(width)))))
-    bands = sets.select("doc_id", band.alias("band"))
-    leaders = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    near = bands.join(leaders.where("leader < last"), "band").where("leader < doc_id")
-    families = connected_components(near.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
+    families = connected_components(likely_links(sets, percent))
 
     placed = sets.select("doc_id", "n_shingles", "registers").join(
         families.withColumnRenamed("node", "doc_id"), "doc_id")
-    size = placed.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / F.lit(family_shingles)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    meets = (placed.join(size, "component").withColumn("own", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("doc_id", "registers", "component", F.least("own", "other").alias("low"),
-                     F.greatest("own", "other").alias("high")))
+    size = placed.groupBy("component").agg(F.ceil(F.sum("n_shingles") / F.lit(family_shingles)).alias("blocks"))
+    meets = _in_blocks(placed.join(size, "component"), F.col("blocks")).select(
+        "doc_id", "registers", "component", "low", "high")
     links = (texts.join(meets, "doc_id").groupBy("component", "low", "high")
              .applyInPandas(lambda family: family_links(family, percent), "a bigint, b bigint"))
     groups = connected_components(links).withColumnRenamed("node", "doc_id")

@@ -82,6 +82,20 @@ def test_near_duplicates_equal_all_pairs(docs, by_id):
         assert all(r["n_shingles"] == len(sets[d]) and r["kept"] == (root[d] == d) for d, r in got.items())
 
 
+def test_texts_that_share_a_band_by_chance_are_not_compared(spark, monkeypatch):
+    draw = random.Random(9)
+    texts = ["".join(draw.choices("abcdef ", k=900)) for _ in range(60)]
+    near = [t + " one more word" for t in texts[:20]]  # each similar to one other text only
+    docs = spark.createDataFrame(list(enumerate(texts + near)), "doc_id bigint, text string")
+    width = near_duplicates.band_width(85)
+    monkeypatch.setattr(near_duplicates, "registers_of", lambda x, make=near_duplicates.registers_of: np.where(
+        np.arange(near_duplicates.REGISTERS) < width, 7, make(x)).astype(np.uint8))  # all texts share the first band
+    for most in (near_duplicates.BAND_TEXTS, 9):
+        sketches = pa.Table.from_batches(near_duplicates._sketches(docs.toArrow().to_batches()))
+        links = near_duplicates.likely_links(spark.createDataFrame(sketches.to_pandas()), 85, band_texts=most)
+        assert {tuple(sorted(r)) for r in links.collect()} == {(k, 60 + k) for k in range(20)}
+
+
 def test_corpus_keeps_one_of_copies_at_four_fifths(spark):
     draw = random.Random(8)
     rows = []
