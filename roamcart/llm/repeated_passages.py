@@ -6,17 +6,21 @@ inner node at that depth, but it fits no single machine. So:
 
 1. Suffixes are counted by their first words. Prefixes are lengthened, word by
    word, until each one's suffixes fit in memory, and neighbouring light prefixes
-   share a group (`PrefixGroups`).
+   share a group (`PrefixGroups`). The suffixes of a prefix that stays too heavy
+   are dealt out by their whole path of `WINDOW` words.
 2. Each suffix goes to the group of its prefix as the hash of its path down to
-   depth `WINDOW`, packed in sorted blocks of about 8 bytes a suffix. Of suffixes
-   that repeat within one block of documents only the first is sent, so a passage
-   that occurs everywhere does not crowd one group.
+   depth `WINDOW`, with its place, packed in about 9 bytes. Of suffixes that repeat
+   within one block of documents only the first is sent, so a passage that occurs
+   everywhere does not crowd one group; the others are known to be repeats.
 3. Sorted paths are a subtree's leaves in order. Equal neighbours hang below one
-   deep inner node; all but the earliest of them are repeats.
-4. The repeats return to their documents, where the words they cover are removed.
+   inner node at that depth or deeper; all but the earliest of them are repeats.
+4. The repeats return to their documents, where overlapping ones join to the longest
+   stretches that occur earlier, and the words in them are removed.
 
 Words are runs of bytes other than space, tab and line breaks, compared exactly.
 A null text has no words. Paths are compared as 56-bit hashes within their group.
+Repeated rows (the same id and text) count as one document and stay alike; different
+texts need different ids.
 """
 
 from __future__ import annotations
@@ -38,6 +42,7 @@ WINDOW = 20
 GROUP_SUFFIXES = 1_250_000
 BLOCK_BYTES = 8 << 20
 LONGEST_PREFIX = 8
+MOST_COUNTS = 1 << 18
 _LOW_56 = U64((1 << 56) - 1)
 
 
@@ -77,37 +82,52 @@ class PrefixGroups:
     """Which group each suffix belongs to, by the shortest prefix that is light enough."""
 
     def __init__(self):
-        self.levels: list[tuple[int, np.ndarray, np.ndarray]] = []  # prefix length, prefixes, groups (-1: longer)
+        # Prefix length, prefixes, their first groups (-1: look at a longer prefix) and how many groups each has.
+        self.levels: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]] = []
         self.count = 0
 
-    def add(self, length: int, prefixes: np.ndarray, counts: np.ndarray, capacity: int, longest: bool) -> None:
+    def add(self, length: int, prefixes: np.ndarray, counts: np.ndarray, capacity: int, longest: int) -> int:
+        """Deal prefixes to groups; how many are too heavy and need one more word, unless there are too many of them."""
         order = np.argsort(prefixes)
         prefixes, counts = prefixes[order], counts[order]
-        heavy = (counts > capacity) & (not longest)
-        filled = np.cumsum(np.where(heavy, 0, counts))
-        groups = self.count + filled // capacity
+        heavy = counts > capacity
+        groups = self.count + np.cumsum(np.where(heavy, 0, counts)) // capacity
         self.count = int(groups.max(initial=self.count)) + 1
-        self.levels.append((length, prefixes, np.where(heavy, -1, groups)))
-
-    def of(self, hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        spread = np.ones(len(counts), np.int64)
+        again = int(heavy.sum())
+        if again and length < longest and 256 * again <= MOST_COUNTS:
+            groups[heavy] = -1
+        elif again:
+            spread[heavy] = -(-counts[heavy] // capacity)
+            groups[heavy] = self.count + np.cumsum(spread[heavy]) - spread[heavy]
+            self.count += int(spread[heavy].sum())
+            again = 0
+        self.levels.append((length, prefixes, groups, spread))
+        return again
+
+    def of(self, hashes: np.ndarray, at: np.ndarray, paths: np.ndarray | None = None) -> np.ndarray:
+        """The group of each suffix. Without `paths`, only which are left without one (-1) is certain."""
         groups = np.full(len(at), -1)
-        for length, prefixes, own in self.levels:
+        for length, prefixes, own, spread in self.levels:
             rest = np.flatnonzero(groups < 0)
             if len(rest) and len(prefixes):
                 code = _prefixes(hashes, at[rest], length)
                 place = np.minimum(np.searchsorted(prefixes, code), len(prefixes) - 1)
-                groups[rest] = np.where(prefixes[place] == code, own[place], -1)
+                found = own[place]
+                if paths is not None:
+                    found = found + (mix(paths[rest]) % spread[place].astype(U64)).astype(np.int64)
+                groups[rest] = np.where(prefixes[place] == code, found, -1)
         return groups
 
 
 def plan_groups(texts: DataFrame, window: int, capacity: int) -> PrefixGroups:
-    """Count suffixes by prefix, with one more word for the heavy ones until none is left.
+    """Count suffixes by prefix, with one more word for the heavy ones.
 
-    At most 65,536 counts, and then 256 for each heavy prefix, come to the driver.
+    At most 65,536 counts come to the driver, and then `MOST_COUNTS` for each further word.
     """
     plan = PrefixGroups()
-    last = min(window, LONGEST_PREFIX)
-    for length in range(min(2, last), last + 1):
+    longest = min(window, LONGEST_PREFIX)
+    for length in range(min(2, longest), longest + 1):
 
         def count(batches: Iterator[pa.RecordBatch], length=length) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -121,9 +141,7 @@ def plan_groups(texts: DataFrame, window: int, capacity: int) -> PrefixGroups:
 
         rows = (texts.select("text").mapInArrow(count, "prefix bigint, n bigint")
                 .groupBy("prefix").agg(F.sum("n").alias("n")).toPandas())
-        plan.add(length, rows["prefix"].to_numpy(np.int64).view(U64), rows["n"].to_numpy(np.int64), capacity,
-                 longest=length == last)
-        if not (plan.levels[-1][2] < 0).any():
+        if not plan.add(length, rows["prefix"].to_numpy(np.int64).view(U64), rows["n"].to_numpy(np.int64), capacity, longest):
             break
     return plan
 
@@ -144,73 +162,85 @@ def _unpack(data: bytes, *kinds: tuple[type, int]) -> list[np.ndarray]:
     return out
 
 
-def _blocks(plan: PrefixGroups, window: int):
+def part_of(docs: np.ndarray, parts: int) -> np.ndarray:
+    """Where the repeats of each document are gathered."""
+    return (mix(docs.view(U64)) % U64(parts)).astype(np.int64)
+
+
+def _packed(groups: np.ndarray, doc: np.ndarray, start: np.ndarray, paths: np.ndarray | None = None) -> list[tuple]:
+    """A row for each group with its suffixes, which come by document and place: each document once, then the places."""
+    order = np.argsort(groups, kind="stable")
+    names, cuts = np.unique(groups[order], return_index=True)
+    rows = []
+    for group, own in zip(names.tolist(), np.split(order, cuts[1:]) if len(names) else [], strict=True):
+        ids, counts = np.unique(doc[own], return_counts=True)
+        columns = [ids, counts.astype(np.uint32), start[own].astype(np.int32)] + ([] if paths is None else [paths[own]])
+        rows.append((group, len(ids), len(own), paths is None, _pack(*columns)))
+    return rows
+
+
+def _unpacked(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents, places and (of suffixes that are not known to repeat) paths of a packed row."""
+    ids, counts, start, *paths = _unpack(row.data, (np.int64, row.docs), (np.uint32, row.docs), (np.int32, row.suffixes),
+                                         *([] if row.repeats else [(np.uint64, row.suffixes)]))
+    return np.repeat(ids, counts), start, paths[0] if paths else np.zeros(0, U64)
+
+
+_PACKED = {"part": pa.int32(), "docs": pa.int32(), "suffixes": pa.int32(), "repeats": pa.bool_(), "data": pa.binary()}
+PACKED_SCHEMA = "part int, docs int, suffixes int, repeats boolean, data binary"
+
+
+def _blocks(plan: PrefixGroups, window: int, parts: int):
     """A function that packs the suffixes of each block of documents by their group."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in sliced(batch, "text", BLOCK_BYTES):
                 part = part.take(pc.sort_indices(part, [("doc_id", "ascending")]))
+                ids = part.column("doc_id").to_numpy()
+                part = part.filter(pa.array(np.append(True, ids[1:] != ids[:-1])))  # repeated rows count once
+                ids = part.column("doc_id").to_numpy().astype(np.int64)
                 hashes, bounds, at = _suffixes(part.column("text"), window)
                 if not len(at):
                     continue
                 paths = _paths(hashes, window)[at] & _LOW_56
                 order = np.argsort(paths, kind="stable")
-                paths, at = paths[order], at[order]
-                first = np.append(True, paths[1:] != paths[:-1])
-                known = np.sort(at[~first]).astype(np.uint32)
-                paths, at = paths[first], at[first]
-                groups = plan.of(hashes, at)
-                order = np.argsort(groups, kind="stable")
-                names, cuts = np.unique(groups[order], return_index=True)
-                ids = part.column("doc_id").to_numpy()
-                rows = []
-                for group, own in zip(names, np.split(order, cuts[1:]), strict=True):
-                    data = _pack(ids, bounds.astype(np.int64), paths[own], at[own].astype(np.uint32), known)
-                    rows.append((int(group), len(ids), len(own), len(known), data))
-                    known = known[:0]  # goes along once
+                again = np.zeros(len(at), bool)
+                again[order[1:]] = paths[order[1:]] == paths[order[:-1]]
+                doc = np.searchsorted(bounds, at, "right") - 1
+                start, doc = at - bounds[doc], ids[doc]
+                new = ~again
+                rows = _packed(plan.of(hashes, at[new], paths[new]), doc[new], start[new], paths[new])
+                rows += _packed(part_of(doc[again], parts), doc[again], start[again])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (
-                        pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary()), strict=True)],
-                    ["part", "docs", "leaves", "known", "data"])
+                    [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), _PACKED.values(), strict=True)], list(_PACKED))
 
     return pack
 
 
 def repeats_of_group(group: pd.DataFrame, parts: int) -> pd.DataFrame:
     """All leaves but the first below each deep inner node, packed for the `parts` that documents are dealt to."""
-    paths, docs, starts, known = [], [], [], []
-    for row in group.itertuples():
-        ids, bounds, own, at, again = _unpack(row.data, (np.int64, row.docs), (np.int64, row.docs + 1),
-                                              (np.uint64, row.leaves), (np.uint32, row.leaves), (np.uint32, row.known))
-        paths.append(own)
-        for where, out in ((at, None), (again, known)):
-            doc = np.searchsorted(bounds, where, "right") - 1
-            pair = ids[doc], (where - bounds[doc]).astype(np.int32)
-            if out is None:
-                docs.append(pair[0])
-                starts.append(pair[1])
-            else:
-                out.append(pair)
-    path, doc, start = np.concatenate(paths), np.concatenate(docs), np.concatenate(starts)
-    order = np.argsort(path)
-    same = path[order][1:] == path[order][:-1]
-    inner = order[np.append(same, False) | np.append(False, same)]
-    inner = inner[np.lexsort((start[inner], doc[inner], path[inner]))]
-    later = inner[1:][path[inner][1:] == path[inner][:-1]]
-    doc = np.concatenate([doc[later], *(d for d, _ in known)])
-    start = np.concatenate([start[later], *(s for _, s in known)])
-    order = np.lexsort((start, doc, place := (mix(doc.view(U64)) % U64(parts)).astype(np.int32)))
-    names, cuts = np.unique(place[order], return_index=True)
-    runs = np.split(order, cuts[1:]) if len(names) else []
-    return pd.DataFrame({"part": names, "windows": [len(r) for r in runs],
-                         "data": pd.Series([_pack(doc[r], start[r]) for r in runs], dtype=object)})
+    repeats = [_unpacked(row)[:2] for row in group[group["repeats"]].itertuples()]
+    leaves = [_unpacked(row) for row in group[~group["repeats"]].itertuples()]
+    if leaves:
+        doc, start, path = (np.concatenate(x) for x in zip(*leaves, strict=True))
+        order = np.argsort(path)
+        same = path[order][1:] == path[order][:-1]
+        inner = order[np.append(same, False) | np.append(False, same)]
+        inner = inner[np.lexsort((start[inner], doc[inner], path[inner]))]
+        doc, start, path = doc[inner], start[inner], path[inner]
+        new = np.append(True, path[1:] != path[:-1])[:len(path)]
+        first = np.maximum.accumulate(np.where(new, np.arange(len(path)), 0))
+        later = (doc != doc[first]) | (start != start[first])  # a repeated row has the same place
+        repeats.append((doc[later], start[later]))
+    doc, start = (np.concatenate(x) for x in zip(*repeats, strict=True))
+    order = np.lexsort((start, doc))
+    return pd.DataFrame(_packed(part_of(doc[order], parts), doc[order], start[order]), columns=list(_PACKED))
 
 
 def covered_spans(rows: pd.DataFrame, window: int) -> pd.DataFrame:
     """For each document, where runs of words covered by repeated windows begin and end, in turn."""
-    found = [_unpack(row.data, (np.int64, row.windows), (np.int32, row.windows)) for row in rows.itertuples()]
-    doc, start = (np.concatenate(x) for x in zip(*found, strict=True))
+    doc, start = (np.concatenate(x) for x in zip(*(_unpacked(row)[:2] for row in rows.itertuples()), strict=True))
     order = np.lexsort((start, doc))
     doc, start = doc[order], start[order]
     new = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + window))
@@ -229,9 +259,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, group_suffixes: int =
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
     plan = plan_groups(texts, window, group_suffixes)
     parts = max(1, plan.count)
-    packed = texts.mapInArrow(_blocks(plan, window), "part int, docs int, leaves int, known int, data binary")
-    found = packed.groupBy("part").applyInPandas(
-        lambda group: repeats_of_group(group, parts), "part int, windows int, data binary")
+    packed = texts.mapInArrow(_blocks(plan, window, parts), PACKED_SCHEMA)
+    found = packed.groupBy("part").applyInPandas(lambda group: repeats_of_group(group, parts), PACKED_SCHEMA)
     return found.groupBy("part").applyInPandas(
         lambda rows: covered_spans(rows, window), "doc_id bigint, spans array<int>")
 

@@ -141,6 +141,41 @@ def test_repeated_passages_equal_brute_force(docs, by_id, group):
         d: text if removed else by_id[d] for d, (_, removed, text) in want.items()}
 
 
+def test_repeated_rows_lose_no_text(spark, monkeypatch):
+    text = " ".join(f"word{k}" for k in range(50))
+    rows = [(1, text), (1, text), (2, "short"), (3, "before " + text)]
+    for block in (repeated_passages.BLOCK_BYTES, 1):  # copies in one block, and each in its own
+        monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", block)
+        left = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+        assert sorted(map(tuple, left)) == [(1, text), (1, text), (2, "short"), (3, "before")]
+
+
+def test_packed_suffixes_do_not_grow_with_the_number_of_groups():
+    draw = np.random.default_rng(1)
+    words = draw.integers(0, 50_000, 300_000).astype(str)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)),
+                                        "text": [" ".join(words[300 * k:300 * k + 300]) for k in range(1000)]})
+    sizes = []
+    for groups in (1, 10_000):
+        plan = repeated_passages.PrefixGroups()
+        prefixes = np.arange(1 << 16, dtype=np.uint64)
+        plan.add(2, prefixes, np.ones(1 << 16, np.int64), -(-(1 << 16) // groups), 2)
+        packed = next(repeated_passages._blocks(plan, 20, groups)(iter([batch])))
+        sizes.append(packed.nbytes)
+        found = sum(packed.column("suffixes").to_pylist())
+        assert found == 1000 * 281
+    assert sizes[1] < 2.5 * sizes[0]
+
+
+def test_heavy_prefixes_are_split():
+    plan = repeated_passages.PrefixGroups()
+    assert plan.add(2, np.array([5, 9], np.uint64), np.array([10_000, 10]), 100, 2) == 0
+    hashes = np.full(5000, 0, np.uint64)
+    hashes[1::2] = np.uint64(5 << 56)  # every other suffix starts with the heavy prefix
+    groups = plan.of(hashes, np.arange(0, 4998, 2), np.arange(2499, dtype=np.uint64))
+    assert len(np.unique(groups)) == 100 and np.bincount(groups).max() < 60
+
+
 def test_contamination_equals_brute_force(spark, docs, by_id, texts):
     items = {1: " ".join(texts[3].split()[40:70]), 2: " ".join(texts[5].split()[10:24]), 3: "a b c d", 4: None,
              5: texts[1], 6: "not in any of the texts above at all"}
