@@ -48,7 +48,6 @@ LEAST_STRAY = 0.3  # and by so much in any language
 SHORT_TEXT = 2.0  # by how much more a text of one pair may stray; n pairs: divided by the root of n
 UNKNOWN = "und"
 _PAD = 256
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class ByteTagger:
@@ -264,7 +263,7 @@ def letter_pairs(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE, sample_
 
 def _tag(tagger: ByteTagger | None, part: pa.RecordBatch) -> tuple[list[str], np.ndarray]:
     texts = part.column("text")
-    known = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], bool)
+    known = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], bool)
     if tagger is None:
         return [UNKNOWN] * len(known), np.zeros(len(known))
     chance = tagger.predict(texts)
@@ -289,7 +288,10 @@ def predict_language(docs: DataFrame, tagger: ByteTagger | None) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, tagger: ByteTagger | None, pairs: LetterPairs | None) -> DataFrame:
-    """The documents that are in one of the learned languages, all columns unchanged."""
+    """The documents that are in one of the learned languages, all columns unchanged.
+
+    If none was learned, for want of labelled documents, all documents stay.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((tagger, pairs))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,7 +299,7 @@ def keep_identified(docs: DataFrame, tagger: ByteTagger | None, pairs: LetterPai
             for part in sliced(batch, "text"):
                 network, known = shared.value
                 names, _ = _tag(network, part)
-                keeps = known.recognised(part.column("text"), names) if known else np.zeros(len(names), bool)
+                keeps = known.recognised(part.column("text"), names) if known else np.ones(len(names), bool)
                 yield part.filter(pa.array(keeps))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -2,7 +2,8 @@
 
 Tokenizers that never join characters across the start of a word give a text the
 tokens of its words, one after the other. A corpus repeats its words, so each
-distinct word of a batch is encoded once, and words met before are looked up.
+distinct word of a batch is encoded once, and words met before are looked up. They are
+forgotten beyond `REMEMBERED_BYTES`, since texts without spaces are single long words.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED = 1_000_000
+REMEMBERED_BYTES = 24 << 20
+LONGEST_REMEMBERED = 64
 
 
 class WordEncoder:
@@ -39,8 +41,9 @@ class WordEncoder:
             self.words = pa.concat_arrays([self.words, new])
             self.ids = pa.concat_arrays([self.ids, self.encode(new)])
         found = self.ids.take(place)
-        if len(self.words) > REMEMBERED:  # go on with the latest words only
-            self.words, self.ids = distinct, found
+        if self.words.nbytes + self.ids.nbytes > REMEMBERED_BYTES:  # go on with the latest short words only
+            short = pc.less_equal(pc.binary_length(distinct), LONGEST_REMEMBERED)
+            self.words, self.ids = distinct.filter(short), found.filter(short)
         return found.take(coded.indices)
 
     def texts(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
