@@ -21,7 +21,6 @@ language label, and languages that occur in held-out documents only, teach nothi
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -186,7 +185,7 @@ def _sample(docs: DataFrame, held_out: bool, per_language: int, sample_chars: in
     rows = (usable.join(F.broadcast(chosen), "doc_id")  # at most `per_language` ids a language
             .select("doc_id", "lang", F.col("text").substr(begin.cast("int"), F.lit(sample_chars)).alias("text"))
             .toPandas().sort_values("doc_id"))
-    return rows[[bool(_LETTER.search(t)) for t in rows["text"]]]
+    return rows[[has_letter(t) for t in rows["text"]]]
 
 
 def train(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE, sample_chars: int = SAMPLE_CHARS) -> ByteTagger | None:
@@ -261,9 +260,13 @@ def letter_pairs(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE, sample_
     return LetterPairs(learned, _sample(docs, True, per_language, sample_chars)) if len(learned) else None
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def _tag(tagger: ByteTagger | None, part: pa.RecordBatch) -> tuple[list[str], np.ndarray]:
     texts = part.column("text")
-    known = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], bool)
+    known = np.array([has_letter(t) for t in texts.to_pylist()], bool)
     if tagger is None:
         return [UNKNOWN] * len(known), np.zeros(len(known))
     chance = tagger.predict(texts)
