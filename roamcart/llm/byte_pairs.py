@@ -33,8 +33,8 @@ from roamcart.llm.tables import read_table
 from roamcart.llm.word_encoding import byte_level_file
 from roamcart.llm.words import sliced
 
-SLICE_BYTES = 4 << 20
-REMEMBERED_BYTES = 256 << 20
+SLICE_BYTES = 2 << 20
+REMEMBERED_BYTES = 144 << 20
 _ENTRY_BYTES = 160  # what Python needs for a short word and its ids besides their characters
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SEPARATE = re.compile(r" (?=\S)")
