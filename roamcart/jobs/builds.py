@@ -2,7 +2,7 @@
 
 A build writes every model to stored tables in a fresh workspace, publishes the
 marts as views (`orders`, `customers`), and runs the declared checks of each
-layer over the stored tables. Check results are stored beside the tables. With
+stored table as soon as it is written. Check results are stored beside the tables. With
 `block_on_error`, a failing error-severity check stops the build before the
 models that depend on the checked one; by default the outcomes are reported and
 the caller decides.
@@ -26,8 +26,8 @@ class CheckFailed(RuntimeError):
     """An error-severity data check failed and the build was asked to stop."""
 
 
-def check_layer(tables: dict[str, DataFrame], checks, block_on_error: bool) -> DataFrame:
-    """Run the checks of one layer; raise `CheckFailed` for an error if the caller wants to stop there."""
+def check_tables(tables: dict[str, DataFrame], checks, block_on_error: bool) -> DataFrame:
+    """Run checks on some tables; raise `CheckFailed` for an error if the caller wants to stop there."""
     report = run_checks(tables, checks)
     if block_on_error:
         errors = report.where("outcome = 'error'").limit(1).collect()
@@ -44,17 +44,17 @@ def build_all(spark: SparkSession, source_dir: str, root: str | None = None,
     m = Models(spark, source_dir)
     reports = []
 
-    def check(layer: str, t: WarehouseTables) -> None:
-        w = t.written
-        tables, checks = {
-            "staging": lambda: ({"stage_exchange_rates": m.rates, "stage_orders": w["stage_orders"]}, STAGING_CHECKS),
-            "models": lambda: (w, MODEL_CHECKS),
-            "marts": lambda: ({"orders": models.orders_mart(w["orders_numbered"]),
-                               "customers": w["customers"].select(*models.CUSTOMERS_MART_COLUMNS)}, MART_CHECKS),
-        }[layer]()
-        reports.append(check_layer({**tables, "stage_users": m.users}, checks, block_on_error))
-
-    tables = full_refresh(spark, source_dir, f"{root}/tables", after_layer=check)
+    def check(name: str, t: WarehouseTables) -> None:
+        tables, checks = {name: t.written[name], "stage_users": m.users}, STAGING_CHECKS
+        if name == "stage_orders":
+            tables["stage_exchange_rates"] = m.rates
+        else:
+            if name == "orders_numbered":
+                tables["orders"] = models.orders_mart(t.written[name])
+            checks = [c for c in (*MODEL_CHECKS, *MART_CHECKS) if c.table in tables]
+        reports.append(check_tables(tables, checks, block_on_error))
+
+    tables = full_refresh(spark, source_dir, f"{root}/tables", after_table=check)
     reduce(DataFrame.unionByName, reports).write.mode("overwrite").parquet(f"{root}/check_results")
     return tables
 

@@ -2,7 +2,8 @@
 
 Each constant is a complete query over the raw tables registered as views
 under their own names (`order_status_log`, `app_users`, `fx_rates`,
-`countries`, `fx_rate_pulls`). Tests run them in DuckDB and compare with the
+`countries`, `fx_rate_pulls`) and, where its collection says so, over stored
+models. Tests run them in DuckDB and compare with the
 Spark jobs row for row. They state *what* a job returns, independently of how
 the Spark job computes it: money uses exact integer arithmetic because DuckDB
 divides decimals as doubles.
@@ -88,43 +89,6 @@ latest_status as (
   ) where rn = 1
 )"""
 
-ENRICHED_CTE = f"""
-orders_enriched as (
-  select
-    l.order_id,
-    l.currency as order_currency,
-    l.card_country as order_card_country,
-    cc.country_name as order_card_country_name,
-    l.destination_country as order_destination_country,
-    dc.country_name as order_destination_country_name,
-    l.payment_method as order_payment_method,
-    l.status as order_status,
-    l.esim_package as order_esim_package,
-    l.package_data_gigabytes as order_package_data_gigabytes,
-    l.package_validity_days as order_package_validity_days,
-    l.is_unlimited_package as order_is_unlimited_package,
-    l.is_completed as order_is_completed,
-    l.is_refunded as order_is_refunded,
-    l.is_failed as order_is_failed,
-    l.created_at as order_created_at,
-    l.updated_at as order_updated_at,
-    l.user_id,
-    u.platform as user_signup_platform,
-    u.acquisition_channel as user_signup_acquisition_channel,
-    u.ip_country as user_signup_ip_country,
-    ic.country_name as user_signup_ip_country_name,
-    u.created_at as user_signup_at,
-    cast(r.usd_rate as decimal(38,9)) as usd_rate,
-    l.amount as order_amount_local,
-    {_usd('l.amount', 'r.usd_rate')} as order_amount_usd
-  from latest_status l
-  left join stage_users u on l.user_id = u.user_id
-  left join fx_rates r on l.currency = r.currency
-  left join countries cc on l.card_country = cc.country_code
-  left join countries dc on l.destination_country = dc.country_code
-  left join countries ic on u.ip_country = ic.country_code
-)"""
-
 _W = "partition by user_id order by order_created_at, order_id"
 _NUMBERED_HEAD = ", ".join([
     "order_id", "order_currency", "order_card_country", "order_card_country_name",
@@ -199,21 +163,24 @@ ORDERS_MART_SELECT = """
   user_signup_platform, user_signup_acquisition_channel, user_signup_ip_country,
   user_signup_ip_country_name, user_signup_at, order_amount_local, order_amount_usd"""
 
-MODEL_CTES = ",".join([STAGED_ORDERS_CTE, STAGED_USERS_CTE, LATEST_STATUS_CTE, ENRICHED_CTE,
-                       NUMBERED_CTE, ROLLUP_CTE])
+STAGED_CTES = ",".join([STAGED_ORDERS_CTE, STAGED_USERS_CTE, LATEST_STATUS_CTE])
 ORDERS_CTE = f"orders as (select {ORDERS_MART_SELECT} from orders_numbered)"
 
 
+def with_staged(select: str) -> str:
+    """A full query: the staged tables and latest statuses as CTEs, then `select` over them."""
+    return f"with {STAGED_CTES}\n{select}"
+
+
 def with_models(select: str) -> str:
-    """A full query: the order models as CTEs, then `select` over them (`orders`, `customer_rollup`, ...)."""
-    return f"with {MODEL_CTES},\n{ORDERS_CTE}\n{select}"
+    """As `with_staged`, with the models made from the table `orders_enriched` (`orders`, `customer_rollup`, ...)."""
+    return f"with {STAGED_CTES},{NUMBERED_CTE},{ROLLUP_CTE},\n{ORDERS_CTE}\n{select}"
 
 
-STAGE_ORDERS_SQL = with_models("select * from stage_orders")
-STAGE_USERS_SQL = with_models("select * from stage_users")
+STAGE_ORDERS_SQL = with_staged("select * from stage_orders")
+STAGE_USERS_SQL = with_staged("select * from stage_users")
 STAGE_EXCHANGE_RATES_SQL = "select currency, cast(usd_rate as decimal(38,9)) as usd_rate from fx_rates"
-LATEST_STATUS_SQL = with_models("select * from latest_status")
-ORDERS_ENRICHED_SQL = with_models("select * from orders_enriched")
+LATEST_STATUS_SQL = with_staged("select * from latest_status")
 ORDERS_NUMBERED_SQL = with_models("select * from orders_numbered")
 CUSTOMER_ROLLUP_SQL = with_models("select * from customer_rollup")
 ORDERS_MART_SQL = with_models("select * from orders")
@@ -463,19 +430,19 @@ select acquisition_channel, count(*) as buyers, avg(d) as avg_days_to_first_purc
   {_ratio("count(*) filter (where d between 0 and 7)", "count(*)")} as share_within_7d
 from s group by 1""").replace("\n\n, ", ",\n", 1)
 
-ORPHAN_ORDER_USERS_SQL = with_models("""
+ORPHAN_ORDER_USERS_SQL = with_staged("""
 select order_id, user_id, status, created_at from latest_status l
 where user_id is not null and not exists (select 1 from stage_users u where u.user_id = l.user_id)""")
 
-DUPLICATE_STATUS_KEYS_SQL = with_models("""
+DUPLICATE_STATUS_KEYS_SQL = with_staged("""
 select order_status_key, min(order_id) as order_id, min(updated_at) as updated_at, count(*) as occurrences
 from stage_orders group by 1 having count(*) > 1""")
 
-UNKNOWN_STATUS_VALUES_SQL = with_models("""
+UNKNOWN_STATUS_VALUES_SQL = with_staged("""
 select status, count(*) as rows, count(distinct order_id) as orders from stage_orders
 where status is not null and status not in ('completed', 'refunded', 'failed') group by 1""")
 
-CONFLICTING_STATUS_TIES_SQL = with_models("""
+CONFLICTING_STATUS_TIES_SQL = with_staged("""
 , top as (select order_id, max(updated_at) as updated_at from stage_orders group by 1),
 t as (
   select s.order_id, s.updated_at, list_sort(list(distinct s.status) filter (where s.status is not null)) as statuses
@@ -493,16 +460,16 @@ select cast(u as date) as update_day, count(*) as status_rows,
   max(epoch_us(loaded_at) - epoch_us(cast(u as timestamptz))) / 3600000000.0 as max_delay_hours
 from x group by 1"""
 
-UNPARSED_PACKAGE_LABELS_SQL = with_models("""
+UNPARSED_PACKAGE_LABELS_SQL = with_staged("""
 select esim_package, package_data_gigabytes, package_validity_days, count(*) as orders from latest_status
 where esim_package is not null and not is_unlimited_package
   and (package_data_gigabytes is null or package_validity_days is null) group by 1, 2, 3""")
 
-PACKAGE_CATALOG_SQL = with_models("""
+PACKAGE_CATALOG_SQL = with_staged("""
 select esim_package, package_data_gigabytes, package_validity_days, is_unlimited_package, count(*) as orders
 from latest_status group by 1, 2, 3, 4""")
 
-UNCONVERTED_ORDERS_SQL = with_models("""
+UNCONVERTED_ORDERS_SQL = with_staged("""
 , x as (
   select l.currency as order_currency,
     case when l.amount is null then 'no_amount' when l.currency is null then 'no_currency'
@@ -524,7 +491,7 @@ select source, max_loaded_at,
        else 'pass' end as status
 from s"""
 
-CHANGED_USERS_IN_WINDOW_SQL = with_models("""
+CHANGED_USERS_IN_WINDOW_SQL = with_staged("""
 , l as (
   select * from (
     select *, row_number() over (partition by order_id order by updated_at desc nulls last, status desc nulls last,
@@ -571,9 +538,9 @@ asof_conv as (
     and (h.valid_to is null or cast(l.created_at as timestamptz) < h.valid_to)
 )"""
 
-CONVERT_ASOF_RATE_SQL = with_models(f"\n, {_RATE_HISTORY}, {_ASOF}\nselect * from asof_conv").replace("\n\n, ", ",\n", 1)
+CONVERT_ASOF_RATE_SQL = with_staged(f"\n, {_RATE_HISTORY}, {_ASOF}\nselect * from asof_conv").replace("\n\n, ", ",\n", 1)
 
-CONVERT_OPEN_SNAPSHOT_RATE_SQL = with_models(f"""
+CONVERT_OPEN_SNAPSHOT_RATE_SQL = with_staged(f"""
 , {_RATE_HISTORY}
 select l.order_id, l.currency as order_currency, l.amount as order_amount_local,
   h.usd_rate as open_usd_rate, {_usd('l.amount', 'h.usd_rate')} as order_amount_usd_open
@@ -589,10 +556,10 @@ where e.order_is_completed group by 1""").replace("\n\n, ", ",\n", 1)
 
 _BEFORE_END = "stage_orders where updated_at < timestamp '2026-03-11'"
 
-REPLAY_OLD_WINDOW_SQL = with_models(
+REPLAY_OLD_WINDOW_SQL = with_staged(
     "select * from latest_status").replace("from stage_orders\n  ) where rn = 1", f"from {_BEFORE_END}\n  ) where rn = 1")
 
-REFUND_LAG_DAYS_SQL = with_models("""
+REFUND_LAG_DAYS_SQL = with_staged("""
 , r as (
   select order_id, min(created_at) as c, min(updated_at) as u from stage_orders
   where status = 'refunded' group by 1
@@ -625,7 +592,7 @@ select * from orders_enriched e where exists (
 """).replace("from stage_orders\n  ) where rn = 1",
              "from stage_orders where updated_at < timestamp '2026-03-11'\n  ) where rn = 1")
 
-MERGE_APPEND_NEW_COLUMNS_SQL = with_models(f"""
+MERGE_APPEND_NEW_COLUMNS_SQL = with_staged(f"""
 , {_latest_cte("target_rows", "updated_at < timestamp '2026-03-10'")},
 {_latest_cte("batch_rows", _WINDOW)},
 counts as (
@@ -663,11 +630,31 @@ EQUIVALENT_SQL = {
     "stage_users": STAGE_USERS_SQL,
     "stage_exchange_rates": STAGE_EXCHANGE_RATES_SQL,
     "latest_status": LATEST_STATUS_SQL,
-    "orders_enriched": ORDERS_ENRICHED_SQL,
+    "stream_status_upsert": LATEST_STATUS_SQL,
+    "orphan_order_users": ORPHAN_ORDER_USERS_SQL,
+    "duplicate_status_keys": DUPLICATE_STATUS_KEYS_SQL,
+    "unknown_status_values": UNKNOWN_STATUS_VALUES_SQL,
+    "conflicting_status_ties": CONFLICTING_STATUS_TIES_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "unparsed_package_labels": UNPARSED_PACKAGE_LABELS_SQL,
+    "package_catalog": PACKAGE_CATALOG_SQL,
+    "unconverted_orders": UNCONVERTED_ORDERS_SQL,
+    "check_source_freshness": CHECK_SOURCE_FRESHNESS_SQL,
+    "changed_users_in_window": CHANGED_USERS_IN_WINDOW_SQL,
+    "snapshot_exchange_rates": SNAPSHOT_EXCHANGE_RATES_SQL,
+    "rate_pull_coverage": RATE_PULL_COVERAGE_SQL,
+    "convert_asof_rate": CONVERT_ASOF_RATE_SQL,
+    "convert_open_snapshot_rate": CONVERT_OPEN_SNAPSHOT_RATE_SQL,
+    "replay_old_window": REPLAY_OLD_WINDOW_SQL,
+    "refund_lag_days": REFUND_LAG_DAYS_SQL,
+    "merge_append_new_columns": MERGE_APPEND_NEW_COLUMNS_SQL,
+}
+
+# These read the enriched orders as a table named `orders_enriched`.
+SQL_OVER_ENRICHED = {
     "orders_numbered": ORDERS_NUMBERED_SQL,
     "customer_rollup": CUSTOMER_ROLLUP_SQL,
     "build_orders_mart": ORDERS_MART_SQL,
-    "stream_status_upsert": LATEST_STATUS_SQL,
     "order_metrics_by_month": ORDER_METRICS_BY_MONTH_SQL,
     "revenue_metrics_by_destination": REVENUE_METRICS_BY_DESTINATION_SQL,
     "purchase_metrics_by_channel": PURCHASE_METRICS_BY_CHANNEL_SQL,
@@ -682,28 +669,11 @@ EQUIVALENT_SQL = {
     "new_vs_repeat_revenue_by_month": NEW_VS_REPEAT_REVENUE_BY_MONTH_SQL,
     "repurchase_gap_by_channel": REPURCHASE_GAP_BY_CHANNEL_SQL,
     "destination_revenue_by_month": DESTINATION_REVENUE_BY_MONTH_SQL,
-    "orphan_order_users": ORPHAN_ORDER_USERS_SQL,
-    "duplicate_status_keys": DUPLICATE_STATUS_KEYS_SQL,
-    "unknown_status_values": UNKNOWN_STATUS_VALUES_SQL,
-    "conflicting_status_ties": CONFLICTING_STATUS_TIES_SQL,
-    "late_arrivals": LATE_ARRIVALS_SQL,
-    "unparsed_package_labels": UNPARSED_PACKAGE_LABELS_SQL,
-    "package_catalog": PACKAGE_CATALOG_SQL,
-    "unconverted_orders": UNCONVERTED_ORDERS_SQL,
-    "check_source_freshness": CHECK_SOURCE_FRESHNESS_SQL,
-    "changed_users_in_window": CHANGED_USERS_IN_WINDOW_SQL,
-    "snapshot_exchange_rates": SNAPSHOT_EXCHANGE_RATES_SQL,
-    "rate_pull_coverage": RATE_PULL_COVERAGE_SQL,
-    "convert_asof_rate": CONVERT_ASOF_RATE_SQL,
-    "convert_open_snapshot_rate": CONVERT_OPEN_SNAPSHOT_RATE_SQL,
     "revenue_asof_vs_current_by_month": REVENUE_ASOF_VS_CURRENT_BY_MONTH_SQL,
-    "replay_old_window": REPLAY_OLD_WINDOW_SQL,
-    "refund_lag_days": REFUND_LAG_DAYS_SQL,
     "history_of_changed_users": HISTORY_OF_CHANGED_USERS_SQL,
-    "merge_append_new_columns": MERGE_APPEND_NEW_COLUMNS_SQL,
 }
 
-# These read the customers mart as a table named `customers`.
+# These read both marts' sources: `orders_enriched`, and the customers mart as a table named `customers`.
 SQL_OVER_CUSTOMERS = {
     "customers_metrics_overall": CUSTOMERS_METRICS_OVERALL_SQL,
     "customers_metrics_by_cohort": CUSTOMERS_METRICS_BY_COHORT_SQL,

@@ -7,6 +7,11 @@ user id. A daily run reads only the window's status rows, upserts them into
 the latest-status table with a version guard, re-enriches the orders whose
 stored row changed, and renumbers the full history of each affected customer, writing
 only the rows that differ and rewriting only the partitions it touches.
+
+Histories are read from a copy of the numbered orders that is laid out by customer: a
+run reads only the buckets of its customers. The number of buckets follows the number
+of customers. An order may change its day or buyer, so where the batch's orders are
+stored is looked up once, in three columns of the latest statuses, for all tables.
 """
 
 from __future__ import annotations
@@ -30,18 +35,28 @@ from roamcart.sources.tables import (
     by_key_bucket,
     path_exists,
     publish_view,
+    read_marker,
     write_marker,
 )
 
-ROLLUP_BUCKETS = 16
+CUSTOMERS_PER_BUCKET = 1_000
+FIRST_BUCKETS, MOST_BUCKETS = 16, 4096
 
 
 class WarehouseTables:
-    """The stored models of one workspace folder."""
+    """The stored models of one workspace folder.
+
+    `customers` are the registered users that new tables will have; the number of
+    customer buckets is chosen for them and kept in a marker beside the tables.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, count_changes: bool = False):
+    def __init__(self, spark: SparkSession, root: str, count_changes: bool = False, customers: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        marker = f"{self.root}/customer_buckets"
+        if customers is not None:
+            write_marker(spark, marker, str(min(MOST_BUCKETS, 1 + customers.count() // CUSTOMERS_PER_BUCKET)))
+        self.buckets = int(read_marker(spark, marker) or FIRST_BUCKETS)
         # Frames read back by the last full refresh, keyed by model name.
         self.written: dict[str, DataFrame] = {}
         order_layout = dict(cluster_by=("order_id", "user_id"), count_changes=count_changes)
@@ -52,8 +67,11 @@ class WarehouseTables:
         self.numbered = StoredTable(spark, f"{self.root}/orders_numbered", by_day("order_created_at"),
                                     **order_layout)
         self.rollup = StoredTable(spark, f"{self.root}/customer_rollup",
-                                  by_key_bucket("user_id", ROLLUP_BUCKETS), cluster_by=("user_id",),
+                                  by_key_bucket("user_id", self.buckets), cluster_by=("user_id",),
                                   partition_fixed_per_key=True, count_changes=count_changes)
+        # The numbered orders once more, by customer; made by the first daily run.
+        self.histories = StoredTable(spark, f"{self.root}/customer_histories", by_key_bucket("user_id", self.buckets),
+                                     cluster_by=("user_id",))
         # A user's signup time comes from the registered-users table, one row per id.
         self.customers = StoredTable(spark, f"{self.root}/customers", by_day("signup_at"),
                                      cluster_by=("user_id",), partition_fixed_per_key=True,
@@ -64,6 +82,15 @@ class WarehouseTables:
         return {"latest_status": self.latest, "orders_enriched": self.enriched, "orders_numbered": self.numbered,
                 "customer_rollup": self.rollup, "customers": self.customers}
 
+    def places(self, batch: DataFrame) -> tuple[list, list]:
+        """The days and the customer buckets in which the orders of a batch are stored now."""
+        if not self.latest.exists():
+            return [], []
+        stored = self.latest.read().select("order_id", "user_id", "created_at").join(
+            batch.select("order_id"), "order_id", "left_semi")
+        return tuple(stored.agg(F.collect_set(by_day("created_at")),
+                                F.collect_set(by_key_bucket("user_id", self.buckets))).first())
+
     def orders_mart(self, publish: bool = False) -> DataFrame:
         mart = models.orders_mart(self.numbered.read())
         return publish_view(mart, "orders") if publish else mart
@@ -74,37 +101,35 @@ class WarehouseTables:
 
 
 def full_refresh(spark: SparkSession, source_dir: str, root: str, before=None,
-                 after_layer: Callable[[str, WarehouseTables], None] | None = None) -> WarehouseTables:
+                 after_table: Callable[[str, WarehouseTables], None] | None = None) -> WarehouseTables:
     """Rebuild every stored model from all history (or from status rows updated before `before`).
 
     Each model is written and read back before the next one is built, so every
     step starts from committed files and a lost executor only repeats one step.
-    `after_layer` is called once the `staging`, `models` and `marts` tables are
-    written; if it raises, the tables that depend on them are not.
+    `after_table` gets the name of each table once it is written; if it raises,
+    the tables that depend on that one are not written.
     """
-    def done(layer: str, **written: DataFrame) -> None:
-        t.written |= written
-        if after_layer is not None:
-            after_layer(layer, t)
+    def done(name: str, written: DataFrame) -> DataFrame:
+        t.written[name] = written
+        if after_table is not None:
+            after_table(name, t)
+        return written
 
     m = Models(spark, source_dir, before)
-    t = WarehouseTables(spark, root)
-    staged = t.staged.replace(m.staged_orders)
-    done("staging", stage_orders=staged)
-    latest = t.latest.replace(models.latest_status(staged))
-    enriched = t.enriched.replace(models.orders_enriched(latest, m.users, m.rates, m.countries))
-    numbered = t.numbered.replace(models.orders_numbered(enriched))
-    rollup = t.rollup.replace(models.customer_rollup(numbered))
-    done("models", latest_status=latest, orders_enriched=enriched, orders_numbered=numbered, customer_rollup=rollup)
-    customers = t.customers.replace(models.customers_mart(m.users, rollup, m.countries))
-    done("marts", customers=customers)
+    t = WarehouseTables(spark, root, customers=m.users)
+    staged = done("stage_orders", t.staged.replace(m.staged_orders))
+    latest = done("latest_status", t.latest.replace(models.latest_status(staged)))
+    enriched = done("orders_enriched", t.enriched.replace(models.orders_enriched(latest, m.users, m.rates, m.countries)))
+    numbered = done("orders_numbered", t.numbered.replace(models.orders_numbered(enriched)))
+    rollup = done("customer_rollup", t.rollup.replace(models.customer_rollup(numbered)))
+    done("customers", t.customers.replace(models.customers_mart(m.users, rollup, m.countries)))
     return t
 
 
-def latest_status_upsert(tables: WarehouseTables, raw_log: DataFrame, start, end):
+def latest_status_upsert(tables: WarehouseTables, raw_log: DataFrame, start, end) -> DataFrame:
     """Upsert the window's newest status per order; a stored row is kept when it is newer."""
     batch = models.latest_status(stage_orders_between(raw_log, start, end))
-    return tables.latest.upsert(batch, "order_id", version=LATEST_ORDER), batch
+    return tables.latest.upsert(batch, "order_id", version=LATEST_ORDER)
 
 
 def run_window(spark: SparkSession, source_dir: str, tables: WarehouseTables, start, end,
@@ -116,37 +141,49 @@ def run_window(spark: SparkSession, source_dir: str, tables: WarehouseTables, st
     """
     m = Models(spark, source_dir)
     done = after_table or (lambda name, rows: None)
-    for table in tables.updated_daily().values():
+    for table in (*tables.updated_daily().values(), tables.histories):
         table.recover()
-    latest_now, batch = latest_status_upsert(tables, m.raw_status_log, start, end)
-    done("latest_status", latest_now)
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        """Computed once and stored, so every later step reads the same rows."""
+        df.write.mode("overwrite").parquet(f"{scratch}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{scratch}/{name}")
+
+    batch = kept(models.latest_status(stage_orders_between(m.raw_status_log, start, end)), "batch")
+    days, buckets = tables.places(batch)
+    done("latest_status", tables.latest.upsert(batch, "order_id", version=LATEST_ORDER, stored_in=days))
     # Orders whose stored row now comes from this window.
-    changed = staged_updated_between(
-        latest_now.join(batch.select("order_id"), "order_id", "left_semi"), start, end)
-    # Affected users, computed once and stored so every later step reads the same set.
-    affected_path = f"{scratch}/affected_users"
-    changed.select("user_id").distinct().write.mode("overwrite").parquet(affected_path)
-    affected = spark.read.parquet(affected_path)
+    changed = staged_updated_between(tables.latest.read_partitions(tables.latest.touched).join(
+        batch.select("order_id"), "order_id", "left_semi"), start, end)
+    affected = kept(changed.select("user_id").distinct(), "affected_users")
 
-    enriched_batch = models.orders_enriched(changed, m.users, m.rates, m.countries)
-    enriched_now = tables.enriched.upsert(enriched_batch, "order_id")
-    done("orders_enriched", enriched_now)
+    enriched_batch = kept(models.orders_enriched(changed, m.users, m.rates, m.countries), "enriched")
+    done("orders_enriched", tables.enriched.upsert(enriched_batch, "order_id", stored_in=days))
 
     # An order may leave a customer or change anywhere in their history, so all of it
     # is numbered again; only rows that come out different are written.
-    renumbered = models.orders_numbered(history_of_changed_keys(enriched_now, affected, "user_id"))
-    if tables.numbered.exists():
-        columns = renumbered.columns
-        old = tables.numbered.read().select(F.col("order_id").alias("_id"), F.struct(*columns).alias("_old"))
-        renumbered = renumbered.join(old, F.col("order_id") == F.col("_id"), "left").where(
+    if not tables.histories.exists() and tables.numbered.exists():
+        tables.histories.replace(tables.numbered.read())
+    history = enriched_batch.drop("usd_rate")
+    old = None
+    if tables.histories.exists():
+        own = [r[0] for r in affected.select(by_key_bucket("user_id", tables.buckets)).distinct().collect()]
+        old = history_of_changed_keys(tables.histories.read_partitions(own), affected, "user_id")
+        history = history.unionByName(old.select(history.columns).join(
+            enriched_batch.select("order_id"), "order_id", "left_anti"))
+    numbered = renumbered = kept(models.orders_numbered(history.withColumn("usd_rate", F.lit(None))), "numbered")
+    if old is not None:
+        columns = numbered.columns
+        before = old.select(F.col("order_id").alias("_id"), F.struct(*columns).alias("_old"))
+        renumbered = numbered.join(before, F.col("order_id") == F.col("_id"), "left").where(
             ~F.struct(*columns).eqNullSafe(F.col("_old"))).select(*columns)
-    numbered_now = tables.numbered.upsert(renumbered, "order_id")
-    done("orders_numbered", numbered_now)
-    rollup_batch = models.customer_rollup(history_of_changed_keys(numbered_now, affected, "user_id"))
-    rollup_now = tables.rollup.upsert(rollup_batch, "user_id")
-    done("customer_rollup", rollup_now)
+    renumbered = kept(renumbered, "renumbered")
+    done("orders_numbered", tables.numbered.upsert(renumbered, "order_id", stored_in=days))
+    tables.histories.upsert(renumbered, "order_id", stored_in=buckets)
+    done("customer_rollup", tables.rollup.upsert(models.customer_rollup(numbered), "user_id"))
     users_affected = history_of_changed_keys(m.users, affected, "user_id")
-    rollup_affected = history_of_changed_keys(rollup_now, affected, "user_id")
+    rollup_affected = history_of_changed_keys(
+        tables.rollup.read_partitions(tables.rollup.touched), affected, "user_id")
     done("customers", tables.customers.upsert(
         models.customers_mart(users_affected, rollup_affected, m.countries), "user_id"))
     return affected
@@ -184,7 +221,7 @@ def replay_old_window(spark: SparkSession, source_dir: str, loaded_until="2026-0
     ws = new_workspace(spark, "replay")
     tables = WarehouseTables(spark, f"{ws}/tables")
     tables.latest.replace(m.latest)
-    latest_now, _ = latest_status_upsert(tables, m.raw_status_log, start, end)
+    latest_now = latest_status_upsert(tables, m.raw_status_log, start, end)
     return latest_now.select(*models.LATEST_STATUS_COLUMNS)
 
 
@@ -243,7 +280,8 @@ def backfill(spark: SparkSession, source_dir: str, root: str,
     after that many windows, so a long backfill can run in scheduled chunks.
     """
     m = Models(spark, source_dir)
-    tables = WarehouseTables(spark, f"{root}/tables")
+    fresh = not path_exists(spark, f"{root}/tables/customer_buckets")
+    tables = WarehouseTables(spark, f"{root}/tables", customers=m.users if fresh else None)
     days_with_rows = {
         r[0] for r in m.staged_orders.select(F.to_date("updated_at").alias("d")).distinct().collect()
     }

@@ -50,8 +50,11 @@ def sequence_per_entity(
     hour = F.floor(F.unix_micros(F.col(ts)) / F.lit(3_600_000_000)).cast("bigint").alias("_hour")
     ok = F.coalesce(qualifies, F.lit(False)).alias("_ok")
 
-    rows = df.select("*", hour, ok).repartition(entity, "_hour")
-    own = Window.partitionBy(entity, "_hour").orderBy(ts, tiebreak)
+    # A NULL-safe key made of two columns without NULLs: the rows stay where they are for the join below.
+    who = [F.coalesce(F.col(entity).cast("string"), F.lit("")).alias("_who"), F.col(entity).isNull().alias("_nobody")]
+    place = ["_who", "_nobody", "_hour"]
+    rows = df.select("*", hour, ok, *who).repartition(*place)
+    own = Window.partitionBy(*place).orderBy(ts, tiebreak)
     so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = own.rowsBetween(Window.unboundedPreceding, -1)
     within = rows.select(
@@ -61,23 +64,23 @@ def sequence_per_entity(
         F.max(F.when(F.col("_ok"), F.col(ts))).over(before).alias("_last"),
         *[F.count_if(flag).over(before).alias(f"_{name}") for name, flag in prior_flags.items()])
 
-    hours = (df if narrow is None else narrow).select(entity, ts, *prior_flags.values(), hour, ok).groupBy(
-        entity, "_hour").agg(
+    hours = (df if narrow is None else narrow).select(entity, ts, *prior_flags.values(), hour, ok, *who).groupBy(
+        *place).agg(
         F.count(F.lit(1)).alias("n"), F.count_if("_ok").alias("n_ok"),
         F.min(F.when(F.col("_ok"), F.col(ts))).alias("first"), F.max(F.when(F.col("_ok"), F.col(ts))).alias("last"),
         *[F.count_if(flag).alias(f"n_{name}") for name, flag in prior_flags.items()])
-    earlier = Window.partitionBy(entity).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_who", "_nobody").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
 
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}")
 
     offsets = hours.select(
-        F.col(entity).alias("_entity"), F.col("_hour").alias("_at"), total("n"), total("n_ok"),
+        *place, total("n"), total("n_ok"),
         F.max("last").over(earlier).alias("_before_last"),
-        F.min("first").over(Window.partitionBy(entity)).alias("_first"),
+        F.min("first").over(Window.partitionBy("_who", "_nobody")).alias("_first"),
         *[total(f"n_{name}") for name in prior_flags])
 
-    joined = within.join(offsets, F.col(entity).eqNullSafe(F.col("_entity")) & (F.col("_hour") == F.col("_at")))
+    joined = within.join(offsets, place)
     purchase = F.col("_ok")
     return joined.select(
         *df.columns,

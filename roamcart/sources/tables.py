@@ -10,6 +10,7 @@ local disk, HDFS or an object store.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,6 +178,7 @@ class StoredTable:
         self.partition_fixed_per_key = partition_fixed_per_key
         self.count_changes = count_changes
         self.changes = (0, 0)
+        self.touched: list | None = None  # the partitions that the last upsert rewrote; None: all
         self._pending = f"{self.root}.pending"
 
     def exists(self) -> bool:
@@ -189,6 +191,13 @@ class StoredTable:
         df = reader.parquet(self.root)
         return df.drop(PARTITION_COLUMN) if PARTITION_COLUMN in df.columns else df
 
+    def read_partitions(self, values: Collection | None) -> DataFrame:
+        """The rows of some partitions, of which alone the files are read; None: all rows."""
+        df = self.spark.read.parquet(self.root)
+        if values is not None and self.partition is not None:
+            df = df.where(F.col(PARTITION_COLUMN).isin(list(values)))
+        return df.drop(PARTITION_COLUMN)
+
     def _layout(self, df: DataFrame) -> DataFrame:
         """Rows grouped by partition value and sorted by (partition, cluster keys).
 
@@ -237,7 +246,7 @@ class StoredTable:
         return self._overwrite_from(self._stage(df), dynamic=False, merge_schema=False)
 
     def upsert(self, batch: DataFrame, key: str, version=None, allow_new_columns: bool = False,
-               merge_schema: bool = False) -> DataFrame:
+               merge_schema: bool = False, stored_in: Collection | None = None) -> DataFrame:
         """Merge `batch` into the table by `key` (see `merge_upsert`); return the table read back.
 
         The partitions rewritten are those of the batch rows and those where the
@@ -245,21 +254,25 @@ class StoredTable:
         instead of leaving a stale copy behind. If that move would leave a
         partition empty, the whole table is rewritten instead (dynamic overwrite
         never removes a partition).
+
+        Where the batch keys are stored is looked up in the table's key column, unless
+        `stored_in` names those partitions.
         """
         from roamcart.operators.merge import assert_unique_keys
 
         self.recover()
-        self.changes = (0, 0)
+        self.changes, self.touched = (0, 0), None
         # The batch is read several times below; it is computed once.
         kept = f"{self.root}.batch-{uuid.uuid4().hex[:12]}"
         batch.write.parquet(kept)
         batch = self.spark.read.schema(batch.schema).parquet(kept)
         assert_unique_keys(batch, key)
-        table = self._merge(batch, key, version, allow_new_columns, merge_schema)
+        table = self._merge(batch, key, version, allow_new_columns, merge_schema, stored_in)
         delete_path(self.spark, kept)
         return table
 
-    def _merge(self, batch: DataFrame, key: str, version, allow_new_columns: bool, merge_schema: bool) -> DataFrame:
+    def _merge(self, batch: DataFrame, key: str, version, allow_new_columns: bool, merge_schema: bool,
+               stored_in: Collection | None) -> DataFrame:
         from roamcart.operators.merge import changed_rows, merge_upsert
 
         if not self.exists():
@@ -279,15 +292,18 @@ class StoredTable:
         # these lists stay small whatever the data volume.
         incoming = {r[0] for r in batch.select(self.partition.alias("_p")).distinct().collect()}
         if not incoming:
+            self.touched = []
             return self.read(merge_schema)
         if self.partition_fixed_per_key:
             current = set()
+        elif stored_in is not None:
+            current = set(stored_in)
         else:
             keys = batch.select(F.col(key).alias("_k")).distinct()
             current = {r[0] for r in stored.select(key, PARTITION_COLUMN)
                        .join(keys, F.col(key).eqNullSafe(F.col("_k")), "left_semi")
                        .select(PARTITION_COLUMN).distinct().collect()}
-        touched = sorted(incoming | current)
+        self.touched = touched = sorted(incoming | current)
         target = stored.where(F.col(PARTITION_COLUMN).isin(touched)).drop(PARTITION_COLUMN)
         merged = merge_upsert(target, batch, key, version=version, allow_new_columns=allow_new_columns)
         staging = self._stage(merged)

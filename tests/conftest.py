@@ -40,3 +40,20 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def enriched_orders(spark, data_dir, tmp_path_factory):
+    """The folder of a scale's enriched orders (from rows updated before a time, if given), written once."""
+    from roamcart.jobs.common import Models
+
+    written = {}
+
+    def path(scale: str, before: str | None = None) -> str:
+        if (scale, before) not in written:
+            folder = f"{tmp_path_factory.mktemp('enriched')}/orders_enriched"
+            Models(spark, f"{data_dir}/{scale}", before).enriched.write.parquet(folder)
+            written[scale, before] = folder
+        return written[scale, before]
+
+    return path

@@ -75,6 +75,15 @@ def test_an_error_stops_the_layers_above(spark, faulty, tmp_path):
     assert not path_exists(spark, f"{tmp_path}/tables/latest_status")
 
 
+def test_an_error_in_one_table_stops_the_next(spark, tmp_path):
+    log = status_rows(spark, [("a", None, "2026-03-01 10:00:00", "2026-03-01 10:00:00", 10, "USD", "completed")])
+    folder = write_source(spark, f"{tmp_path}/raw", log, users(spark, [(1, "2026-02-01 00:00:00")]))
+    with pytest.raises(builds.CheckFailed, match="latest_status.user_id"):  # staging only warns of a missing buyer
+        builds.build_all(spark, folder, str(tmp_path), block_on_error=True)
+    assert path_exists(spark, f"{tmp_path}/tables/latest_status")
+    assert not path_exists(spark, f"{tmp_path}/tables/orders_enriched")
+
+
 def test_scheduled_run_reports_every_table(spark, faulty, tmp_path):
     got = {r["table_name"]: tuple(r)[1:] for r in scheduled.daily_scheduled_run(spark, faulty).collect()}
     assert got == {

@@ -55,6 +55,25 @@ def test_usd_conversion_golden(spark):
     assert got == {"1": Decimal("108.695652174"), "2": Decimal("50.000000000"), "3": None}
 
 
+def test_enriched_orders_worked_by_hand(spark):
+    log = status_rows(spark, [
+        ("a", "1", "2025-01-05 10:00:00", "2025-01-05 10:00:00", 9.2, " eur", " completed"),
+        ("b", "7", "2025-01-06 10:00:00", "2025-01-07 10:00:00", 4, "USD", "FAILED"),  # 7 never signed up
+        ("c", None, "2025-01-06 10:00:00", "2025-01-06 10:00:00", None, "USD", "refunded"),
+    ]).withColumn("destination_country", F.when(F.col("order_id") == "b", " na").when(F.col("order_id") == "c", "QQ")
+                  .otherwise(F.col("destination_country")))
+    people = users(spark, [(1, "2024-12-01 08:00:00", "iOS", "Referral Link", "fr")])
+    _, enriched = _models(spark, log, people)
+    columns = ["order_id", "order_currency", "order_status", "order_is_failed", "order_card_country_name",
+               "order_destination_country", "order_destination_country_name", "user_id", "user_signup_platform",
+               "user_signup_acquisition_channel", "user_signup_ip_country_name", "user_signup_at", "order_amount_usd"]
+    assert {tuple(r) for r in enriched.select(*columns).collect()} == {
+        ("a", "EUR", "completed", False, "Albion", "FR", "Gallia", "1", "ios", "referral_link", "Gallia",
+         dt.datetime(2024, 12, 1, 8), Decimal("10.000000000")),
+        ("b", "USD", "failed", True, "Albion", "NA", "Namib", "7", None, None, None, None, Decimal("4.000000000")),
+        ("c", "USD", "refunded", False, "Albion", "QQ", None, None, None, None, None, None, None)}
+
+
 def _sequencing_log(spark):
     return status_rows(spark, [
         ("10", "200", "2025-01-01 00:00:00", "2025-01-01 00:00:00", 10, "USD", "completed"),

@@ -66,6 +66,35 @@ def test_daily_window_equals_full_refresh_for_affected_users(spark):
                  full.where(F.col("user_id").isin("1", "2")))
 
 
+def test_daily_run_reads_and_writes_the_buckets_of_its_customers(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "CUSTOMERS_PER_BUCKET", 2)
+    day = "2025-03-{:02d} 10:00:00"
+    log = status_rows(spark, [(f"o{u}-{d}", str(u), day.format(d), day.format(d), 5, "USD", "completed")
+                              for u in range(60) for d in (1, 2)] + [
+        ("o1-1", "2", day.format(1), day.format(9), 5, "USD", "completed"),  # changes its buyer
+        ("o3-1", "3", day.format(5), day.format(9), 5, "USD", "completed")])  # changes its day
+    src = write_source(spark, tempfile.mkdtemp(prefix="roamcart-src-"), log,
+                       users(spark, [(u, "2025-02-01 00:00:00") for u in range(60)]))
+    root = tempfile.mkdtemp(prefix="roamcart-inc-")
+    tables = incremental.full_refresh(spark, src, f"{root}/tables", before=dt.datetime(2025, 3, 8))
+    assert tables.buckets == 31
+    tables.histories.replace(tables.numbered.read())
+    reads = []
+    read = type(tables.histories).read_partitions
+    monkeypatch.setattr(type(tables.histories), "read_partitions",
+                        lambda self, values: reads.append((self.root.split("/")[-1], values)) or read(self, values))
+    incremental.run_window(spark, src, tables, dt.datetime(2025, 3, 9), dt.datetime(2025, 3, 10), f"{root}/w")
+    assert len(dict(reads)["customer_histories"]) <= 2 and len(dict(reads)["customer_rollup"]) <= 2
+    assert len(dict(reads)["latest_status"]) == 2
+    want = Models(spark, src).numbered.where("user_id in ('2', '3')")
+    for stored in (tables.numbered, tables.histories):
+        rows = stored.read()
+        assert rows.count() == 120 and rows.select("order_id").distinct().count() == 120
+        assert _same(rows.where("user_id in ('2', '3')").select(want.columns), want)
+    plan = read(tables.histories, [3])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(part_date" in plan or "PartitionFilters: [(part_date" in plan
+
+
 def test_replayed_window_does_not_go_back_in_time(spark):
     src = _source(spark)
     latest = incremental.replay_old_window(spark, src, loaded_until="2025-03-05T00:00:00Z",
