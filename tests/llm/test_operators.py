@@ -11,10 +11,12 @@ import os
 import random
 import re
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roamcart.llm import (
@@ -228,6 +230,20 @@ def test_shards(docs, by_id):
         assert own == list(range(len(own)))
 
 
+def test_shards_follow_weights_and_only_changed_subtrees_move(spark):
+    tree = sharding.cluster(8)  # regions 0-3 and 4-7, racks of two
+    region, other = tree.children
+    rack = replace(region.children[1], children=(region.children[1].children[0],
+                                                 replace(region.children[1].children[1], own_weight=3.0)))
+    heavier = replace(tree, children=(replace(region, children=(region.children[0], rack)), other))
+    rows = spark.range(16_000).select(sharding.shard_of(F.col("id"), tree), sharding.shard_of(F.col("id"), heavier)).collect()
+    before, after = np.array(rows).T
+    assert abs(np.bincount(before, minlength=8) - 2000).max() < 220  # five standard deviations
+    assert abs(np.bincount(after, minlength=8) - np.where(np.arange(8) == 3, 4800, 1600)).max() < 300
+    for old, new in zip(before, after, strict=True):
+        assert old == new or new == 3 or (old < 2 and new == 2) or (old > 3 and new < 3)
+
+
 def test_token_files_and_counts(spark, docs, by_id, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = token_files.encoder_of(path).tokenizer
@@ -246,7 +262,9 @@ def test_token_files_and_counts(spark, docs, by_id, tmp_path):
     lengths = np.array([len(i) - 1 for i in ids.values()])
     for r in token_counts.totals_by_limit(token_counts.length_histogram(docs, path)).collect():
         assert r["truncated_tokens"] == np.minimum(lengths, r["length"]).sum()
-        assert r["longer_documents"] == (lengths > r["length"]).sum()
+        longer = lengths > r["length"]
+        assert (r["longer_documents"], r["longer_tokens"]) == (longer.sum(), lengths[longer].sum())
+        assert r["total_tokens"] == lengths.sum() and r["quantile"] == pytest.approx(1 - longer.mean())
 
 
 def test_unigram_pieces_restore_every_text(docs, by_id):
