@@ -625,6 +625,46 @@ select o.order_payment_method as first_payment_method, count(*) as customers,
   avg(c.total_purchases) as avg_total_purchases
 from orders o join customers c on o.user_id = c.user_id where o.is_first_purchase group by 1""")
 
+CUSTOMER_GROWTH_BY_MONTH_SQL = with_models("""
+select month, count(*) filter (where here) as active_customers,
+  count(*) filter (where here and month = first_month) as new_customers,
+  count(*) filter (where here and month <> first_month and before) as retained_customers,
+  count(*) filter (where here and month <> first_month and not before) as reactivated_customers,
+  count(*) filter (where before and not here) as lapsed_customers
+from (
+  select m.month, b.first_month, list_contains(b.months, m.month) as here,
+    list_contains(b.months, m.month - interval 1 month) as before
+  from (select user_id, list(distinct date_trunc('month', order_created_at)) as months,
+          min(date_trunc('month', order_created_at)) as first_month
+        from orders where customer_purchase_number is not null and user_id is not null group by 1) b,
+    (select unnest(generate_series(min(date_trunc('month', order_created_at)),
+       max(date_trunc('month', order_created_at)), interval 1 month)) as month
+     from orders where customer_purchase_number is not null and user_id is not null) m)
+group by 1""")
+
+ACTIVE_PLANS_BY_DAY_SQL = with_models("""
+select cast(day as date) as day, order_destination_country, count(*) as active_plans,
+  count(distinct user_id) as active_customers, count(*) filter (where day = last_day) as ending_plans
+from (
+  select user_id, order_destination_country,
+    cast(order_created_at as date) + cast(order_package_validity_days - 1 as int) as last_day,
+    unnest(generate_series(cast(order_created_at as date),
+      cast(order_created_at as date) + cast(order_package_validity_days - 1 as int), interval 1 day)) as day
+  from orders where order_is_completed and order_package_validity_days >= 1)
+where day <= (select max(cast(order_created_at as date)) from orders) group by 1, 2""")
+
+DESTINATIONS_BOUGHT_TOGETHER_SQL = with_models("""
+select a.d as destination, b.d as other_destination, count(*) as customers_both,
+  count(*) / any_value(a.n) as share, count(*) / any_value(a.n) / (any_value(b.n) / any_value(a.everyone)) as lift
+from (select *, count(*) over (partition by d) as n, (select count(distinct user_id) from orders
+        where customer_purchase_number is not null and order_destination_country is not null) as everyone
+      from (select distinct user_id, order_destination_country as d from orders where customer_purchase_number is not null
+              and user_id is not null and order_destination_country is not null)) a
+join (select *, count(*) over (partition by d) as n
+      from (select distinct user_id, order_destination_country as d from orders where customer_purchase_number is not null
+              and user_id is not null and order_destination_country is not null)) b
+  on a.user_id = b.user_id and a.d <> b.d group by 1, 2""")
+
 EQUIVALENT_SQL = {
     "stage_orders": STAGE_ORDERS_SQL,
     "stage_users": STAGE_USERS_SQL,
@@ -671,6 +711,9 @@ SQL_OVER_ENRICHED = {
     "destination_revenue_by_month": DESTINATION_REVENUE_BY_MONTH_SQL,
     "revenue_asof_vs_current_by_month": REVENUE_ASOF_VS_CURRENT_BY_MONTH_SQL,
     "history_of_changed_users": HISTORY_OF_CHANGED_USERS_SQL,
+    "customer_growth_by_month": CUSTOMER_GROWTH_BY_MONTH_SQL,
+    "active_plans_by_day": ACTIVE_PLANS_BY_DAY_SQL,
+    "destinations_bought_together": DESTINATIONS_BOUGHT_TOGETHER_SQL,
 }
 
 # These read both marts' sources: `orders_enriched`, and the customers mart as a table named `customers`.

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from roamcart.jobs import diagnostics, equivalent_sql, incremental, metrics, modeling, rates, reports
+from roamcart.jobs import diagnostics, equivalent_sql, incremental, metrics, modeling, planning, rates, reports
 from roamcart.jobs.common import Models
 from rowcompare import assert_same_rows
 
-_JOB_MODULES = (modeling, metrics, reports, diagnostics, incremental, rates)
+_JOB_MODULES = (modeling, metrics, reports, diagnostics, incremental, rates, planning)
 _STORED = {"build_orders_mart", "stream_status_upsert"}
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import status_rows, users, write_source
-from roamcart.jobs import diagnostics, modeling, reports
+from roamcart.jobs import diagnostics, modeling, planning, reports
 from roamcart.operators.joins import convert_asof_rate, versions_by_month
 
 
@@ -106,3 +106,31 @@ def test_long_rate_history_reaches_to_the_latest_order(spark):
     orders = spark.createDataFrame([("EUR", Decimal(8), t) for t in at[:3]], "c string, a decimal(38,9), t timestamp")
     small, large = (_rows(convert_asof_rate(orders, history, "a", "c", "t", max_broadcast_rows=n)) for n in (10, 1))
     assert small == large and {r[-1] for r in large} == {Decimal(4), Decimal(2)}
+
+
+def test_growth_and_plans(spark, tmp_path):
+    day = "{} 12:00:00".format
+    log = status_rows(spark, [
+        # user 1 buys in January (twice, with overlapping plans) and May; user 2 in January and February
+        *[(k, u, day(d), day(d), 10, "USD", "completed", p) for k, u, d, p in [
+            ("a", "1", "2026-01-30", "3GB - 7 Days"), ("b", "1", "2026-01-31", "3GB - 1 Days"), ("c", "1", "2026-05-01", "1GB - 7 Days"),
+            ("d", "2", "2026-01-30", "3GB - 1 Days"), ("e", "2", "2026-02-02", "Unlimited")]],
+        ("f", None, day("2026-02-05"), day("2026-02-05"), 10, "USD", "completed", "3GB - 1 Days"),
+        ("g", "3", day("2026-05-02"), day("2026-05-02"), 10, "USD", "failed", "3GB - 7 Days")])
+    source = write_source(spark, str(tmp_path), log, users(spark, [(1, "2026-01-01 00:00:00")]))
+    growth = {f"{r[0]:%m}": tuple(r)[1:] for r in planning.customer_growth_by_month(spark, source).collect()}
+    assert growth == {"01": (2, 2, 0, 0, 0), "02": (1, 0, 1, 0, 1), "03": (0, 0, 0, 0, 1), "04": (0, 0, 0, 0, 0),
+                      "05": (1, 0, 0, 1, 0)}
+    plans = {f"{r[0]:%m-%d}": tuple(r)[2:] for r in planning.active_plans_by_day(spark, source).collect()}
+    assert plans == {"01-30": (2, 2, 1), "01-31": (2, 1, 1), **{f"02-0{d}": (1, 1, 0) for d in range(1, 5)},
+                     "02-05": (2, 1, 2), "05-01": (1, 1, 0), "05-02": (1, 1, 0)}
+
+
+def test_destinations_of_the_same_customers(spark):
+    orders = spark.createDataFrame(
+        [("1", "FR", 1), ("1", "FR", 2), ("1", "ES", 3), ("2", "FR", 1), ("2", "ES", 2), ("3", "ES", 1), ("4", "IT", 1),
+         ("4", None, 2), ("5", "FR", None), (None, "FR", 1), (None, "IT", 2)],
+        "user_id string, order_destination_country string, customer_purchase_number bigint")
+    assert _rows(planning.destinations_bought_together(spark, "", orders)) == {
+        ("FR", "ES", 2, 1.0, 4 / 3), ("ES", "FR", 2, 2 / 3, 4 / 3)}
+    assert planning.destinations_bought_together(spark, "", orders.limit(0)).count() == 0
