@@ -13,11 +13,12 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roamcart.jobs.common import Models
 from roamcart.jobs.incremental import WarehouseTables, full_refresh
 from roamcart.jobs.quality import MART_CHECKS, MODEL_CHECKS, STAGING_CHECKS
-from roamcart.operators.quality import run_checks
+from roamcart.operators.quality import failed_rules, run_checks
 from roamcart.plans import models
 from roamcart.session import new_workspace
 
@@ -67,3 +68,35 @@ def build_orders_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_customers_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh from the raw tables; the customers mart, one row per registered user."""
     return build_all(spark, source_dir).customers_mart(publish=True)
+
+
+ORDER_ERRORS = tuple(c for c in (*MODEL_CHECKS, *MART_CHECKS)
+                     if c.severity == "error" and (c.table == "orders_enriched" or
+                                                   (c.table == "orders" and c.rule == "accepted_values")))
+
+
+def build_without_faulty_orders(spark: SparkSession, source_dir: str, root: str) -> WarehouseTables:
+    """Rebuild every stored model, with faulty orders set aside instead of stopping the build.
+
+    An order whose enriched row fails an error-severity check goes to the table
+    `quarantine`, once for each check it fails. Customers' orders are numbered and
+    summed up as if it did not exist; the latest statuses and enriched orders keep
+    it. The published marts are then checked, and an error there stops the build.
+    """
+    def admit(enriched: DataFrame) -> DataFrame:
+        faults = failed_rules(ORDER_ERRORS)
+        enriched.select("order_id", "user_id", "order_status", "order_amount_usd", F.explode(faults).alias("failed_check")
+                        ).write.mode("overwrite").parquet(f"{root}/quarantine")
+        return enriched.where(F.size(faults) == 0)
+
+    tables = full_refresh(spark, source_dir, f"{root}/tables", admit=admit)
+    marts = {"orders": tables.orders_mart(), "customers": tables.customers_mart(), "stage_users": Models(spark, source_dir).users}
+    check_tables(marts, MART_CHECKS, block_on_error=True).write.mode("overwrite").parquet(f"{root}/check_results")
+    return tables
+
+
+def build_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh without the orders that fail an error-severity check; the published orders mart."""
+    tables = build_without_faulty_orders(spark, source_dir, new_workspace(spark, "quarantine-build"))
+    tables.customers_mart(publish=True)
+    return tables.orders_mart(publish=True)

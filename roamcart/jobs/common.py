@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from roamcart.plans import models, staging
 from roamcart.session import configure
@@ -17,7 +17,8 @@ class Models:
     """Lazily composed models over one source folder.
 
     `before` restricts the status log to rows updated before that instant, which
-    is how the starting tables of an incremental run are built. Nothing runs
+    is how the starting tables of an incremental run are built. `landed` restricts
+    it to the raw rows that meet a condition. Nothing runs
     until a caller acts on a frame; frames used twice in one plan share their
     shuffles through Spark's exchange reuse.
     """
@@ -25,13 +26,15 @@ class Models:
     spark: SparkSession
     source_dir: str
     before: object = None
+    landed: Column | None = None
 
     def __post_init__(self):
         configure(self.spark)
 
     @cached_property
     def raw_status_log(self) -> DataFrame:
-        return raw.read_status_log(self.spark, self.source_dir)
+        log = raw.read_status_log(self.spark, self.source_dir)
+        return log if self.landed is None else log.where(self.landed)
 
     @cached_property
     def staged_orders(self) -> DataFrame:

@@ -9,7 +9,7 @@ from roamcart.functions.numeric import convert_to_usd, ratio
 from roamcart.functions.time import calendar_day_diff, instant_literal, parse_utc_timestamp
 from roamcart.jobs.common import Models
 from roamcart.plans import models
-from roamcart.plans.staging import stage_exchange_rates, stage_orders
+from roamcart.plans.staging import landed_in_time, stage_exchange_rates, stage_orders
 from roamcart.sources import raw
 
 ACCEPTED_STATUSES = ("completed", "refunded", "failed")
@@ -204,9 +204,7 @@ def orders_missed_by_daily_runs(spark: SparkSession, source_dir: str, run_hour:
     rows updated on its day that have landed by then; later ones are never read.
     """
     m = Models(spark, source_dir)
-    run = (F.date_add(F.to_date(parse_utc_timestamp("updated_at")), 1).cast("timestamp")
-           + F.expr(f"INTERVAL {int(run_hour)} HOURS"))
-    read = models.latest_status(stage_orders(m.raw_status_log.where(F.col("loaded_at") < run)))
+    read = models.latest_status(stage_orders(m.raw_status_log.where(landed_in_time(run_hour))))
     row = F.struct(*models.LATEST_STATUS_COLUMNS)
     actual = m.latest.select("order_id", row.alias("actual"))
     stored = read.select("order_id", row.alias("stored"))

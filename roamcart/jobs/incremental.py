@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamcart.jobs.common import Models
@@ -101,13 +101,15 @@ class WarehouseTables:
 
 
 def full_refresh(spark: SparkSession, source_dir: str, root: str, before=None,
-                 after_table: Callable[[str, WarehouseTables], None] | None = None) -> WarehouseTables:
+                 after_table: Callable[[str, WarehouseTables], None] | None = None,
+                 admit: Callable[[DataFrame], DataFrame] | None = None, landed: Column | None = None) -> WarehouseTables:
     """Rebuild every stored model from all history (or from status rows updated before `before`).
 
     Each model is written and read back before the next one is built, so every
     step starts from committed files and a lost executor only repeats one step.
     `after_table` gets the name of each table once it is written; if it raises,
-    the tables that depend on that one are not written.
+    the tables that depend on that one are not written. `admit` picks the enriched
+    orders that are numbered and published; `landed` the raw status rows to read.
     """
     def done(name: str, written: DataFrame) -> DataFrame:
         t.written[name] = written
@@ -115,12 +117,13 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str, before=None,
             after_table(name, t)
         return written
 
-    m = Models(spark, source_dir, before)
+    m = Models(spark, source_dir, before, landed)
     t = WarehouseTables(spark, root, customers=m.users)
     staged = done("stage_orders", t.staged.replace(m.staged_orders))
     latest = done("latest_status", t.latest.replace(models.latest_status(staged)))
     enriched = done("orders_enriched", t.enriched.replace(models.orders_enriched(latest, m.users, m.rates, m.countries)))
-    numbered = done("orders_numbered", t.numbered.replace(models.orders_numbered(enriched)))
+    admitted = enriched if admit is None else admit(enriched)
+    numbered = done("orders_numbered", t.numbered.replace(models.orders_numbered(admitted)))
     rollup = done("customer_rollup", t.rollup.replace(models.customer_rollup(numbered)))
     done("customers", t.customers.replace(models.customers_mart(m.users, rollup, m.countries)))
     return t
@@ -134,7 +137,17 @@ def latest_status_upsert(tables: WarehouseTables, raw_log: DataFrame, start, end
 
 def run_window(spark: SparkSession, source_dir: str, tables: WarehouseTables, start, end,
                scratch: str, after_table: Callable[[str, DataFrame], None] | None = None) -> DataFrame:
-    """One daily incremental run over `[start, end)` against stored `tables`; the affected users.
+    """One daily incremental run over `[start, end)` against stored `tables`; the affected users (see `apply_rows`)."""
+    rows = stage_orders_between(Models(spark, source_dir).raw_status_log, start, end)
+    return apply_rows(spark, source_dir, tables, rows, scratch, after_table)
+
+
+def apply_rows(spark: SparkSession, source_dir: str, tables: WarehouseTables, rows: DataFrame, scratch: str,
+               after_table: Callable[[str, DataFrame], None] | None = None, former_buyers: bool = False) -> DataFrame:
+    """Take staged status rows into the stored `tables`; the affected users.
+
+    Affected are the buyers of the orders whose stored row now comes from `rows`; with
+    `former_buyers`, also those who had such an order before.
 
     `after_table` gets the name and rows of each table once it is updated; if it
     raises, the tables that depend on that one stay as they were.
@@ -149,13 +162,19 @@ def run_window(spark: SparkSession, source_dir: str, tables: WarehouseTables, st
         df.write.mode("overwrite").parquet(f"{scratch}/{name}")
         return spark.read.schema(df.schema).parquet(f"{scratch}/{name}")
 
-    batch = kept(models.latest_status(stage_orders_between(m.raw_status_log, start, end)), "batch")
+    batch = kept(models.latest_status(rows), "batch")
     days, buckets = tables.places(batch)
+    if former_buyers:
+        former = kept(tables.latest.read_partitions(days).join(batch.select("order_id"), "order_id", "left_semi")
+                      .select("order_id", "user_id"), "former_buyers")
     done("latest_status", tables.latest.upsert(batch, "order_id", version=LATEST_ORDER, stored_in=days))
-    # Orders whose stored row now comes from this window.
-    changed = staged_updated_between(tables.latest.read_partitions(tables.latest.touched).join(
-        batch.select("order_id"), "order_id", "left_semi"), start, end)
-    affected = kept(changed.select("user_id").distinct(), "affected_users")
+    # Orders whose stored row now comes from this batch.
+    changed = tables.latest.read_partitions(tables.latest.touched).join(
+        batch.select("order_id", "updated_at"), ["order_id", "updated_at"], "left_semi")
+    buyers = changed.select("user_id")
+    if former_buyers:
+        buyers = buyers.unionByName(former.join(changed.select("order_id"), "order_id", "left_semi").select("user_id"))
+    affected = kept(buyers.distinct(), "affected_users")
 
     enriched_batch = kept(models.orders_enriched(changed, m.users, m.rates, m.countries), "enriched")
     done("orders_enriched", tables.enriched.upsert(enriched_batch, "order_id", stored_in=days))
@@ -180,7 +199,9 @@ def run_window(spark: SparkSession, source_dir: str, tables: WarehouseTables, st
     renumbered = kept(renumbered, "renumbered")
     done("orders_numbered", tables.numbered.upsert(renumbered, "order_id", stored_in=days))
     tables.histories.upsert(renumbered, "order_id", stored_in=buckets)
-    done("customer_rollup", tables.rollup.upsert(models.customer_rollup(numbered), "user_id"))
+    # A former buyer may have no order left.
+    done("customer_rollup", tables.rollup.upsert(models.customer_rollup(numbered), "user_id",
+                                                 replaced=affected if former_buyers else None))
     users_affected = history_of_changed_keys(m.users, affected, "user_id")
     rollup_affected = history_of_changed_keys(
         tables.rollup.read_partitions(tables.rollup.touched), affected, "user_id")

@@ -454,7 +454,8 @@ def failed_attempt_recovery(spark: SparkSession, source_dir: str,
 
     Each order appears under its own attempt number and under the one before, so an
     attempt meets the next one in a group of two rows and no customer, however
-    active, fills a task. The exact median keeps a count per distinct gap.
+    active, fills a task. The exact median is sought in the hours that hold the middle
+    gaps of a payment method, after counting its gaps by hour.
     """
     attempts = orders_mart_of(spark, source_dir, orders).where(F.col("user_id").isNotNull()).select(
         "user_id", F.explode(F.array(F.lit(0), F.lit(1))).alias("_ahead"),
@@ -467,16 +468,38 @@ def failed_attempt_recovery(spark: SparkSession, source_dir: str,
              .where(F.col("failed").isNotNull()))
     recovered = F.col("next.bought")
     other = ~F.col("next.order_payment_method").eqNullSafe(F.col("failed.order_payment_method"))
-    hours = (F.unix_micros("next.order_created_at") - F.unix_micros("failed.order_created_at")) / F.lit(3_600_000_000.0)
-    return (pairs.groupBy(F.col("failed.order_payment_method").alias("order_payment_method"))
+    gap = F.unix_micros("next.order_created_at") - F.unix_micros("failed.order_created_at")
+    gaps = (pairs.groupBy(F.col("failed.order_payment_method").alias("order_payment_method"), gap.alias("_gap"))
             .agg(F.count(F.lit(1)).alias("failed_attempts"), F.count("next").alias("retried"),
-                 F.count_if(recovered).alias("recovered"),
-                 F.count_if(recovered & other).alias("recovered_other_method"),
-                 F.median(hours).alias("median_hours_to_retry"))
-            .select("order_payment_method", "failed_attempts", "retried", "recovered", "recovered_other_method",
+                 F.count_if(recovered).alias("recovered"), F.count_if(recovered & other).alias("recovered_other_method"))
+            .withColumn("_hour", F.floor(F.col("_gap") / F.lit(_HOUR_MICROS))))
+    counts = ("failed_attempts", "retried", "recovered", "recovered_other_method")
+    by_hour = gaps.groupBy("order_payment_method", "_hour").agg(*[F.sum(c).alias(c) for c in counts])
+    return (by_hour.groupBy(F.col("order_payment_method").alias("_method")).agg(*[F.sum(c).alias(c) for c in counts])
+            .join(_median_gaps(gaps, by_hour), F.col("_method").eqNullSafe(F.col("order_payment_method")), "left")
+            .select(F.col("_method").alias("order_payment_method"), *counts,
                     ratio("recovered", "failed_attempts").alias("recovery_share"), "median_hours_to_retry"))
 
 
+_HOUR_MICROS = 3_600_000_000
+
+
+def _median_gaps(gaps: DataFrame, by_hour: DataFrame) -> DataFrame:
+    """The exact median gap by payment method in hours, from counts (`retried`) by gap and by whole hour."""
+    method = Window.partitionBy("order_payment_method")
+    ranked = by_hour.where(F.col("retried") > 0).select(
+        F.col("order_payment_method").alias("_of"), F.col("_hour").alias("_in"), "retried",
+        F.sum("retried").over(method.orderBy("_hour")).alias("_upto"), F.sum("retried").over(method).alias("_all"))
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor((F.col("_all") + 2) / 2)
+    before = F.col("_upto") - F.col("retried")
+    middle = ranked.where((before < high) & (F.col("_upto") >= low)).select("_of", "_in", "_all", before.alias("_before"))
+    inside = gaps.join(middle, F.col("order_payment_method").eqNullSafe(F.col("_of")) & (F.col("_hour") == F.col("_in")))
+    rank = F.col("_before") + F.sum("retried").over(Window.partitionBy("order_payment_method", "_hour").orderBy("_gap"))
+    return (inside.select("order_payment_method", "_gap", "_all", rank.alias("_rank")).groupBy("order_payment_method")
+            .agg(((F.min(F.when(F.col("_rank") >= low, F.col("_gap"))) + F.min(F.when(F.col("_rank") >= high, F.col("_gap"))))
+                  / F.lit(2.0 * _HOUR_MICROS)).alias("median_hours_to_retry")))
+
+
 # --------------------------------------------------------------------------- restatements
 
 def revenue_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

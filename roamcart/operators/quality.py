@@ -86,6 +86,23 @@ def _row_level_failures(df: DataFrame, checks: list[tuple[int, Check]]) -> Colum
     ]
 
 
+def failed_rules(checks: Sequence[Check]) -> Column:
+    """The row-level checks that a row fails, as an array of `column: rule`.
+
+    Checks that need other rows (`unique`, `relationships`) are passed over. NULL
+    passes all but `not_null`.
+    """
+    def fails(c: Check) -> Column:
+        if c.rule == "not_null":
+            return F.col(c.column).isNull()
+        holds = F.col(c.column).isin(list(c.values)) if c.rule == "accepted_values" else F.expr(c.expression)
+        return ~F.coalesce(holds, F.lit(True))
+
+    return F.array_compact(F.array(*[
+        F.when(fails(c) & (F.expr(c.where) if c.where else F.lit(True)), F.lit(f"{c.column}: {c.rule}"))
+        for c in checks if c.rule in ("not_null", "accepted_values", "expression")]))
+
+
 def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Run `checks` against named `tables`; one report row per check, in check order."""
     spark = next(iter(tables.values())).sparkSession

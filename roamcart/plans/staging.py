@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamcart.functions.text import (
@@ -79,6 +79,12 @@ def raw_rows_updated_between(raw: DataFrame, start=None, end=None) -> DataFrame:
     return raw.where(cond)
 
 
+def landed_in_time(run_hour: int = 8) -> Column:
+    """Whether a raw status row had landed when its day was run: before `run_hour` UTC on the day after its update."""
+    run = F.date_add(F.to_date(parse_utc_timestamp("updated_at")), 1).cast("timestamp") + F.expr(f"INTERVAL {int(run_hour)} HOURS")
+    return F.col("loaded_at") < run
+
+
 def staged_updated_between(staged: DataFrame, start=None, end=None) -> DataFrame:
     """Staged rows with `start <= updated_at < end` (half-open; either bound optional)."""
     return batch_window_filter(staged, "updated_at", start, end)

@@ -246,7 +246,8 @@ class StoredTable:
         return self._overwrite_from(self._stage(df), dynamic=False, merge_schema=False)
 
     def upsert(self, batch: DataFrame, key: str, version=None, allow_new_columns: bool = False,
-               merge_schema: bool = False, stored_in: Collection | None = None) -> DataFrame:
+               merge_schema: bool = False, stored_in: Collection | None = None,
+               replaced: DataFrame | None = None) -> DataFrame:
         """Merge `batch` into the table by `key` (see `merge_upsert`); return the table read back.
 
         The partitions rewritten are those of the batch rows and those where the
@@ -257,6 +258,9 @@ class StoredTable:
 
         Where the batch keys are stored is looked up in the table's key column, unless
         `stored_in` names those partitions.
+
+        `replaced` may give keys whose stored rows go even if the batch has none for
+        them. The partition value must follow from the key alone.
         """
         from roamcart.operators.merge import assert_unique_keys
 
@@ -267,12 +271,12 @@ class StoredTable:
         batch.write.parquet(kept)
         batch = self.spark.read.schema(batch.schema).parquet(kept)
         assert_unique_keys(batch, key)
-        table = self._merge(batch, key, version, allow_new_columns, merge_schema, stored_in)
+        table = self._merge(batch, key, version, allow_new_columns, merge_schema, stored_in, replaced)
         delete_path(self.spark, kept)
         return table
 
     def _merge(self, batch: DataFrame, key: str, version, allow_new_columns: bool, merge_schema: bool,
-               stored_in: Collection | None) -> DataFrame:
+               stored_in: Collection | None, replaced: DataFrame | None) -> DataFrame:
         from roamcart.operators.merge import changed_rows, merge_upsert
 
         if not self.exists():
@@ -290,7 +294,10 @@ class StoredTable:
             return self._overwrite_from(staging, dynamic=False, merge_schema=merge_schema)
         # Touched partition values: at most one per calendar day (or bucket), so
         # these lists stay small whatever the data volume.
-        incoming = {r[0] for r in batch.select(self.partition.alias("_p")).distinct().collect()}
+        places = batch.select(self.partition.alias("_p"))
+        if replaced is not None:
+            places = places.unionByName(replaced.select(self.partition.alias("_p")))
+        incoming = {r[0] for r in places.distinct().collect()}
         if not incoming:
             self.touched = []
             return self.read(merge_schema)
@@ -305,7 +312,10 @@ class StoredTable:
                        .select(PARTITION_COLUMN).distinct().collect()}
         self.touched = touched = sorted(incoming | current)
         target = stored.where(F.col(PARTITION_COLUMN).isin(touched)).drop(PARTITION_COLUMN)
-        merged = merge_upsert(target, batch, key, version=version, allow_new_columns=allow_new_columns)
+        kept = target
+        if replaced is not None:
+            kept = target.join(replaced.select(F.col(key).alias("_k")), F.col(key).eqNullSafe(F.col("_k")), "left_anti")
+        merged = merge_upsert(kept, batch, key, version=version, allow_new_columns=allow_new_columns)
         staging = self._stage(merged)
         if self.count_changes:  # rows of other partitions stay as they are
             self.changes = changed_rows(target, self.spark.read.parquet(staging).drop(PARTITION_COLUMN), [key])
