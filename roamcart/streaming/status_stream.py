@@ -142,7 +142,7 @@ class DailySales:
         counted = daily_totals(self.latest.read_partitions(days), self.rates)
         if self.totals.exists():
             counted = self.totals.read().where(~F.col("order_day").isin(days)).unionByName(counted)
-        self.totals.rewrite(counted)
+        self.totals.rewrite(counted.coalesce(1))  # one row a day
 
     def read(self) -> DataFrame:
         """One row for each day that has an order."""
