@@ -80,9 +80,12 @@ def raw_rows_updated_between(raw: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def landed_in_time(run_hour: int = 8) -> Column:
-    """Whether a raw status row had landed when its day was run: before `run_hour` UTC on the day after its update."""
+    """Whether a raw status row had landed when its day was run: before `run_hour` UTC on the day after its update.
+
+    A row without a load time counts as late.
+    """
     run = F.date_add(F.to_date(parse_utc_timestamp("updated_at")), 1).cast("timestamp") + F.expr(f"INTERVAL {int(run_hour)} HOURS")
-    return F.col("loaded_at") < run
+    return F.coalesce(F.col("loaded_at") < run, F.lit(False))
 
 
 def staged_updated_between(staged: DataFrame, start=None, end=None) -> DataFrame:

@@ -16,7 +16,7 @@ from roamcart.jobs.common import Models
 from roamcart.jobs.incremental import full_refresh, reconcile
 from roamcart.plans.models import latest_status
 from roamcart.plans.staging import landed_in_time, stage_orders
-from roamcart.sources.raw import read_app_users
+from roamcart.sources.raw import read_app_users, read_fx_rates
 from roamcart.streaming import status_stream
 
 PEOPLE = [(i, "2026-01-01 00:00:00") for i in range(1, 7)]
@@ -72,8 +72,9 @@ def test_late_rows_bring_both_buyers_up_to_date(spark, tmp_path):
 
 def test_late_rows_of_a_larger_log(spark, data_dir, tmp_path):
     given = Models(spark, f"{data_dir}/sf0.001")
-    log = given.raw_status_log.where("created_at >= '2026-06' and updated_at >= '2026-06'")
-    source = write_source(spark, str(tmp_path), log, read_app_users(spark, f"{data_dir}/sf0.001"), given.rates)
+    log = given.raw_status_log.where("created_at >= '2026-04' and updated_at >= '2026-04'")
+    source = write_source(spark, str(tmp_path), log, read_app_users(spark, f"{data_dir}/sf0.001"),
+                          read_fx_rates(spark, f"{data_dir}/sf0.001"))
     changed = scheduled.catch_up_late_rows(spark, source)
     before, after = Models(spark, source, landed=landed_in_time()).customers, Models(spark, source).customers
     expected = reconcile(before, after).select("user_id")
