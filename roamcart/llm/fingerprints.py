@@ -1,7 +1,9 @@
 """Document fingerprints: a Merkle tree over the sections and paragraphs of a text.
 
-A paragraph is a line; its leaves are its sentences, or runs of `LONGEST_LEAF`
-characters where there is no punctuation. A section ends at an empty line, or at a
+A paragraph is a line; its leaves are parts of sentences. A leaf ends with its sentence
+or, from `SHORTEST_LEAF` characters on, after a word with one of the letters `LAST_LETTERS`
+at its end, and after `LONGEST_LEAF` characters at the latest. What a text keeps in an edit
+thus keeps most of its leaves, in short texts too. A section ends at an empty line, or at a
 paragraph whose digest starts with a small byte, which divides long texts in about
 the same places before and after an edit. Every node's digest is taken over its
 children's, so equal roots mean equal texts, and an edit changes one branch.
@@ -29,8 +31,12 @@ from pyspark.sql import functions as F
 from roamcart.llm.tables import read_table, stored
 from roamcart.llm.words import sliced
 
-LONGEST_LEAF = 200
-_LEAF = re.compile(rf"[^.!?]{{1,{LONGEST_LEAF}}}[.!?]*|[.!?]+")
+SHORTEST_LEAF = 16
+LONGEST_LEAF = 64
+LAST_LETTERS = "esdtаеия"  # frequent ends of words in Latin and Cyrillic script
+_LEAF = re.compile(rf"[^.!?]{{1,{SHORTEST_LEAF - 1}}}[.!?]+"
+                   rf"|[^.!?]{{{SHORTEST_LEAF},{LONGEST_LEAF}}}?(?:[.!?]+|(?<=[{LAST_LETTERS}]) )"
+                   rf"|[^.!?]{{1,{LONGEST_LEAF}}}|[.!?]+")
 _ROOT = 32
 
 

@@ -217,6 +217,34 @@ def test_fingerprints(docs, by_id):
         old.replace("Paragraph 17 says", "Paragraph 17 said"))) == [17]
 
 
+def test_likeness_follows_the_share_of_text_that_is_kept():
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefghilmnorstu", k=draw.randint(2, 9))) for _ in range(5000)]
+
+    def text(n: int) -> str:
+        return "".join(draw.choice(words) + draw.choice([" "] * 9 + [". ", "\n"]) for _ in range(n))
+
+    def likeness(a: str, b: str) -> float:
+        return fingerprints.likeness(fingerprints.fingerprint(a), fingerprints.fingerprint(b))
+
+    for n in (30, 300, 3000):
+        for kept in (0.0, 0.25, 0.5, 0.9):
+            a, b = text(n), text(n)
+            mixed = a[:int(kept * len(a))] + b[:len(a) - int(kept * len(a))]
+            if n == 30:  # about a dozen leaves of unequal length
+                assert (likeness(a, mixed) > 0) == (kept > 0)
+            else:
+                assert abs(likeness(a, mixed) - kept) < 0.1
+            assert likeness(a, mixed) == likeness(mixed, a)
+        # words put in at the start move all others
+        assert likeness(a, "Some new words " + a) > (0.5 if n == 30 else 0.9)
+        assert likeness(a, a) == 1
+    assert likeness("", "") == 1 and likeness("", a) == 0
+    for odd in ("", "...", "no end", "a.b.c!?", "x" * 500, " \n\n . ", "é" * 64 + "."):
+        for paragraph in odd.split("\n"):
+            assert "".join(fingerprints._LEAF.findall(paragraph)) == paragraph
+
+
 def test_shards(docs, by_id):
     tree = sharding.cluster(8)
     rows = sharding.shard_documents(docs, tree, sharding.with_new_region(tree, 8)).collect()
