@@ -13,9 +13,12 @@ five-word shingles that occur anywhere in the document.
 Documents never move between machines. The items are sent to them in blocks of
 at most `BLOCK_BYTES` of text; a larger benchmark takes more passes.
 
-Words compare without regard to the case of A-Z. A null or empty text, and an
-item with fewer than five words, matches nothing. Repeated items are reported
-once per item id.
+An item with fewer than five words is looked up as one whole word sequence: anywhere
+in a document from `FEWEST_INSIDE` words on, and otherwise as the only words of a
+document, since one or two words occur in many texts that have nothing to do with it.
+
+Words compare without regard to the case of A-Z. A null or empty text matches
+nothing. Repeated items are reported once per item id.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ THRESHOLD = 0.8
 COMPONENTS = 32
 SMALLEST_WINDOW = 16
 SHORT = 16
+FEWEST_INSIDE = 3
 BLOCK_BYTES = 32 << 20
 _SEEDS = mix(np.arange(1, COMPONENTS + 1, dtype=U64)) | U64(1)
 
@@ -49,6 +53,11 @@ class HashTable:
         self.marks = np.zeros(1 << 20, bool)
         self.marks[values >> U64(44)] = True
 
+    def pairs_in(self, hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Pairs (document, item) for the hashes of documents, each of which starts at its place in `at`."""
+        rows = np.flatnonzero(self.marks[hashes >> U64(44)])
+        return self.pairs(hashes[rows], np.searchsorted(at, rows, "right") - 1)
+
     def pairs(self, hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
         """Pairs (document, item) for hashes, whose documents are `doc`."""
         low, high = np.searchsorted(self.values, hashes), np.searchsorted(self.values, hashes, "right")
@@ -58,7 +67,7 @@ class HashTable:
 
 
 class ItemIndex:
-    """The shingles of benchmark items, a table of the short ones and, per size class, the minima of the others."""
+    """The shingles of benchmark items, tables of the short ones and, per size class, the minima of the others."""
 
     def __init__(self, texts: list[str], threshold: float = THRESHOLD):
         self.threshold = threshold
@@ -66,6 +75,12 @@ class ItemIndex:
         words = np.diff(hash_words(pa.array(texts, pa.large_string()))[1])
         self.sets = [np.unique(found[a:b]) if n >= SHINGLE else found[:0]
                      for a, b, n in zip(at, at[1:], words, strict=False)]
+        # By the length of the word sequences to compare; a text shorter than that is one sequence.
+        lengths = np.where(words < FEWEST_INSIDE, SHINGLE, words)
+        self.sequences = {}
+        for length in np.unique(lengths[(words > 0) & (words < SHINGLE)]).tolist():
+            own = np.flatnonzero((lengths == length) & (words > 0) & (words < SHINGLE))
+            self.sequences[length] = HashTable(found[at[own]], own)
         classes: dict[int, list[tuple[np.ndarray, int]]] = {}
         for item, own in enumerate(self.sets):
             if len(own) > SHORT:
@@ -97,8 +112,7 @@ class ItemIndex:
         """Pairs (document, item) that share a short item's shingle or a minimum in some window, each once."""
         pairs = []
         if self.short:
-            rows = np.flatnonzero(self.short.marks[hashes >> U64(44)])
-            pairs.append(self.short.pairs(hashes[rows], np.searchsorted(at, rows, "right") - 1))
+            pairs.append(self.short.pairs_in(hashes, at))
         if self.classes and len(hashes):
             pairs += self._window_pairs(hashes, at)
         return np.unique(np.concatenate(pairs), axis=0) if pairs else np.zeros((0, 2), np.int64)
@@ -126,7 +140,11 @@ class ItemIndex:
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """(document, item, the item's shingles, those found) for items held by a document."""
-        hashes, at = shingles(*hash_words(texts, lower=True), SHINGLE)
+        words = hash_words(texts, lower=True)
+        for length, table in self.sequences.items():
+            for doc, item in np.unique(table.pairs_in(*shingles(*words, length)), axis=0).tolist():
+                yield doc, item, 1, 1
+        hashes, at = shingles(*words, SHINGLE)
         for doc, item in self.candidates(hashes, at):
             own = self.sets[item]
             shared = int(np.isin(own, hashes[at[doc]:at[doc + 1]]).sum())

@@ -184,6 +184,7 @@ def test_contamination_equals_brute_force(spark, docs, by_id, texts):
     table = spark.createDataFrame([*items.items(), (1, items[1])], "item_id int, text string")
     want = {(d, i) for d, t in by_id.items() for i, s in items.items() if len(_words(s)) >= 5
             and len(_shingles(s) & _shingles(t)) >= 0.8 * len(_shingles(s))}
+    want |= {(d, 3) for d, t in by_id.items() if " a b c d " in f" {' '.join(_words(t, lower=True))} "}
     for block in (contamination.BLOCK_BYTES, 300):
         got = contamination.find_contamination(docs, table, block_bytes=block)
         assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == sorted(want)
@@ -201,6 +202,18 @@ def test_short_items_are_found_inside_long_documents(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == [(i // 10, i) for i, _ in items]
 
 
+def test_items_under_five_words_are_whole_sequences(spark):
+    docs = spark.createDataFrame([
+        (1, "Say: who wrote  Hamlet then, who wrote hamlet"), (2, "who wrote it? hamlet"), (3, "Name one river"), (4, "please name one river now"),
+        (5, "Yes"), (6, "yes and no"), (7, ""), (8, None), (9, "true or"), (10, "one two three four five")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "Who wrote Hamlet"), (2, "please name one river"), (3, "YES"), (4, "true or"), (5, ""),
+                                   (6, "name one river"), (7, "one two three four five")], "item_id int, text string")
+    found = contamination.find_contamination(docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (3, 6), (4, 2), (4, 6), (5, 3), (9, 4), (10, 7)]
+    assert {r["containment"] for r in found} == {1.0}
+    assert [r["doc_id"] for r in contamination.remove_contaminated(docs, items).orderBy("doc_id").collect()] == [2, 6, 7, 8]
+
+
 def test_fingerprints(docs, by_id):
     got = {r["doc_id"]: r for r in fingerprints.compare_with_next(docs).collect()}
     ids = sorted(by_id, reverse=True)
