@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from roamcart.llm.tables import read_table, stored
 from roamcart.llm.words import sliced
 
-SHORTEST_LEAF = 16
-LONGEST_LEAF = 64
+SHORTEST_LEAF = 24
+LONGEST_LEAF = 96
 LAST_LETTERS = "esdtаеия"  # frequent ends of words in Latin and Cyrillic script
 _LEAF = re.compile(rf"[^.!?]{{1,{SHORTEST_LEAF - 1}}}[.!?]+"
                    rf"|[^.!?]{{{SHORTEST_LEAF},{LONGEST_LEAF}}}?(?:[.!?]+|(?<=[{LAST_LETTERS}]) )"
@@ -148,7 +148,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     """
     ordered = (docs.select("doc_id", "text").repartitionByRange(F.desc("doc_id"))
                .sortWithinPartitions(F.desc("doc_id")))
-    done = stored(ordered.mapInArrow(_in_order, f"{_SCHEMA}, text string, opens boolean"), "fingerprints")
+    done = stored(ordered.mapInArrow(_in_order, f"{_SCHEMA}, text string, opens boolean"), "fingerprints",
+                  compression="zstd")  # the letters of a fingerprint hold six bits each
     # Two rows for each range, in order: what follows a range's last document opens the next range.
     order = Window.orderBy(F.desc("doc_id"), F.desc("opens"))
     first = F.first(F.struct("text", "fingerprint")).over(order)
