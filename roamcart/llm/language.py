@@ -12,8 +12,8 @@ run of `SAMPLE_CHARS` characters at a position taken from the id's hash. Documen
 whose id's CRC-32 is divisible by `HOLD_OUT` are never learned from.
 
 The network only chooses among the languages it has learned. Whether a text is in the
-chosen one at all is told by its pairs of neighbouring letters (`LetterPairs`): held-out
-documents of the language set how likely they must be.
+chosen one at all is told by its pairs of neighbouring letters (`LetterPairs`), counted in
+all labelled documents: all held-out ones of the language set how likely they must be.
 
 A null text, or one without letters, is `und` with score 0. Documents without a
 language label, and languages that occur in held-out documents only, teach nothing.
@@ -26,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,7 @@ STRAY = 2.0  # a text may stray so many times as far,
 LEAST_STRAY = 0.3  # and by so much in any language
 SHORT_TEXT = 2.0  # by how much more a text of one pair may stray; n pairs: divided by the root of n
 UNKNOWN = "und"
+LANGUAGES_AT_ONCE = 64  # whose pairs a task counts in memory
 _PAD = 256
 
 
@@ -170,10 +172,15 @@ def stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(inside, data[np.minimum(place, len(data) - 1)] if len(data) else 0, _PAD), owner
 
 
-def _sample(docs: DataFrame, held_out: bool, per_language: int, sample_chars: int) -> pd.DataFrame:
+def _labelled(docs: DataFrame, held_out: bool) -> DataFrame:
+    """The documents with a text and a language label that are learned from, or those held out."""
+    return docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()
+                      & ((F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT == 0) == F.lit(held_out)))
+
+
+def _sample(docs: DataFrame, per_language: int, sample_chars: int) -> pd.DataFrame:
     """`doc_id`, `lang` and a run of `text` of at most `per_language` labelled documents of each language."""
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()
-                        & ((F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT == 0) == F.lit(held_out)))
+    usable = _labelled(docs, held_out=False)
     # The first documents by hash. They are picked within shares of a language first, so the
     # task that settles a language gets at most `PICKING_SHARES * per_language` ids.
     chosen = usable.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(PICKING_SHARES)).alias("share"))
@@ -190,7 +197,7 @@ def _sample(docs: DataFrame, held_out: bool, per_language: int, sample_chars: in
 
 def train(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE, sample_chars: int = SAMPLE_CHARS) -> ByteTagger | None:
     """A tagger trained on a bounded sample of labelled documents; None if there are none."""
-    rows = _sample(docs, False, per_language, sample_chars)
+    rows = _sample(docs, per_language, sample_chars)
     if not len(rows):
         return None
     languages = sorted(set(rows["lang"]))
@@ -214,23 +221,17 @@ class LetterPairs:
     everything but letters as a space.
     """
 
-    def __init__(self, learned: pd.DataFrame, held_out: pd.DataFrame):
-        self.languages = sorted(set(learned["lang"]))
+    def __init__(self, counts: pd.DataFrame):
+        """`counts` has the number `n` of each `pair` in each `lang`."""
+        self.languages = sorted(set(counts["lang"]))
         self.table = np.full(1 << 16, -np.inf, np.float32)
-        for name in self.languages:
-            pairs, _ = self._pairs(pa.array(learned["text"][learned["lang"] == name], pa.large_string()))
-            counts = np.bincount(pairs, minlength=1 << 16).reshape(256, 256) + 0.01
-            self.table = np.maximum(self.table, np.log(counts / counts.sum(axis=1, keepdims=True)).ravel())
+        for _, own in counts.groupby("lang"):
+            many = np.bincount(own["pair"], own["n"], 1 << 16).reshape(256, 256) + 0.01
+            self.table = np.maximum(self.table, np.log(many / many.sum(axis=1, keepdims=True)).ravel())
         self.least = np.zeros(len(self.languages))
-        for k, name in enumerate(self.languages):
-            rows = held_out if name in set(held_out["lang"]) else learned
-            scores, many = self.scores(pa.array(rows["text"][rows["lang"] == name], pa.large_string()))
-            usual = np.median(scores)
-            odd = np.quantile(scores + SHORT_TEXT / np.sqrt(many), ODD_SHARE)
-            self.least[k] = usual - max(LEAST_STRAY, STRAY * (usual - odd))
 
     @staticmethod
-    def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of neighbouring bytes as numbers, and the text of each."""
         data, at = text_bytes(texts)
         data = lower_bytes(data)
@@ -242,7 +243,7 @@ class LetterPairs:
 
     def scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's score, and its number of pairs."""
-        pairs, owner = self._pairs(texts)
+        pairs, owner = self.pairs(texts)
         many = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
         return np.bincount(owner, self.table[pairs], len(texts)) / many, many
 
@@ -254,10 +255,72 @@ class LetterPairs:
         return (language >= 0) & (score >= self.least[language] - SHORT_TEXT / np.sqrt(many))
 
 
-def letter_pairs(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE, sample_chars: int = SAMPLE_CHARS) -> LetterPairs | None:
-    """The letter pairs of the labelled languages; None if no document has a label to learn from."""
-    learned = _sample(docs, False, per_language, sample_chars)
-    return LetterPairs(learned, _sample(docs, True, per_language, sample_chars)) if len(learned) else None
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+    """The texts with letters, by language."""
+    for batch in batches:
+        for part in sliced(batch, "text"):
+            part = part.filter(pa.array([has_letter(t) for t in part.column("text").to_pylist()], pa.bool_()))
+            for name in part.column("lang").unique().to_pylist():
+                yield name, part.filter(pc.equal(part.column("lang"), name)).column("text")
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[pa.RecordBatch]:
+        for name, many in found.items():
+            seen = many > 0
+            seen[0] = True  # no text has this pair; a language without any pair gets a row too
+            pairs = np.flatnonzero(seen)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(pairs), pa.string()), pa.array(pairs, pa.int32()),
+                                              pa.array(many[pairs], pa.int64())], ["lang", "pair", "n"])
+        found.clear()
+
+    found: dict[str, np.ndarray] = {}
+    for name, texts in _by_language(batches):
+        found[name] = found.get(name, 0) + np.bincount(LetterPairs.pairs(texts)[0], minlength=1 << 16)
+        if len(found) >= LANGUAGES_AT_ONCE:
+            yield from rows()
+    yield from rows()
+
+
+def _usual_and_odd(docs: DataFrame, pairs: LetterPairs) -> dict[str, tuple[float, float]]:
+    """For each language, the median score of its documents, and the score that `ODD_SHARE` of them stay below.
+
+    Scores count by their first four decimals, so what a language's task gets is bounded.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, texts in _by_language(batches):
+            scores, many = shared.value.scores(texts)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(scores), pa.string()), pa.array(scores),
+                                              pa.array(scores + SHORT_TEXT / np.sqrt(many))], ["lang", "usual", "odd"])
+
+    values = docs.select("lang", "text").mapInArrow(score, "lang string, usual double, odd double").select(
+        "lang", F.explode(F.create_map(F.lit("usual"), "usual", F.lit("odd"), "odd")).alias("kind", "score"))
+    found = values.groupBy("lang", "kind", F.round("score", 4).alias("score")).agg(F.count(F.lit(1)).alias("n")).groupBy(
+        "lang", "kind").agg(F.percentile("score", F.array(F.lit(0.5), F.lit(ODD_SHARE)), F.col("n")).alias("at")).collect()
+    at = {(r["lang"], r["kind"]): r["at"] for r in found}
+    return {name: (at[name, "usual"][0], at[name, "odd"][1]) for name, _ in at}
+
+
+def letter_pairs(docs: DataFrame) -> LetterPairs | None:
+    """The letter pairs of all labelled documents; None if no document has a label to learn from.
+
+    All held-out documents of a language set its least score; where it has none, those learned from.
+    """
+    learned = _labelled(docs, held_out=False)
+    counts = learned.select("lang", "text").mapInArrow(_count_pairs, "lang string, pair int, n bigint").groupBy(
+        "lang", "pair").agg(F.sum("n").alias("n")).toPandas()  # at most 65,536 rows a language
+    if not len(counts):
+        return None
+    pairs = LetterPairs(counts)
+    scores = _usual_and_odd(_labelled(docs, held_out=True), pairs)
+    if missing := [name for name in pairs.languages if name not in scores]:
+        scores |= _usual_and_odd(learned.where(F.col("lang").isin(missing)), pairs)
+    for k, name in enumerate(pairs.languages):
+        usual, odd = scores[name]
+        pairs.least[k] = usual - max(LEAST_STRAY, STRAY * (usual - odd))
+    return pairs
 
 
 def has_letter(text: str | None) -> bool:

@@ -367,6 +367,19 @@ def test_texts_in_other_languages_are_dropped(spark, data_dir):
     assert len(ids) >= 0.995 * docs.count()
 
 
+def test_letter_pairs_are_counted_in_all_labelled_documents(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [a + b for a in letters for b in letters]  # each pair in a document of its own
+    docs = spark.createDataFrame([(k, t, "xx") for k, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    learned = [t for k, t in enumerate(texts) if zlib.crc32(str(k).encode()) % language.HOLD_OUT]
+    assert len(learned) > language.DOCS_PER_LANGUAGE
+    pairs = language.letter_pairs(docs)
+    for text in learned:
+        total = sum(t[0] == text[0] for t in learned) + 2.56
+        assert pairs.table[ord(text[0]) * 256 + ord(text[1])] == pytest.approx(np.log(1.01 / total), abs=1e-4)
+    assert pairs.languages == ["xx"] and language.letter_pairs(docs.limit(0)) is None
+
+
 def test_licenses(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Some words first.\nReleased under the MIT License."), ("a/b/c/x.txt", "nothing"),
