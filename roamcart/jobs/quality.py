@@ -9,6 +9,8 @@ predicate is false (NULL passes).
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roamcart.jobs.common import Models
@@ -104,9 +106,12 @@ def quality_checks_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_checks(tables, STAGING_CHECKS)
 
 
-def _checked_models(m: Models) -> dict[str, DataFrame]:
+def _checked_models(m: Models, numbered_columns: Collection[str] = models.NUMBERED_COLUMNS) -> dict[str, DataFrame]:
     """The intermediate models, each computed once and checkpointed for the checks.
 
+    Of the numbered orders only `numbered_columns` are kept, so that the other columns
+    are not shuffled to number them.
+
     Every check reads a different projection of a model, so without the
     checkpoints each check would recompute the model's whole lineage. The
     checkpoints go to the shared checkpoint folder and survive a lost executor.
@@ -114,14 +119,15 @@ def _checked_models(m: Models) -> dict[str, DataFrame]:
     checkpoint_root(m.spark)
     latest = m.latest.checkpoint(eager=True)
     enriched = models.orders_enriched(latest, m.users, m.rates, m.countries).checkpoint(eager=True)
-    numbered = models.orders_numbered(enriched).checkpoint(eager=True)
+    numbered = models.orders_numbered(enriched).select(*numbered_columns).checkpoint(eager=True)
     return {"latest_status": latest, "orders_enriched": enriched, "orders_numbered": numbered,
             "customer_rollup": models.customer_rollup(numbered), "stage_users": m.users}
 
 
 def quality_checks_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared checks on the intermediate order and customer tables."""
-    return run_checks(_checked_models(Models(spark, source_dir)), MODEL_CHECKS)
+    read = {c.column for c in MODEL_CHECKS if c.table == "orders_numbered"} | set(models.ROLLUP_INPUT_COLUMNS)
+    return run_checks(_checked_models(Models(spark, source_dir), sorted(read)), MODEL_CHECKS)
 
 
 def quality_checks_marts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from builders import status_rows, users, write_source
+
+from roamcart.jobs import quality
 from roamcart.jobs.common import Models
 from roamcart.operators.quality import Check, run_checks
 
@@ -25,6 +28,19 @@ def test_checks_count_planted_violations(spark):
         ("relationships", 1, "warn"), ("expression", 1, "error"), ("expression", 0, "pass")]
 
 
+def test_model_checks_keep_only_the_numbered_columns_they_read(spark, tmp_path, monkeypatch):
+    log = status_rows(spark, [("o1", "1", "2025-01-01 10:00:00", "2025-01-01 10:00:00", 5, "USD", "completed"),
+                              ("o2", "1", "2025-01-03 10:00:00", "2025-01-03 10:00:00", -2, "USD", "completed")])
+    source = write_source(spark, str(tmp_path), log, users(spark, [(1, "2024-12-01 00:00:00")]))
+    checked = {}
+    monkeypatch.setattr(quality, "run_checks", lambda tables, checks: checked.update(tables) or run_checks(tables, checks))
+    failed = [(r["table_name"], r["column_name"]) for r in quality.quality_checks_models(spark, source).collect() if r["failures"]]
+    assert failed == [("orders_enriched", "order_amount_usd")]
+    assert set(checked["orders_numbered"].columns) == {
+        "order_id", "user_id", "customer_attempt_number", "customer_purchase_number", "order_is_completed",
+        "order_is_refunded", "order_is_failed", "order_created_at", "order_updated_at", "order_amount_usd"}
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
