@@ -8,10 +8,13 @@ the latest-status table with a version guard, re-enriches the orders whose
 stored row changed, and renumbers the full history of each affected customer, writing
 only the rows that differ and rewriting only the partitions it touches.
 
-Histories are read from a copy of the numbered orders that is laid out by customer: a
+The numbered orders may also be kept in a copy that is laid out by customer, of which a
 run reads only the buckets of its customers. The number of buckets follows the number
-of customers. An order may change its day or buyer, so where the batch's orders are
-stored is looked up once, in three columns of the latest statuses, for all tables.
+of customers. A run that changes customers in most buckets would write that copy anew
+for nothing, so it is made by the first run that needs few of them; until then histories
+are read from the numbered orders. An order may change its day or buyer, so where the
+batch's orders are stored is looked up once, in three columns of the latest statuses,
+for all tables.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ from roamcart.sources.tables import (
 
 CUSTOMERS_PER_BUCKET = 1_000
 FIRST_BUCKETS, MOST_BUCKETS = 16, 4096
+# The copy by customer is made by a run whose customers are in at most this share of its buckets.
+FEW_BUCKETS = 0.25
 
 
 class WarehouseTables:
@@ -69,7 +74,7 @@ class WarehouseTables:
         self.rollup = StoredTable(spark, f"{self.root}/customer_rollup",
                                   by_key_bucket("user_id", self.buckets), cluster_by=("user_id",),
                                   partition_fixed_per_key=True, count_changes=count_changes)
-        # The numbered orders once more, by customer; made by the first daily run.
+        # The numbered orders once more, by customer; made by the first run that reads few buckets.
         self.histories = StoredTable(spark, f"{self.root}/customer_histories", by_key_bucket("user_id", self.buckets),
                                      cluster_by=("user_id",))
         # A user's signup time comes from the registered-users table, one row per id.
@@ -181,13 +186,12 @@ def apply_rows(spark: SparkSession, source_dir: str, tables: WarehouseTables, ro
 
     # An order may leave a customer or change anywhere in their history, so all of it
     # is numbered again; only rows that come out different are written.
-    if not tables.histories.exists() and tables.numbered.exists():
-        tables.histories.replace(tables.numbered.read())
     history = enriched_batch.drop("usd_rate")
-    old = None
-    if tables.histories.exists():
-        own = [r[0] for r in affected.select(by_key_bucket("user_id", tables.buckets)).distinct().collect()]
-        old = history_of_changed_keys(tables.histories.read_partitions(own), affected, "user_id")
+    own = [r[0] for r in affected.select(by_key_bucket("user_id", tables.buckets)).distinct().collect()]
+    by_customer, old = tables.histories.exists(), None
+    if by_customer or tables.numbered.exists():
+        stored = tables.histories.read_partitions(own) if by_customer else tables.numbered.read()
+        old = kept(history_of_changed_keys(stored, affected, "user_id"), "histories")
         history = history.unionByName(old.select(history.columns).join(
             enriched_batch.select("order_id"), "order_id", "left_anti"))
     numbered = renumbered = kept(models.orders_numbered(history.withColumn("usd_rate", F.lit(None))), "numbered")
@@ -198,7 +202,10 @@ def apply_rows(spark: SparkSession, source_dir: str, tables: WarehouseTables, ro
             ~F.struct(*columns).eqNullSafe(F.col("_old"))).select(*columns)
     renumbered = kept(renumbered, "renumbered")
     done("orders_numbered", tables.numbered.upsert(renumbered, "order_id", stored_in=days))
-    tables.histories.upsert(renumbered, "order_id", stored_in=buckets)
+    if by_customer or old is None:
+        tables.histories.upsert(renumbered, "order_id", stored_in=buckets)
+    elif len(own) <= FEW_BUCKETS * tables.buckets:
+        tables.histories.replace(tables.numbered.read())
     # A former buyer may have no order left.
     done("customer_rollup", tables.rollup.upsert(models.customer_rollup(numbered), "user_id",
                                                  replaced=affected if former_buyers else None))

@@ -95,6 +95,22 @@ def test_daily_run_reads_and_writes_the_buckets_of_its_customers(spark, monkeypa
     assert "PartitionFilters: [isnotnull(part_date" in plan or "PartitionFilters: [(part_date" in plan
 
 
+def test_copy_by_customer_is_made_only_if_few_buckets_are_read(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(incremental, "CUSTOMERS_PER_BUCKET", 2)
+    day = "2025-03-{:02d} 10:00:00".format
+    first = [(f"o{u}", str(u), day(1), day(1), 5, "USD", "completed") for u in range(40)]
+    for name, buyers in (("few", range(2)), ("most", range(40))):
+        log = status_rows(spark, first + [(f"p{u}", str(u), day(1), day(9), 5, "USD", "completed") for u in buyers])
+        src = write_source(spark, f"{tmp_path}/{name}", log, users(spark, [(u, "2025-02-01 00:00:00") for u in range(40)]))
+        tables = incremental.full_refresh(spark, src, f"{tmp_path}/{name}/tables", before=dt.datetime(2025, 3, 8))
+        incremental.run_window(spark, src, tables, dt.datetime(2025, 3, 9), dt.datetime(2025, 3, 10), f"{tmp_path}/{name}/w")
+        want = Models(spark, src).numbered
+        assert _same(tables.numbered.read().select(want.columns), want)
+        assert tables.histories.exists() == (name == "few")
+        if name == "few":
+            assert _same(tables.histories.read().select(want.columns), want)
+
+
 def test_replayed_window_does_not_go_back_in_time(spark):
     src = _source(spark)
     latest = incremental.replay_old_window(spark, src, loaded_until="2025-03-05T00:00:00Z",
