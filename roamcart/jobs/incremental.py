@@ -126,7 +126,8 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str, before=None,
     t = WarehouseTables(spark, root, customers=m.users)
     staged = done("stage_orders", t.staged.replace(m.staged_orders))
     latest = done("latest_status", t.latest.replace(models.latest_status(staged)))
-    enriched = done("orders_enriched", t.enriched.replace(models.orders_enriched(latest, m.users, m.rates, m.countries)))
+    enriched = done("orders_enriched", t.enriched.replace(
+        models.orders_with_signup(latest, m.users), finish=lambda df: models.with_lookups(df, m.rates, m.countries)))
     admitted = enriched if admit is None else admit(enriched)
     numbered = done("orders_numbered", t.numbered.replace(models.orders_numbered(admitted)))
     rollup = done("customer_rollup", t.rollup.replace(models.customer_rollup(numbered)))

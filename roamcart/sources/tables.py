@@ -10,7 +10,7 @@ local disk, HDFS or an object store.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,19 +198,25 @@ class StoredTable:
             df = df.where(F.col(PARTITION_COLUMN).isin(list(values)))
         return df.drop(PARTITION_COLUMN)
 
-    def _layout(self, df: DataFrame) -> DataFrame:
+    def _layout(self, df: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Rows grouped by partition value and sorted by (partition, cluster keys).
 
         The `rebalance` hint hash-partitions by the partition value without a
         sampling pass; adaptive execution then splits a partition value that is
         too large for one task (a very busy day) and merges small ones, so files
         stay near the advisory size and no task holds a whole hot day.
+
+        `finish` adds columns that need not be shuffled, after the rows are grouped.
         """
         order = [*([PARTITION_COLUMN] if self.partition is not None else []), *self.cluster_by]
         if self.partition is not None:
             df = df.withColumn(PARTITION_COLUMN, self.partition).hint("rebalance", PARTITION_COLUMN)
         elif self.cluster_by:
             df = df.hint("rebalance", *self.cluster_by)
+        if finish is not None:
+            df = finish(df.drop(PARTITION_COLUMN))
+            if self.partition is not None:
+                df = df.withColumn(PARTITION_COLUMN, self.partition)
         if order:
             df = df.sortWithinPartitions(*order)
         return df
@@ -223,9 +229,9 @@ class StoredTable:
                 writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Rebuild the table from `df`; return it read back from storage."""
-        self._write(self._layout(df), self.root, dynamic=False)
+    def replace(self, df: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Rebuild the table from `df` (see `_layout` for `finish`); return it read back from storage."""
+        self._write(self._layout(df, finish), self.root, dynamic=False)
         if read_marker(self.spark, self._pending):
             write_marker(self.spark, self._pending)
         return self.read()

@@ -111,6 +111,20 @@ def test_copy_by_customer_is_made_only_if_few_buckets_are_read(spark, monkeypatc
             assert _same(tables.histories.read().select(want.columns), want)
 
 
+def test_columns_of_small_tables_are_added_after_rows_are_dealt_out(spark, tmp_path):
+    from roamcart.sources.tables import StoredTable, by_day
+
+    table = StoredTable(spark, f"{tmp_path}/t", by_day("ts"), cluster_by=("k",))
+    rows = spark.createDataFrame([("a", dt.datetime(2025, 1, 1)), ("b", dt.datetime(2025, 1, 2))], "k string, ts timestamp")
+
+    def finish(df):
+        return df.withColumn("name", F.upper("k"))
+
+    plan = table._layout(rows, finish)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("AS name") < plan.index("RebalancePartitions")  # the upper steps of a plan come first
+    assert {(r["k"], r["name"]) for r in table.replace(rows, finish).collect()} == {("a", "A"), ("b", "B")}
+
+
 def test_replayed_window_does_not_go_back_in_time(spark):
     src = _source(spark)
     latest = incremental.replay_old_window(spark, src, loaded_until="2025-03-05T00:00:00Z",
