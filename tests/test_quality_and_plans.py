@@ -8,7 +8,9 @@ from builders import status_rows, users, write_source
 
 from roamcart.jobs import quality
 from roamcart.jobs.common import Models
+from roamcart.jobs.incremental import full_refresh
 from roamcart.operators.quality import Check, run_checks
+from roamcart.sources.tables import StoredTable
 
 
 def test_checks_count_planted_violations(spark):
@@ -53,6 +55,29 @@ def test_models_plan_without_python_or_nested_loops(spark, data_dir):
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_numbered_orders_are_shuffled_once_before_they_are_stored(spark, tmp_path, monkeypatch):
+    # Made-up orders of one customer, in one hour, over an hour's end and over midnight.
+    times = ["2025-01-01 10:10:00", "2025-01-01 10:50:00", "2025-01-01 11:00:00", "2025-01-01 23:59:59", "2025-01-02 00:00:00"]
+    log = status_rows(spark, [(f"o{i}", "1", at, at, 5, "USD", "failed" if i == 2 else "completed")
+                              for i, at in enumerate(times, 1)])
+    source = write_source(spark, str(tmp_path), log, users(spark, [(1, "2024-12-01 00:00:00")]))
+    plans, write = {}, StoredTable._write
+
+    def noted(table, df, path, dynamic):
+        plans[path.rsplit("/", 1)[1]] = _plan(df)
+        write(table, df, path, dynamic)
+
+    monkeypatch.setattr(StoredTable, "_write", noted)
+    tables = full_refresh(spark, source, f"{tmp_path}/tables")
+    # The sums of the hours are shuffled twice, the orders once.
+    assert plans["orders_numbered"].count("Exchange hashpartitioning") == 3 and "Join" not in plans["orders_numbered"]
+    rows = {r["order_id"]: r for r in tables.numbered.read().collect()}
+    assert [rows[f"o{i}"]["customer_attempt_number"] for i in range(1, 6)] == [1, 2, 3, 4, 5]
+    assert [rows[f"o{i}"]["customer_purchase_number"] for i in range(1, 6)] == [1, None, 2, 3, 4]
+    assert [rows[f"o{i}"]["customer_prior_failures"] for i in range(1, 6)] == [0, 0, 1, 1, 1]
+    assert [str(rows[f"o{i}"]["previous_purchase_at"]) for i in (1, 3, 4, 5)] == ["None", times[0], times[2], times[3]]
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     m = Models(spark, f"{data_dir}/sf0.001", before=dt.datetime(2025, 1, 1))
     text = m.staged_orders.select("order_id")._jdf.queryExecution().executedPlan().toString()
@@ -69,7 +94,7 @@ def test_upsert_rewrites_only_touched_partitions(spark):
     import os
     import tempfile
 
-    from roamcart.sources.tables import PARTITION_COLUMN, StoredTable, by_day
+    from roamcart.sources.tables import PARTITION_COLUMN, by_day
 
     root = tempfile.mkdtemp(prefix="roamcart-touch-") + "/t"
     table = StoredTable(spark, root, by_day("ts"), cluster_by=("k",))
