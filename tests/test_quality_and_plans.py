@@ -71,6 +71,7 @@ def test_numbered_orders_are_shuffled_once_before_they_are_stored(spark, tmp_pat
     tables = full_refresh(spark, source, f"{tmp_path}/tables")
     # The sums of the hours are shuffled twice, the orders once.
     assert plans["orders_numbered"].count("Exchange hashpartitioning") == 3 and "Join" not in plans["orders_numbered"]
+    assert "Sort [_day" not in plans["orders_numbered"], "sorted by customer first: most rows differ in it"
     rows = {r["order_id"]: r for r in tables.numbered.read().collect()}
     assert [rows[f"o{i}"]["customer_attempt_number"] for i in range(1, 6)] == [1, 2, 3, 4, 5]
     assert [rows[f"o{i}"]["customer_purchase_number"] for i in range(1, 6)] == [1, None, 2, 3, 4]
