@@ -125,7 +125,7 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str, before=None,
     m = Models(spark, source_dir, before, landed)
     t = WarehouseTables(spark, root, customers=m.users)
     staged = done("stage_orders", t.staged.replace(m.staged_orders))
-    latest = done("latest_status", t.latest.replace(models.latest_status(staged)))
+    latest = done("latest_status", t.latest.replace(models.latest_status(staged, by_day=True), grouped=True))
     enriched = done("orders_enriched", t.enriched.replace(
         models.orders_with_signup(latest, m.users), finish=lambda df: models.with_lookups(df, m.rates, m.countries)))
     admitted = enriched if admit is None else admit(enriched)

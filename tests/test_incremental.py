@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from builders import status_rows, users, write_source
 from roamcart.jobs import incremental
 from roamcart.jobs.common import Models
+from roamcart.operators.dedup import latest_by_place, latest_by_version
 from roamcart.operators.merge import merge_upsert
 from roamcart.plans import models
 
@@ -176,3 +177,20 @@ def test_daily_incremental_marts_on_sample_tables(spark, data_dir):
                 .unionByName(models.orders_mart(Models(spark, source, before=start).numbered)
                              .where(~F.coalesce(is_affected, F.lit(False)))))
     assert _same(got, expected)
+
+
+def test_latest_rows_are_grouped_by_day_whatever_day_an_order_moves_to(spark):
+    # Made-up orders: a third of them change their day of creation, some rows are copies or share an instant.
+    at = "timestamp'2026-01-01' + make_dt_interval({})"
+    rows = spark.range(600).selectExpr(
+        "concat('o', id % 200) AS order_id", "if(id % 3 = 0, 'completed', 'failed') AS status",
+        at.format("id % 200 % 7 + if(id % 200 % 3 = 0, id div 200, 0)") + " AS created_at",
+        at.format("id div 200 % 2") + " AS updated_at")
+    rows = rows.unionByName(rows.where("order_id < 'o3'"))
+    version = ["updated_at", "status"]
+    expected = sorted(latest_by_version(rows, "order_id", version).collect())
+    for limit in (1_000, 0):  # few moved orders are broadcast, too many are not
+        latest = latest_by_place(rows, "order_id", version, F.to_date("created_at"), max_broadcast_keys=limit)
+        assert sorted(latest.collect()) == expected
+        tasks = latest.select(F.to_date("created_at").alias("day"), F.spark_partition_id().alias("task")).distinct()
+        assert tasks.count() == tasks.select("day").distinct().count() > 1
