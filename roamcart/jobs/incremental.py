@@ -30,7 +30,7 @@ from roamcart.operators.aggregates import changed_keys
 from roamcart.operators.joins import history_of_changed_keys
 from roamcart.plans import models
 from roamcart.plans.models import LATEST_ORDER
-from roamcart.plans.staging import stage_orders_between, staged_updated_between
+from roamcart.plans.staging import raw_rows_updated_between, stage_orders_between, staged_updated_between
 from roamcart.session import new_workspace
 from roamcart.sources.tables import (
     StoredTable,
@@ -124,7 +124,9 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str, before=None,
 
     m = Models(spark, source_dir, before, landed)
     t = WarehouseTables(spark, root, customers=m.users)
-    staged = done("stage_orders", t.staged.replace(m.staged_orders))
+    # Raw rows are narrower than staged ones, so they are dealt out by day first.
+    staged = done("stage_orders", t.staged.replace(
+        raw_rows_updated_between(m.raw_status_log, None, before), finish=lambda df: stage_orders_between(df, None, before)))
     latest = done("latest_status", t.latest.replace(models.latest_status(staged, by_day=True), grouped=True))
     enriched = done("orders_enriched", t.enriched.replace(
         models.orders_with_signup(latest, m.users), finish=lambda df: models.with_lookups(df, m.rates, m.countries)))
