@@ -225,7 +225,8 @@ class StoredTable:
         return df
 
     def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
-        writer = df.write.mode("overwrite")
+        # Ids are long texts of digits, which zstd stores in about half the space.
+        writer = df.write.mode("overwrite").option("compression", "zstd")
         if self.partition is not None:
             writer = writer.partitionBy(PARTITION_COLUMN)
             if dynamic:
